@@ -35,14 +35,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session's ``spark.checkpoint.dir``."""
-    root = _conf(spark, CHECKPOINT_CONF)
-    if root is None:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session's ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the warehouse is used; the warehouse
+    is shared storage wherever managed tables work at all.
+    """
+    root = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = f"{warehouse_root(spark)}/_checkpoints"
     return root.rstrip("/")
 
 

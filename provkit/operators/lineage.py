@@ -1,0 +1,260 @@
+"""Lineage-log analysis: turn provenance records written by batch applications into
+tables of runs, dataset accesses, column uses and input-to-output edges.
+
+A log holds one JSON object per line, of three kinds: an *input* record (``inputs``
+array: what a step read), an *output* record (``outputs``: what it wrote) and an *end
+marker* (``ended``). ``applicationID`` plus ``applicationExecutionID`` identify a run;
+``linkId`` pairs a step's input record with its output record within that run. Each
+array element names a dataset (``source`` or ``destination``: ``db.table`` or a file
+URI), its type (``HIVE``/``HDFS``), format, metastore and, for tables, the columns used.
+
+Logs as landed are dirty: blank and plain-text lines, truncated records, a comma
+before ``}`` (rejected by strict JSON parsers), whole lines delivered twice, durations
+given as strings, runs that never end and late arrivals. The operators here repair
+what can be repaired, label what cannot, and never drop a record silently.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from provkit.functions.records import json_encode
+
+RUN_KEY = ("applicationID", "applicationExecutionID")
+LOG_KEYS = ("log_file", "line_no", "arrived_at")
+
+# Element of an ``inputs`` or ``outputs`` array.
+DATASET_ELEMENT = StructType(
+    [
+        StructField("dataSourceType", StringType()),
+        StructField("dataSourceFormat", StringType()),
+        StructField("hiveMetastoreLocation", StringType()),
+        StructField("dataQuery", StringType()),
+        StructField("source", StringType()),
+        StructField("destination", StringType()),
+        StructField("fields", ArrayType(StringType())),
+    ]
+)
+# One log record. Scalars are read as strings and typed afterwards, so a number sent
+# as a string (``"duration":"566ms"``) is kept instead of failing the whole record.
+LOG_RECORD = StructType(
+    [
+        StructField("version", StringType()),
+        StructField("applicationID", StringType()),
+        StructField("applicationExecutionID", StringType()),
+        StructField("timestamp", StringType()),
+        StructField("duration", StringType()),
+        StructField("user", StringType()),
+        StructField("linkId", StringType()),
+        StructField("dataQuery", StringType()),
+        StructField("ended", StringType()),
+        StructField("inputs", ArrayType(DATASET_ELEMENT)),
+        StructField("outputs", ArrayType(DATASET_ELEMENT)),
+        StructField("_corrupt_record", StringType()),
+    ]
+)
+
+# A JSON string literal, or a comma followed by a closing brace or bracket.
+_TRAILING_COMMA = r'("(?:[^"\\]++|\\.)*+")|,\s*(?=[}\]])'
+
+
+def repair_trailing_commas(value: Column) -> Column:
+    """Remove commas that directly precede ``}`` or ``]``, leaving string contents alone."""
+    return F.regexp_replace(value, _TRAILING_COMMA, "$1")
+
+
+def log_repair(lines: DataFrame) -> DataFrame:
+    """Repair trailing commas in ``value``; ``repaired`` tells whether the line changed."""
+    fixed = repair_trailing_commas(F.col("value"))
+    return lines.withColumn("repaired", fixed != F.col("value")).withColumn("value", fixed)
+
+
+def log_dedup(lines: DataFrame) -> DataFrame:
+    """Collapse lines delivered more than once (same ``log_file`` and ``line_no``).
+
+    Keeps the first arrival and counts the deliveries in ``copies``. Identical records
+    at different line numbers are distinct writes (a glob read twice) and are kept.
+    """
+    return lines.groupBy("log_file", "line_no").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.first("value", ignorenulls=True).alias("value"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+
+
+def _leading_int(text: Column) -> Column:
+    return F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1).try_cast("bigint")
+
+
+def log_scan(lines: DataFrame, repair: bool = True) -> DataFrame:
+    """Type each log line and label it ``input``, ``output``, ``end``, ``corrupt``,
+    ``blank`` or ``other``.
+
+    Keeps ``log_file``, ``line_no``, ``arrived_at`` and the raw ``value``; adds the
+    record's fields, ``event_time`` (from the epoch-seconds ``timestamp``),
+    ``duration`` (the leading integer; a unit written after it goes to
+    ``duration_unit``), ``linkId`` as bigint and ``ended`` as boolean. With
+    ``repair``, trailing commas are removed before parsing.
+    """
+    text = repair_trailing_commas(F.col("value")) if repair else F.col("value")
+    parsed = F.from_json(text, LOG_RECORD, {"mode": "PERMISSIVE"})
+    df = lines.select(*LOG_KEYS, "value", parsed.alias("r"))
+    r = F.col("r")
+    blank = F.trim(F.col("value")) == ""
+    corrupt = r.isNull() | r["_corrupt_record"].isNotNull()
+    kind = (
+        F.when(blank, "blank")
+        .when(corrupt, "corrupt")
+        .when(r["ended"].isNotNull(), "end")
+        .when(r["inputs"].isNotNull(), "input")
+        .when(r["outputs"].isNotNull(), "output")
+        .otherwise("other")
+    )
+    ok = ~(blank | corrupt)
+    duration = r["duration"]
+    unit = F.regexp_extract(duration, r"^\s*[+-]?[0-9]+\s*([A-Za-z]+)\s*$", 1)
+    return df.select(
+        *LOG_KEYS,
+        kind.alias("kind"),
+        *[F.when(ok, r[c]).alias(c) for c in ("version", "applicationID", "applicationExecutionID", "user")],
+        F.when(ok, F.timestamp_seconds(_leading_int(r["timestamp"]))).alias("event_time"),
+        F.when(ok, _leading_int(duration)).alias("duration"),
+        F.when(ok & (unit != ""), unit).alias("duration_unit"),
+        F.when(ok, r["linkId"].try_cast("bigint")).alias("linkId"),
+        F.when(ok, F.nullif(r["dataQuery"], F.lit(""))).alias("dataQuery"),
+        F.when(ok, F.lower(r["ended"]) == "true").alias("ended"),
+        F.when(ok, r["inputs"]).alias("inputs"),
+        F.when(ok, r["outputs"]).alias("outputs"),
+        "value",
+    )
+
+
+def dataset_access(records: DataFrame) -> DataFrame:
+    """One row per dataset read or written: run key, linkId, event_time, user,
+    ``direction`` (``input``/``output``), type, format (empty is NULL), metastore,
+    ``dataset`` (as written), ``query`` (the element's own non-empty query, else the
+    record's) and ``fields``."""
+
+    def side(array: str, direction: str, name_field: str) -> DataFrame:
+        base = records.where(F.col(array).isNotNull()).select(
+            *RUN_KEY,
+            "linkId",
+            "event_time",
+            "user",
+            F.col("dataQuery").alias("record_query"),
+            F.explode(array).alias("e"),
+        )
+        e = F.col("e")
+        return base.select(
+            *RUN_KEY,
+            "linkId",
+            "event_time",
+            "user",
+            F.lit(direction).alias("direction"),
+            e["dataSourceType"].alias("type"),
+            F.nullif(e["dataSourceFormat"], F.lit("")).alias("format"),
+            e["hiveMetastoreLocation"].alias("metastore"),
+            e[name_field].alias("dataset"),
+            F.coalesce(F.nullif(e["dataQuery"], F.lit("")), F.col("record_query")).alias("query"),
+            e["fields"].alias("fields"),
+        )
+
+    return side("inputs", "input", "source").unionByName(side("outputs", "output", "destination"))
+
+
+def column_usage(access: DataFrame) -> DataFrame:
+    """One row per column named in an access: run key, linkId, direction, dataset,
+    ``position`` (0-based place in ``fields``) and ``column`` (case kept)."""
+    return access.select(
+        *RUN_KEY, "linkId", "direction", "dataset", F.posexplode("fields").alias("position", "column")
+    )
+
+
+def dataset_edges(access: DataFrame) -> DataFrame:
+    """Input-to-output dataset links: each dataset read and each written under the same
+    run and ``linkId``, with the number of record pairs behind the link (``pairs``).
+
+    Both sides are first reduced to distinct (run, linkId, dataset) with counts, so a
+    repeated record adds to ``pairs`` instead of multiplying rows. Accesses without a
+    ``linkId`` give no edge, and a linkId reused by another run never links across runs.
+    """
+    keys = [*RUN_KEY, "linkId"]
+
+    def side(direction: str, name: str) -> DataFrame:
+        return (
+            access.where((F.col("direction") == direction) & F.col("linkId").isNotNull())
+            .groupBy(*keys, F.col("dataset").alias(name))
+            .agg(F.count(F.lit(1)).alias(f"_n_{name}"))
+        )
+
+    joined = side("input", "source").join(side("output", "destination"), on=keys, how="inner")
+    return joined.select(
+        *keys, "source", "destination", (F.col("_n_source") * F.col("_n_destination")).alias("pairs")
+    )
+
+
+def column_edges(usage: DataFrame) -> DataFrame:
+    """Column-level links: an input column and an output column of the same name
+    (case-sensitive) under the same run and ``linkId``, with source and destination
+    datasets. A name found in two inputs links from each."""
+    keys = [*RUN_KEY, "linkId", "column"]
+
+    def side(direction: str, name: str) -> DataFrame:
+        return (
+            usage.where((F.col("direction") == direction) & F.col("linkId").isNotNull())
+            .select(*keys, F.col("dataset").alias(name))
+            .distinct()
+        )
+
+    return side("input", "source").join(side("output", "destination"), on=keys, how="inner").select(
+        *RUN_KEY, "linkId", "source", "destination", "column"
+    )
+
+
+def run_summary(records: DataFrame) -> DataFrame:
+    """Per run: records, first_time, last_time, total_duration, ended (false unless an
+    end marker said ``true``), attempt (the ``-N`` suffix of the execution id) and
+    arrived_last (the latest arrival of any of its lines)."""
+    valid = records.where(F.col("kind").isin("input", "output", "end", "other"))
+    summary = valid.groupBy(*RUN_KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.sum("duration").alias("total_duration"),
+        F.coalesce(F.bool_or("ended"), F.lit(False)).alias("ended"),
+        F.max("arrived_at").alias("arrived_last"),
+    )
+    attempt = F.regexp_extract("applicationExecutionID", r"-([0-9]+)$", 1).try_cast("int")
+    return summary.withColumn("attempt", attempt)
+
+
+def encode_records(records: DataFrame) -> DataFrame:
+    """Each typed record re-encoded as one compact JSON line (column ``value``), with the
+    run key kept as columns for partitioning."""
+    fields = [
+        ("version", "version", None),
+        ("applicationID", "applicationID", None),
+        ("applicationExecutionID", "applicationExecutionID", None),
+        ("timestamp", F.unix_timestamp("event_time").cast("string"), None),
+        ("duration", "duration", None),
+        ("user", "user", None),
+        ("linkId", "linkId", None),
+        ("dataQuery", "dataQuery", None),
+        ("inputs", "inputs", None),
+        ("outputs", "outputs", None),
+        ("ended", "ended", None),
+    ]
+    return records.select(*RUN_KEY, json_encode(fields).alias("value"))
+
+
+def write_run_logs(records: DataFrame, path: str) -> None:
+    """Write valid records as JSON Lines, one folder per application and execution.
+
+    Rows are rebalanced on the run key first, so each run's folder gets few files;
+    an existing ``path`` is an error.
+    """
+    valid = records.where(F.col("kind").isin("input", "output", "end", "other"))
+    encoded = encode_records(valid).hint("rebalance", *RUN_KEY)
+    encoded.write.mode("errorifexists").partitionBy(*RUN_KEY).option("lineSep", "\n").text(path)

@@ -74,3 +74,39 @@ def input_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files behind a scan of the corpus glob, with the lines each supplies."""
     lines = read_lines(spark, table_path(source_dir, "word_lines"), ["file_name"])
     return manifest(lines_matching_glob(lines, CORPUS_GLOB))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_TOKENS_SQL = r"""
+SELECT unnest(CASE WHEN value = '' THEN ['']
+                   WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+FROM word_lines
+"""
+
+CORPUS_WORD_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT unnest(CASE WHEN value = '' THEN ['']
+                     WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM word_lines
+  WHERE regexp_full_match(file_name, 'corpus/[^/]*/[^/]*/words-[^/]*\.txt')
+)
+SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word
+"""
+
+ALL_WORD_COUNTS_SQL = f"""
+WITH t AS ({_TOKENS_SQL})
+SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word
+"""
+
+FREQUENT_WORDS_SQL = f"""
+WITH c AS ({ALL_WORD_COUNTS_SQL})
+SELECT word, count AS count_est FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
+"""
+
+CORPUS_FILE_MANIFEST_SQL = r"""
+SELECT file_name, count(*)::BIGINT AS rows FROM word_lines
+WHERE regexp_full_match(file_name, 'corpus/[^/]*/[^/]*/words-[^/]*\.txt')
+GROUP BY file_name
+"""

@@ -46,3 +46,12 @@ def customer_json_encode_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer record encoded as a JSON object of name and id."""
     customers = parquet_scan(spark, table_path(source_dir, "customer_records"), ("id", "name"))
     return encode_customers(customers).select(F.col("id").cast("bigint"), "json")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+CUSTOMER_ID_NAME_SQL = "SELECT id, name FROM customer_records"
+
+CUSTOMER_JSON_RECORDS_SQL = """
+SELECT id, json_object('name', coalesce(name, ''), 'id', coalesce(id, 0))::VARCHAR AS json
+FROM customer_records
+"""

@@ -237,3 +237,87 @@ def people_unmatched_codes_job(spark: SparkSession, source_dir: str) -> DataFram
     occupations = occupations_for(spark, source_dir)
     lines = read_lines(spark, table_path(source_dir, "people_lines"), ["value"])
     return unmatched_people_codes(lines, occupations)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the source tables registered as views) stating
+# what the jobs above return. Tests compare each job with its statement.
+# ---------------------------------------------------------------------------
+
+# Occupation lines typed by Hive's text rules.
+OCCUPATIONS_SQL = r"""
+WITH f AS (SELECT string_split(value, chr(9)) AS a FROM occupation_lines)
+SELECT
+  CASE WHEN a[1] <> '\N' THEN a[1] END AS code,
+  CASE WHEN a[2] <> '\N' THEN a[2] END AS description,
+  CASE WHEN a[3] <> '\N' THEN TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) END AS total_emp,
+  CASE WHEN a[4] <> '\N' THEN TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) END AS salary
+FROM f
+"""
+
+# People lines split by Java's comma rule.
+PEOPLE_ROWS_SQL = r"""
+WITH s AS (
+  SELECT CASE WHEN value = '' THEN [''] 
+              WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS a
+  FROM people_lines
+)
+SELECT a[1] AS first_name, a[2] AS last_name, a[3] AS code, len(a) AS n_fields FROM s
+"""
+
+HIGH_SALARY_ROWS_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL})
+SELECT code, description, salary AS sal FROM occupations WHERE salary > 180000
+"""
+
+OCCUPATION_CODES_AND_DESCRIPTIONS_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL})
+SELECT code, description FROM occupations
+"""
+
+JOB_SALARY_PAIRS_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL})
+SELECT j.job_id, s.description, s.salary FROM occupations s JOIN job_codes j ON (s.code = j.code)
+"""
+
+JOB_SALARY_TABLE_SQL = f"""
+WITH joined AS ({JOB_SALARY_PAIRS_SQL})
+SELECT job_id, salary, description FROM joined
+"""
+
+MEANS_BY_DESCRIPTION_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL})
+SELECT description, count(*)::BIGINT AS rows, avg(total_emp)::DOUBLE AS avg_total_emp,
+       avg(salary)::DOUBLE AS avg_salary
+FROM occupations GROUP BY description
+"""
+
+QUARANTINED_OCCUPATION_LINES_SQL = r"""
+WITH f AS (SELECT file_name, line_no, value, string_split(value, chr(9)) AS a FROM occupation_lines),
+c AS (
+  SELECT *,
+    a[3] = '\N' OR TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) IS NOT NULL AS ok_emp,
+    a[4] = '\N' OR TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) IS NOT NULL AS ok_sal
+  FROM f
+)
+SELECT file_name, line_no, value,
+  CASE WHEN len(a) < 4 THEN 'fields' WHEN NOT coalesce(ok_emp, false) THEN 'total_emp'
+       WHEN NOT coalesce(ok_sal, false) THEN 'salary' END AS reason
+FROM c
+WHERE len(a) < 4 OR NOT coalesce(ok_emp, false) OR NOT coalesce(ok_sal, false)
+"""
+
+SALARY_BY_FIRST_NAME_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL}), people AS ({PEOPLE_ROWS_SQL})
+SELECT p.first_name, count(*)::BIGINT AS joined_rows, avg(o.salary)::DOUBLE AS avg_sal
+FROM occupations o JOIN people p ON o.code = p.code
+GROUP BY p.first_name
+"""
+
+UNMATCHED_PEOPLE_CODES_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL}), people AS ({PEOPLE_ROWS_SQL})
+SELECT code, count(*)::BIGINT AS lines FROM people
+WHERE n_fields >= 3 AND code NOT IN (SELECT code FROM occupations WHERE code IS NOT NULL)
+GROUP BY code
+"""

@@ -63,3 +63,62 @@ def arts_json_decode_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def student_line_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Student lines that would fail the typed read, with the first reason."""
     return audit_student_lines(read_lines(spark, table_path(source_dir, "student_lines")))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_STUDENT_FIELDS_SQL = r"""
+SELECT file_name, line_no, value,
+       CASE WHEN value = '' THEN ['']
+            WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS a
+FROM student_lines
+"""
+
+STUDENT_FEES_SQL = f"""
+WITH s AS ({_STUDENT_FIELDS_SQL}),
+students AS (SELECT a[1] AS name, TRY_CAST(a[3] AS INTEGER) AS age FROM s),
+arts AS (
+  SELECT json_extract_string(value, '$.Name') AS "Name", json_extract(value, '$.fees')::BIGINT AS fees
+  FROM arts_json WHERE json_valid(value)
+)
+SELECT st.age, a.fees FROM students st JOIN arts a ON st.name = a."Name" WHERE a.fees > 150
+"""
+
+STUDENT_LINE_FAILURES_SQL = f"""
+WITH s AS ({_STUDENT_FIELDS_SQL}),
+c AS (
+  SELECT *, regexp_full_match(coalesce(a[3], ''), '[+-]?[0-9]+') AND TRY_CAST(a[3] AS INTEGER) IS NOT NULL AS ok_age,
+            regexp_full_match(coalesce(a[4], ''), '[+-]?[0-9]+') AND TRY_CAST(a[4] AS INTEGER) IS NOT NULL AS ok_marks
+  FROM s
+)
+SELECT file_name, line_no, value,
+       CASE WHEN len(a) < 4 THEN 'fields' WHEN NOT ok_age THEN 'age' ELSE 'marks' END AS reason
+FROM c WHERE len(a) < 4 OR NOT ok_age OR NOT ok_marks
+"""
+
+ARTS_RECORDS_SQL = r"""
+WITH v AS (
+  SELECT file_name, line_no, value,
+         json_valid(value) AND json_type(value) = 'OBJECT' AND NOT regexp_matches(value, ',\s*[}\]]') AS is_obj
+  FROM arts_json
+),
+t AS (
+  SELECT *,
+    is_obj
+    AND coalesce(json_type(value, '$.Name') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(value, '$.subject') IN ('VARCHAR', 'NULL'), true)
+    AND coalesce(json_type(value, '$.fees') = 'NULL'
+                 OR (json_type(value, '$.fees') IN ('BIGINT', 'UBIGINT')
+                     AND TRY_CAST(json_extract(value, '$.fees') AS INTEGER) IS NOT NULL), true)
+    AND coalesce(json_type(value, '$.marks') = 'NULL'
+                 OR (json_type(value, '$.marks') IN ('BIGINT', 'UBIGINT')
+                     AND TRY_CAST(json_extract(value, '$.marks') AS INTEGER) IS NOT NULL), true) AS ok
+  FROM v
+)
+SELECT file_name, line_no, coalesce(ok, false) AS ok,
+  CASE WHEN ok THEN json_extract_string(value, '$.Name') END AS "Name",
+  CASE WHEN ok THEN json_extract_string(value, '$.subject') END AS subject,
+  CASE WHEN ok THEN json_extract(value, '$.fees')::INTEGER END AS fees,
+  CASE WHEN ok THEN json_extract(value, '$.marks')::INTEGER END AS marks
+FROM t
+"""
