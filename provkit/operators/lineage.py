@@ -72,16 +72,22 @@ def log_repair(lines: DataFrame) -> DataFrame:
 
 
 def log_dedup(lines: DataFrame) -> DataFrame:
-    """Collapse lines delivered more than once (same ``log_file`` and ``line_no``).
+    """Collapse whole lines delivered more than once (same ``log_file``, ``line_no``
+    and ``value``), keeping the first arrival and counting deliveries in ``copies``.
 
-    Keeps the first arrival and counts the deliveries in ``copies``. Identical records
-    at different line numbers are distinct writes (a glob read twice) and are kept.
+    Different records that share a file and line number are all kept, and so are
+    identical records at different line numbers (a glob read twice is two reads).
     """
-    return lines.groupBy("log_file", "line_no").agg(
+    return lines.groupBy("log_file", "line_no", "value").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.first("value", ignorenulls=True).alias("value"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).select("log_file", "line_no", "arrived_at", "value", "copies")
+
+
+def line_fingerprint(value: Column) -> Column:
+    """A 96-bit fingerprint of a line (xxHash64 and Murmur3), so that deduplication
+    can shuffle a fixed-size key instead of the line's text."""
+    return F.struct(F.xxhash64(value).alias("x"), F.hash(value).alias("m"))
 
 
 def _leading_int(text: Column) -> Column:
@@ -230,9 +236,9 @@ def run_summary(records: DataFrame) -> DataFrame:
     return summary.withColumn("attempt", attempt)
 
 
-def encode_records(records: DataFrame) -> DataFrame:
+def encode_records(records: DataFrame, extra=()) -> DataFrame:
     """Each typed record re-encoded as one compact JSON line (column ``value``), with the
-    run key kept as columns for partitioning."""
+    run key (and any ``extra`` columns) kept as columns for partitioning and ordering."""
     fields = [
         ("version", "version", None),
         ("applicationID", "applicationID", None),
@@ -246,15 +252,25 @@ def encode_records(records: DataFrame) -> DataFrame:
         ("outputs", "outputs", None),
         ("ended", "ended", None),
     ]
-    return records.select(*RUN_KEY, json_encode(fields).alias("value"))
+    return records.select(*RUN_KEY, *extra, json_encode(fields).alias("value"))
 
 
-def write_run_logs(records: DataFrame, path: str) -> None:
-    """Write valid records as JSON Lines, one folder per application and execution.
+def write_run_logs(records: DataFrame, path: str, per_run_folders: bool = False) -> None:
+    """Write valid records as JSON Lines logs, one folder per application.
 
-    Rows are rebalanced on the run key first, so each run's folder gets few files;
-    an existing ``path`` is an error.
+    Within an application's folder, rows are clustered by execution and ordered by
+    event time, so each run's log is one contiguous, time-ordered stretch. The number
+    of folders is bounded by the number of applications; ``per_run_folders`` adds a
+    folder level per execution instead, which suits few, large runs (many small runs
+    would become as many small files). Rows are rebalanced on the folder keys first,
+    so a busy application is split over several files; an existing ``path`` is an error.
     """
     valid = records.where(F.col("kind").isin("input", "output", "end", "other"))
-    encoded = encode_records(valid).hint("rebalance", *RUN_KEY)
-    encoded.write.mode("errorifexists").partitionBy(*RUN_KEY).option("lineSep", "\n").text(path)
+    folders = list(RUN_KEY) if per_run_folders else [RUN_KEY[0]]
+    ordered = (
+        encode_records(valid, extra=("event_time", "log_file", "line_no"))
+        .hint("rebalance", *folders)
+        .sortWithinPartitions(*RUN_KEY, "event_time", "log_file", "line_no")
+        .select(*folders, "value")
+    )
+    ordered.write.mode("errorifexists").partitionBy(*folders).option("lineSep", "\n").text(path)

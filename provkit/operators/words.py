@@ -54,13 +54,14 @@ def frequent_tokens(counts: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
-def distinct_token_estimate(lines: DataFrame, column: str = "value", rsd: float = 0.005) -> DataFrame:
-    """One row: ``tokens`` (exact total) and ``distinct_est`` (HyperLogLog++ estimate).
+def distinct_token_estimate(lines: DataFrame, column: str = "value", lg_k: int = 16) -> DataFrame:
+    """One row: ``tokens`` (exact total) and ``distinct_est`` (HyperLogLog estimate).
 
-    No shuffle of words: each task keeps a fixed-size sketch (``rsd`` 0.005 gives
-    2^16 registers, about 48 KB), and only the sketches are merged.
+    No shuffle of words: each task folds its tokens into a DataSketches HLL sketch of
+    at most 2^``lg_k`` four-bit registers (32 KB at the default), and only sketches are
+    merged. The relative standard error is about 1.04 / 2^(lg_k/2), 0.4% at the default.
     """
     return tokenize(lines, column).agg(
         F.count(F.lit(1)).cast("bigint").alias("tokens"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_est"),
     )

@@ -41,7 +41,7 @@ def manifest(lines: DataFrame) -> DataFrame:
 
 def corpus_lines(spark: SparkSession, source_dir: str, columns=("file_name", "value")) -> DataFrame:
     """Lines of the corpus files matching :data:`CORPUS_GLOB`; no match is an error."""
-    lines = read_lines(spark, table_path(source_dir, "word_lines"), columns)
+    lines = read_lines(spark, table_path(source_dir, "word_lines"), columns, cpu_heavy=True)
     return require_some_rows(lines_matching_glob(lines, CORPUS_GLOB), CORPUS_GLOB)
 
 
@@ -60,13 +60,13 @@ def word_count_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_word_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens making up at least a thousandth of all tokens, with their counts."""
-    lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"])
+    lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"], cpu_heavy=True)
     return frequent_tokens(word_counts(lines), FREQUENT_SHARE)
 
 
 def approx_distinct_words_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact token total and an estimate of the number of distinct tokens."""
-    lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"])
+    lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"], cpu_heavy=True)
     return distinct_token_estimate(lines)
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix
 from provkit.operators.lineage import (
+    RUN_KEY,
     column_edges,
     column_usage,
     dataset_access,
     dataset_edges,
+    line_fingerprint,
     log_dedup,
     log_repair,
     log_scan,
@@ -26,16 +28,37 @@ from provkit.plans.catalog import table_path
 from provkit.sources.lines import read_lines
 
 LOG_COLUMNS = ("log_file", "line_no", "arrived_at", "value")
+VALID_KINDS = ("input", "output", "end", "other")
+ACCESS_COLUMNS = (*RUN_KEY, "linkId", "event_time", "user", "dataQuery", "inputs", "outputs")
+SUMMARY_COLUMNS = ("kind", *RUN_KEY, "event_time", "duration", "ended", "arrived_at")
+LOG_RECORD_COLUMNS = (
+    "kind", "version", *RUN_KEY, "event_time", "duration", "user", "linkId", "dataQuery",
+    "inputs", "outputs", "ended",
+)
 
 
 def log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw lineage log lines of ``source_dir``."""
-    return read_lines(spark, table_path(source_dir, "lineage_log"), LOG_COLUMNS)
-
-
-def clean_records(lines: DataFrame) -> DataFrame:
-    """Lines delivered twice collapsed, then repaired, typed and labelled."""
-    return log_scan(log_dedup(lines).select(*LOG_COLUMNS), repair=True)
+    return read_lines(spark, table_path(source_dir, "lineage_log"), LOG_COLUMNS, cpu_heavy=True)
+
+
+def clean_records(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Valid records (input, output, end and other kinds), typed, keeping ``columns``,
+    with whole lines delivered more than once collapsed to their earliest delivery.
+
+    Lines are repaired and parsed where they are read (no shuffle); the shuffle that
+    collapses redeliveries then carries the typed columns a job needs and a fixed-size
+    fingerprint of each line, never the raw text.
+    """
+    records = log_scan(lines, repair=True).where(F.col("kind").isin(*VALID_KINDS))
+    records = records.withColumn("_line", line_fingerprint(F.col("value")))
+    rest = [c for c in dict.fromkeys(columns) if c not in ("log_file", "line_no", "arrived_at")]
+    earliest = F.min(F.struct("arrived_at", *rest)).alias("_first")
+    collapsed = records.groupBy("log_file", "line_no", "_line").agg(earliest)
+    keep = [c for c in dict.fromkeys(("log_file", "line_no", *columns))]
+    return collapsed.select(
+        *[F.col(f"_first.{c}").alias(c) if c not in ("log_file", "line_no") else F.col(c) for c in keep]
+    )
 
 
 def log_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,35 +78,61 @@ def log_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dataset_access_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dataset each run read or wrote."""
-    access = dataset_access(clean_records(log_lines(spark, source_dir)))
+    access = dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS))
     return access.withColumn("fields", F.array_join("fields", ","))
 
 
 def column_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every column each run read or wrote, with its dataset and position."""
-    return column_usage(dataset_access(clean_records(log_lines(spark, source_dir))))
+    return column_usage(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
 
 
 def dataset_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links from each dataset read to each dataset written by the same step."""
-    return dataset_edges(dataset_access(clean_records(log_lines(spark, source_dir))))
+    return dataset_edges(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
 
 
 def column_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links between input and output columns of the same name in the same step."""
-    usage = column_usage(dataset_access(clean_records(log_lines(spark, source_dir))))
+    usage = column_usage(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
     return column_edges(usage)
 
 
 def run_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: record count, time span, total duration, whether it ended, attempt."""
-    return run_summary(clean_records(log_lines(spark, source_dir)))
+    return run_summary(clean_records(log_lines(spark, source_dir), SUMMARY_COLUMNS))
 
 
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite the cleaned records as one JSON log folder per run; return them read back."""
+    """Rewrite the cleaned records as JSON logs, one folder per application with each
+    run's records together; return them read back with the run key."""
     path = f"{output_root(spark)}/run_logs_{run_suffix()}"
-    write_run_logs(clean_records(log_lines(spark, source_dir)), path)
-    return spark.read.option("lineSep", "\n").text(path).select(
-        "applicationID", "applicationExecutionID", "value"
-    )
+    write_run_logs(clean_records(log_lines(spark, source_dir), LOG_RECORD_COLUMNS), path)
+    logs = spark.read.schema("value string, applicationID string").option("lineSep", "\n").text(path)
+    execution = F.get_json_object("value", "$.applicationExecutionID")
+    return logs.select("applicationID", execution.alias("applicationExecutionID"), "value")
+
+
+# Reference SQL (DuckDB dialect) stating what run_summary_job returns. DuckDB's JSON
+# parser accepts a comma before a closing brace, so no repair step is needed here.
+RUN_SUMMARY_SQL = r"""
+WITH l AS (
+  SELECT log_file, line_no, min(arrived_at) AS arrived_at, value
+  FROM lineage_log GROUP BY log_file, line_no, value
+),
+j AS (
+  SELECT arrived_at,
+         json_extract_string(value, '$.applicationID') AS app,
+         json_extract_string(value, '$.applicationExecutionID') AS exec,
+         to_timestamp(TRY_CAST(regexp_extract(json_extract_string(value, '$.timestamp'), '^\s*([+-]?[0-9]+)', 1) AS BIGINT)) AS event_time,
+         TRY_CAST(regexp_extract(json_extract_string(value, '$.duration'), '^\s*([+-]?[0-9]+)', 1) AS BIGINT) AS duration,
+         lower(json_extract_string(value, '$.ended')) = 'true' AS ended
+  FROM l WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT app AS "applicationID", exec AS "applicationExecutionID", count(*)::BIGINT AS records,
+       min(event_time) AS first_time, max(event_time) AS last_time,
+       sum(duration)::BIGINT AS total_duration, coalesce(bool_or(ended), false) AS ended,
+       max(arrived_at) AS arrived_last,
+       TRY_CAST(regexp_extract(exec, '-([0-9]+)$', 1) AS INTEGER) AS attempt
+FROM j GROUP BY app, exec
+"""

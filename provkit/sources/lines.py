@@ -34,9 +34,33 @@ class NoMatchingFilesError(FileNotFoundError):
     """A glob selected no file."""
 
 
-def read_lines(spark: SparkSession, path: str, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """Read a line table stored as Parquet, keeping only ``columns``."""
-    return spark.read.parquet(path).select(*columns)
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = LINE_COLUMNS,
+    cpu_heavy: bool = False,
+) -> DataFrame:
+    """Read a line table stored as Parquet, keeping only ``columns``.
+
+    With ``cpu_heavy`` (parsing or tokenizing follows), the rows are spread over all
+    cores when the scan itself would use fewer tasks; see :func:`spread`.
+    """
+    df = spark.read.parquet(path).select(*columns)
+    return spread(df) if cpu_heavy else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism) when the plan has fewer partitions.
+
+    A small file with one row group is scanned by a single task, which leaves all but
+    one core idle during CPU-heavy parsing. Large inputs already split into many tasks
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def lines_matching_glob(lines: DataFrame, pattern: str, column: str = "file_name") -> DataFrame:
@@ -164,5 +188,5 @@ def json_lines(
         parsed = F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"})
         return lines.select(parsed.alias("_r")).select("_r.*")
     stage = stage_path or scratch_path(lines.sparkSession, "json-stage")
-    lines.select("value").write.option("lineSep", "\n").text(stage)
+    spread(lines.select("value")).write.option("lineSep", "\n").text(stage)
     return json_scan(spark, stage)
