@@ -1,0 +1,101 @@
+"""Lineage-log operators on made-up log lines and on the source tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from provkit.config import run_suffix
+from provkit.operators.lineage import (
+    column_edges,
+    column_usage,
+    dataset_access,
+    dataset_edges,
+    log_dedup,
+    log_repair,
+    log_scan,
+    run_summary,
+    write_run_logs,
+)
+from provkit.plans import provenance
+from tests.compare import assert_same_rows
+from tests.conftest import source_dir
+
+T0 = dt.datetime(2026, 1, 1)
+
+
+def make_log(spark, values):
+    rows = [("log-a", i, T0 + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "log_file string, line_no bigint, arrived_at timestamp, value string")
+
+
+# Made-up provenance records: two runs reuse linkId 7; run B has a record without linkId.
+INPUT_A = '{"applicationID":"app","applicationExecutionID":"e-1","timestamp":"100","duration":5,"user":"u","linkId":7,"inputs":[{"dataSourceType":"HIVE","dataSourceFormat":"","source":"db.s","fields":["id","x"]},{"dataSourceType":"HIVE","source":"db.t","fields":["ID","x"]}]}'
+OUTPUT_A = '{"applicationID":"app","applicationExecutionID":"e-1","timestamp":"101","duration":"6ms","user":"u","linkId":7,"dataQuery":"create table db.o as select id, x","outputs":[{"dataSourceType":"HIVE","destination":"db.o","fields":["x","id"]}]}'
+OUTPUT_B = '{"applicationID":"app","applicationExecutionID":"e-2","timestamp":"200","duration":1,"user":"u","linkId":7,"outputs":[{"dataSourceType":"HIVE","destination":"db.p","fields":["x"]}]}'
+TEXT_B = '{"applicationID":"app","applicationExecutionID":"e-2","timestamp":"201","duration":1,"inputs":[{"dataSourceType":"HDFS","dataSourceFormat":"TXT","dataQuery":"","source":"hdfs://nn//w.txt", } ] }'
+END_A = '{"applicationID":"app","applicationExecutionID":"e-1","ended":true }'
+END_B = '{"applicationID":"app","applicationExecutionID":"e-2","ended":false}'
+
+
+def test_repair_removes_only_trailing_commas(spark):
+    lines = make_log(spark, ['{"a":"x, }", }', '{"a":[1,2,],}', '{"a":"b"}'])
+    got = [(r.value, r.repaired) for r in log_repair(lines).orderBy("line_no").collect()]
+    assert got == [('{"a":"x, }"}', True), ('{"a":[1,2]}', True), ('{"a":"b"}', False)]
+
+
+def test_scan_labels_every_line(spark):
+    lines = make_log(spark, [INPUT_A, OUTPUT_A, END_A, TEXT_B, "", "WARN queue full", '{"applicationID":"app","tim'])
+    kinds = [r.kind for r in log_scan(lines).orderBy("line_no").collect()]
+    assert kinds == ["input", "output", "end", "input", "blank", "corrupt", "corrupt"]
+    out = log_scan(lines).where("line_no = 1").first()
+    assert (out.duration, out.duration_unit, out.linkId) == (6, "ms", 7)
+    assert out.event_time == dt.datetime(1970, 1, 1, 0, 1, 41)
+
+
+def test_dedup_keeps_distinct_records_at_the_same_position(spark):
+    rows = [("f", 0, T0, "x"), ("f", 0, T0 + dt.timedelta(hours=1), "x"), ("f", 0, T0, "y"), ("f", 1, T0, "x")]
+    lines = spark.createDataFrame(rows, "log_file string, line_no bigint, arrived_at timestamp, value string")
+    got = sorted((r.line_no, r.value, r.copies, r.arrived_at) for r in log_dedup(lines).collect())
+    assert got == [(0, "x", 2, T0), (0, "y", 1, T0), (1, "x", 1, T0)]
+
+
+def test_edges_stay_within_a_run_and_need_a_link(spark):
+    records = log_scan(make_log(spark, [INPUT_A, OUTPUT_A, OUTPUT_B, TEXT_B]))
+    access = dataset_access(records)
+    assert access.count() == 5
+    edges = sorted((r.applicationExecutionID, r.source, r.destination) for r in dataset_edges(access).collect())
+    assert edges == [("e-1", "db.s", "db.o"), ("e-1", "db.t", "db.o")]
+    cols = sorted((r.source, r.destination, r.column) for r in column_edges(column_usage(access)).collect())
+    # Names match exactly: "ID" in db.t does not link to "id" in db.o.
+    assert cols == [("db.s", "db.o", "id"), ("db.s", "db.o", "x"), ("db.t", "db.o", "x")]
+    fmt = {r.dataset: r.format for r in access.collect()}
+    assert fmt["db.s"] is None and fmt["hdfs://nn//w.txt"] == "TXT"
+    query = {r.dataset: r.query for r in access.collect()}
+    assert query["db.o"] == "create table db.o as select id, x"
+
+
+def test_run_summary_ends_only_on_true(spark):
+    records = log_scan(make_log(spark, [INPUT_A, OUTPUT_A, END_A, OUTPUT_B, END_B]))
+    got = {r.applicationExecutionID: (r.records, r.total_duration, r.ended, r.attempt) for r in run_summary(records).collect()}
+    assert got == {"e-1": (3, 11, True, 1), "e-2": (2, 1, False, 2)}
+
+
+def test_run_logs_round_trip(spark, scratch):
+    records = log_scan(make_log(spark, [INPUT_A, OUTPUT_A, END_A, OUTPUT_B, "junk"]))
+    path = os.path.join(scratch, f"logs_{run_suffix()}")
+    write_run_logs(records, path)
+    back = spark.read.option("lineSep", "\n").text(path)
+    assert back.count() == 4
+    again = log_scan(back.select(F.lit("x").alias("log_file"), F.lit(0).cast("bigint").alias("line_no"),
+                                 F.current_timestamp().alias("arrived_at"), "value"))
+    assert sorted(r.kind for r in again.collect()) == ["end", "input", "output", "output"]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_run_summary_matches_reference_sql(spark, size):
+    src = source_dir(size)
+    assert_same_rows(provenance.run_summary_job(spark, src), src, provenance.RUN_SUMMARY_SQL)
