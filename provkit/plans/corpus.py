@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix, scratch_path
 from provkit.functions.text import format_pair
-from provkit.operators.words import distinct_token_estimate, frequent_tokens, word_counts
+from provkit.operators.words import distinct_token_estimate, frequent_tokens, token_total, word_counts
 from provkit.plans.catalog import table_path
 from provkit.sinks.writers import write_parquet, write_text
 from provkit.sources.lines import lines_matching_glob, read_lines, require_some_rows
@@ -70,6 +70,11 @@ def approx_distinct_words_job(spark: SparkSession, source_dir: str) -> DataFrame
     return distinct_token_estimate(lines)
 
 
+def token_total_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: the number of tokens in the corpus glob."""
+    return token_total(corpus_lines(spark, source_dir, ("file_name", "value")))
+
+
 def input_manifest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files behind a scan of the corpus glob, with the lines each supplies."""
     lines = read_lines(spark, table_path(source_dir, "word_lines"), ["file_name"])
@@ -110,3 +115,14 @@ SELECT file_name, count(*)::BIGINT AS rows FROM word_lines
 WHERE regexp_full_match(file_name, 'corpus/[^/]*/[^/]*/words-[^/]*\.txt')
 GROUP BY file_name
 """
+
+CORPUS_TOKEN_TOTAL_SQL = r"""
+WITH t AS (
+  SELECT unnest(CASE WHEN value = '' THEN ['']
+                     WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM word_lines
+  WHERE regexp_full_match(file_name, 'corpus/[^/]*/[^/]*/words-[^/]*\.txt')
+)
+SELECT count(*)::BIGINT AS tokens FROM t
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from provkit.config import output_root, run_suffix
 from provkit.operators.relational import (
     anti_join_counts,
+    equi_join,
     filter_threshold,
     group_mean,
     join_count_mean,
@@ -163,6 +164,20 @@ def unmatched_people_codes(people_lines: DataFrame, occupations: DataFrame) -> D
     return anti_join_counts(people.select("code"), occupations, "code", count_name="lines")
 
 
+def load_overwrite(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Replace every row of an existing ``table`` with ``rows`` (the effect of
+    ``LOAD DATA ... OVERWRITE INTO TABLE``); the source is only read, never moved."""
+    rows.write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
+def people_with_salaries(occupations: DataFrame, people: DataFrame) -> DataFrame:
+    """Every (occupation, people line) pair with equal code: code, description, sal,
+    first_name, last_name. Duplicates on either side multiply; NULL never matches."""
+    sal = occupations.select("code", "description", F.col("salary").alias("sal"))
+    return equi_join(sal, people.select("first_name", "last_name", "code"), "code")
+
+
 # ---------------------------------------------------------------------------
 # Entry points: job(spark, source_dir)
 # ---------------------------------------------------------------------------
@@ -239,6 +254,36 @@ def people_unmatched_codes_job(spark: SparkSession, source_dir: str) -> DataFram
     return unmatched_people_codes(lines, occupations)
 
 
+def table_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The occupations table read with FROM-first SQL: code, description, salary."""
+    occupations = occupations_for(spark, source_dir)
+    return sql_source(spark, "FROM {occupations} SELECT code, description, salary", occupations=occupations)
+
+
+def load_overwrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create an empty typed table, then load the occupation lines into it twice with
+    overwrite; the table ends up holding the lines once."""
+    lines = read_lines(spark, table_path(source_dir, "occupation_lines"), ["value"])
+    table = f"{source_database(spark, source_dir)}.occupations_reload_{run_suffix()}"
+    ddl = ", ".join(f"{name} {kind}" for name, kind in OCCUPATION_COLUMNS)
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
+    parsed = parse_occupation_lines(lines)
+    load_overwrite(spark, table, parsed)
+    return load_overwrite(spark, table, parsed)
+
+
+def join_table_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occupation salaries joined row by row to people lines on code."""
+    occupations = occupations_for(spark, source_dir)
+    people = people_rows(read_lines(spark, table_path(source_dir, "people_lines"), ["value"]))
+    return people_with_salaries(occupations, people)
+
+
+def joined_row_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number of rows of the people-to-salary join, from per-key counts."""
+    return joined_row_count(salary_by_first_name_job(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the source tables registered as views) stating
 # what the jobs above return. Tests compare each job with its statement.
@@ -321,3 +366,19 @@ SELECT code, count(*)::BIGINT AS lines FROM people
 WHERE n_fields >= 3 AND code NOT IN (SELECT code FROM occupations WHERE code IS NOT NULL)
 GROUP BY code
 """
+
+OCCUPATIONS_FROM_FIRST_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL})
+SELECT code, description, salary FROM occupations
+"""
+
+PEOPLE_WITH_SALARIES_SQL = f"""
+WITH occupations AS ({OCCUPATIONS_SQL}), people AS ({PEOPLE_ROWS_SQL})
+SELECT o.code, o.description, o.salary AS sal, p.first_name, p.last_name
+FROM occupations o JOIN people p ON o.code = p.code
+"""
+
+JOINED_ROW_COUNT_SQL = f"""
+WITH j AS ({PEOPLE_WITH_SALARIES_SQL})
+SELECT count(*)::BIGINT AS count FROM j
+"""
