@@ -141,3 +141,70 @@ def anti_join_counts(
     counted = facts.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     keys = dims.select(key).where(F.col(key).isNotNull()).distinct()
     return counted.join(keys, on=key, how="left_anti")
+
+
+def hot_keys(df: DataFrame, key: str, share: float, min_rows: int = 1) -> DataFrame:
+    """Keys holding at least ``share`` of the non-NULL rows and at least ``min_rows``
+    rows, with their row counts.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size bound and
+    may be broadcast. The total is a scalar subquery over the same per-key counts.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    return counts.where((F.col("_rows") >= F.lit(share) * total) & (F.col("_rows") >= min_rows))
+
+
+def skew_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_share: float = 0.001,
+    rows_per_split: int = 100_000,
+) -> DataFrame:
+    """Inner equi-join on ``key`` (one key column kept) that splits hot keys.
+
+    A key is hot on a side when it holds at least ``hot_share`` of that side's rows
+    and at least ``rows_per_split`` rows, more than one task should handle. At most
+    ``2 / hot_share`` keys qualify, so the table of hot keys is broadcast.
+
+    A hot key's pairs are spread over a grid of ``s_l x s_r`` tasks, where each side is
+    cut into ``ceil(rows / rows_per_split)`` splits (1 where it is not hot): a row goes
+    to the split given by a hash of its content and is copied across the other side's
+    splits, so every pair meets in exactly one cell. The hash is the same on every
+    retry, so a recomputed task sends each row where it went before; rows with
+    identical content share a split. Other keys join as usual, and the result equals
+    ``left.join(right, key)`` row for row. Spark's adaptive skew handling needs a
+    shuffle on both sides; this also works when one side is a bucketed scan.
+    """
+
+    def keys_of(side: DataFrame, is_left: bool) -> DataFrame:
+        one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+        return side.where(F.col(key).isNotNull()).select(
+            key, (one if is_left else zero).alias("_l"), (zero if is_left else one).alias("_r")
+        )
+
+    counts = keys_of(left, True).unionByName(keys_of(right, False)).groupBy(key).agg(
+        F.sum("_l").alias("_l"), F.sum("_r").alias("_r")
+    )
+    total_l = counts.agg(F.sum("_l")).scalar()
+    total_r = counts.agg(F.sum("_r")).scalar()
+
+    def cuts(n: str, total: Column) -> Column:
+        big = (F.col(n) >= F.lit(hot_share) * total) & (F.col(n) >= rows_per_split)
+        return F.when(big, F.ceil(F.col(n) / F.lit(rows_per_split))).otherwise(F.lit(1)).cast("int")
+
+    grid = counts.select(key, cuts("_l", total_l).alias("_sl"), cuts("_r", total_r).alias("_sr"))
+    hot = F.broadcast(grid.where((F.col("_sl") > 1) | (F.col("_sr") > 1)))
+
+    def prepare(side: DataFrame, own: str, other: str, own_salt: str, other_salt: str) -> DataFrame:
+        tagged = side.join(hot, key, "left")
+        content = F.xxhash64(*[F.col(c) for c in side.columns])
+        mine = F.coalesce(F.pmod(content, F.col(own)), F.lit(0)).cast("int")
+        theirs = F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0)))
+        return tagged.select(*side.columns, mine.alias(own_salt), F.explode(theirs).alias(other_salt))
+
+    joined = prepare(left, "_sl", "_sr", "_a", "_b").join(
+        prepare(right, "_sr", "_sl", "_b", "_a"), [key, "_a", "_b"], "inner"
+    )
+    return joined.drop("_a", "_b")

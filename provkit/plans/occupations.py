@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from provkit.config import output_root, run_suffix
 from provkit.operators.relational import (
     anti_join_counts,
-    equi_join,
     filter_threshold,
     group_mean,
     join_count_mean,
+    skew_safe_join,
 )
 from provkit.operators.validation import hive_text_rejects
 from provkit.plans.catalog import load_table_once, source_database, table_path
@@ -100,11 +100,21 @@ def copy_columns_to_table(df: DataFrame, columns, table: str) -> DataFrame:
 
 
 def job_salary_join(spark: SparkSession, occupations: DataFrame, job_codes: DataFrame) -> DataFrame:
-    """Every (occupation, job) pair with equal code: job_id, description, salary.
+    """Every (occupation, job) pair with equal code: job_id, description, salary - the
+    result of the logged query :data:`JOB_SALARY_QUERY`.
 
-    Codes match exactly (case and spaces count) and NULL never matches. A hot code
-    multiplies on both sides by definition; adaptive execution splits its partitions.
+    Codes match exactly (case and spaces count) and NULL never matches. A code holding
+    a large share of either side is split over several tasks
+    (:func:`provkit.operators.relational.skew_safe_join`), so its pairs are not all
+    produced by one task.
     """
+    s = occupations.select("code", "description", "salary")
+    j = job_codes.select("job_id", "code")
+    return skew_safe_join(s, j, "code").select("job_id", "description", "salary")
+
+
+def logged_job_salary_join(spark: SparkSession, occupations: DataFrame, job_codes: DataFrame) -> DataFrame:
+    """The logged query itself, run as SQL text over the two frames."""
     return sql_source(spark, JOB_SALARY_QUERY, occupations=occupations, job_codes=job_codes)
 
 
@@ -175,7 +185,7 @@ def people_with_salaries(occupations: DataFrame, people: DataFrame) -> DataFrame
     """Every (occupation, people line) pair with equal code: code, description, sal,
     first_name, last_name. Duplicates on either side multiply; NULL never matches."""
     sal = occupations.select("code", "description", F.col("salary").alias("sal"))
-    return equi_join(sal, people.select("first_name", "last_name", "code"), "code")
+    return skew_safe_join(sal, people.select("first_name", "last_name", "code"), "code")
 
 
 # ---------------------------------------------------------------------------

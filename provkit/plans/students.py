@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provkit.functions.records import json_decode_strict
-from provkit.operators.relational import equi_join, filter_expression
+from provkit.operators.relational import filter_expression, skew_safe_join
 from provkit.operators.validation import strict_row_rejects
 from provkit.plans.catalog import table_path
 from provkit.sources.lines import delimited_typed, json_lines, read_lines
@@ -28,11 +28,12 @@ def typed_students(lines: DataFrame) -> DataFrame:
 def student_fees(students: DataFrame, arts: DataFrame) -> DataFrame:
     """Students joined to arts records on ``name = Name``, keeping ``fees > 150``: age, fees.
 
-    The fee predicate is applied to the arts side before the join (Catalyst pushes it),
-    so only qualifying records are shuffled.
+    The fee predicate is applied to the arts side before the join, so only qualifying
+    records are shuffled, and a name with very many lines on either side is split over
+    several tasks (:func:`provkit.operators.relational.skew_safe_join`).
     """
-    joined = equi_join(students.select("name", "age"), arts.select("Name", "fees"), "name", "Name")
-    return filter_expression(joined, FEES_PREDICATE).select("age", "fees")
+    fees = filter_expression(arts.select(F.col("Name").alias("name"), "fees"), FEES_PREDICATE)
+    return skew_safe_join(students.select("name", "age"), fees, "name").select("age", "fees")
 
 
 def decode_arts(lines: DataFrame) -> DataFrame:

@@ -133,3 +133,21 @@ def test_partition_values_survive_with_explicit_schema(spark, scratch):
     write_partitioned(df, path, ["age", "zip"])
     back = read_partitioned(spark, path, "name string, age bigint, zip string")
     assert sorted(tuple(r) for r in back.collect()) == [("a", 30, "01234"), ("b", 31, None)]
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from provkit.operators.relational import skew_safe_join
+
+    # Made-up skewed sides: "HOT" holds most rows on both sides; NULL keys never match.
+    left = [("HOT", i % 7) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("HOT", 1)]
+    right = [("HOT", f"r{i % 5}") for i in range(40)] + [("a", "x"), ("a", "y"), ("c", "z"), (None, "n")]
+    l = spark.createDataFrame(left, "code string, v int")
+    r = spark.createDataFrame(right, "code string, w string")
+    plain = sorted(tuple(x) for x in l.join(r, "code").collect())
+    assert len(plain) == 301 * 40 + 2
+    for rows_per_split in (50, 10, 1000):
+        fast = sorted(tuple(x) for x in skew_safe_join(l, r, "code", hot_share=0.1, rows_per_split=rows_per_split).collect())
+        assert fast == plain, rows_per_split
+    # Left 301 hot rows in 31 splits, right 40 in 4: every pair still meets once.
+    grid = skew_safe_join(l, r, "code", hot_share=0.1, rows_per_split=10)
+    assert grid.count() == len(plain)
