@@ -187,8 +187,8 @@ def skew_safe_join(
     counts = keys_of(left, True).unionByName(keys_of(right, False)).groupBy(key).agg(
         F.sum("_l").alias("_l"), F.sum("_r").alias("_r")
     )
-    total_l = counts.agg(F.sum("_l")).scalar()
-    total_r = counts.agg(F.sum("_r")).scalar()
+    totals = counts.agg(F.struct(F.sum("_l").alias("l"), F.sum("_r").alias("r"))).scalar()
+    total_l, total_r = totals.getField("l"), totals.getField("r")
 
     def cuts(n: str, total: Column) -> Column:
         big = (F.col(n) >= F.lit(hot_share) * total) & (F.col(n) >= rows_per_split)
