@@ -274,3 +274,55 @@ def write_run_logs(records: DataFrame, path: str, per_run_folders: bool = False)
         .select(*folders, "value")
     )
     ordered.write.mode("errorifexists").partitionBy(*folders).option("lineSep", "\n").text(path)
+
+
+def late_records(records: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
+    """Records that landed at least ``min_delay_seconds`` after their event time: log
+    position, run key, kind, event_time, arrived_at and ``delay_seconds``.
+
+    Late lines are why summaries must be keyed on event time, not on arrival order.
+    """
+    delay = F.unix_timestamp("arrived_at") - F.unix_timestamp("event_time")
+    return records.where(F.col("event_time").isNotNull()).select(
+        "log_file", "line_no", *RUN_KEY, "kind", "event_time", "arrived_at", delay.alias("delay_seconds")
+    ).where(F.col("delay_seconds") >= min_delay_seconds)
+
+
+def retry_report(summary: DataFrame) -> DataFrame:
+    """Per application and execution (the run key without its ``-N`` attempt suffix):
+    the number of attempts, first and last attempt numbers, whether the first and the
+    last attempt ended, and the records each wrote in total.
+
+    Built from :func:`run_summary` rows, one per attempt, with plain aggregates, so a
+    single execution never gathers its attempts into one list.
+    """
+    execution = F.regexp_replace("applicationExecutionID", r"-[0-9]+$", "")
+    keyed = summary.withColumn("execution", execution)
+    return keyed.groupBy("applicationID", "execution").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("attempt").alias("first_attempt"),
+        F.max("attempt").alias("last_attempt"),
+        F.min_by("ended", "attempt").alias("first_ended"),
+        F.max_by("ended", "attempt").alias("last_ended"),
+        F.sum("records").alias("records"),
+    )
+
+
+def dataset_last_writers(access: DataFrame) -> DataFrame:
+    """Per dataset written: how many writes were logged, the first and last write time,
+    and the run key of the latest write (ties broken by the larger run key)."""
+    writes = access.where((F.col("direction") == "output") & F.col("dataset").isNotNull())
+    latest = F.struct("event_time", *RUN_KEY)
+    return writes.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.min("event_time").alias("first_write"),
+        F.max("event_time").alias("last_write"),
+        F.max(latest).alias("_latest"),
+    ).select(
+        "dataset",
+        "writes",
+        "first_write",
+        "last_write",
+        F.col("_latest.applicationID").alias("last_applicationID"),
+        F.col("_latest.applicationExecutionID").alias("last_applicationExecutionID"),
+    )

@@ -17,10 +17,13 @@ from provkit.operators.lineage import (
     column_usage,
     dataset_access,
     dataset_edges,
+    dataset_last_writers,
+    late_records,
     line_fingerprint,
     log_dedup,
     log_repair,
     log_scan,
+    retry_report,
     run_summary,
     write_run_logs,
 )
@@ -105,6 +108,22 @@ def run_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_summary(clean_records(log_lines(spark, source_dir), SUMMARY_COLUMNS))
 
 
+def late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records that landed an hour or more after their event time."""
+    cols = ("kind", *RUN_KEY, "event_time", "arrived_at")
+    return late_records(clean_records(log_lines(spark, source_dir), cols))
+
+
+def run_retries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per application execution: its attempts and whether the first and last ended."""
+    return retry_report(run_summary_job(spark, source_dir))
+
+
+def dataset_last_writers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dataset written: write count, first and last write, and the latest writer."""
+    return dataset_last_writers(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""

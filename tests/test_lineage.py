@@ -99,3 +99,25 @@ def test_run_logs_round_trip(spark, scratch):
 def test_run_summary_matches_reference_sql(spark, size):
     src = source_dir(size)
     assert_same_rows(provenance.run_summary_job(spark, src), src, provenance.RUN_SUMMARY_SQL)
+
+
+def test_late_records_retries_and_last_writers(spark):
+    from provkit.operators.lineage import dataset_last_writers, late_records, retry_report
+
+    # Made-up records: run e-1 failed (no end marker) and was retried as e-2, which ended.
+    first = '{"applicationID":"app","applicationExecutionID":"x_9-1","timestamp":"100","duration":1,"outputs":[{"destination":"db.o"}]}'
+    retry = '{"applicationID":"app","applicationExecutionID":"x_9-2","timestamp":"200","duration":1,"outputs":[{"destination":"db.o"}]}'
+    done = '{"applicationID":"app","applicationExecutionID":"x_9-2","ended":true}'
+    rows = [
+        ("f", 0, dt.datetime(1970, 1, 1, 0, 1, 41), first),
+        ("f", 1, dt.datetime(1970, 1, 1, 3, 0, 0), retry),
+        ("f", 2, dt.datetime(1970, 1, 1, 3, 0, 1), done),
+    ]
+    records = log_scan(spark.createDataFrame(rows, "log_file string, line_no bigint, arrived_at timestamp, value string"))
+    late = [(r.line_no, r.delay_seconds) for r in late_records(records).collect()]
+    assert late == [(1, 3 * 3600 - 200)]
+    report = retry_report(run_summary(records)).first()
+    assert (report.execution, report.attempts, report.first_attempt, report.last_attempt) == ("x_9", 2, 1, 2)
+    assert (report.first_ended, report.last_ended, report.records) == (False, True, 3)
+    writer = dataset_last_writers(dataset_access(records)).first()
+    assert (writer.dataset, writer.writes, writer.last_applicationExecutionID) == ("db.o", 2, "x_9-2")
