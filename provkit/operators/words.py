@@ -54,6 +54,39 @@ def frequent_tokens(counts: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
 
 
+def frequent_tokens_sketch(
+    lines: DataFrame,
+    min_share: float = 0.001,
+    column: str = "value",
+    max_items: int = 131072,
+    fan_in: int = 256,
+) -> DataFrame:
+    """Tokens making up at least ``min_share`` of all tokens, with estimated counts
+    (``word, count_est``), from a mergeable frequent-items sketch.
+
+    Each task folds its tokens into one sketch of at most ``max_items`` tracked items,
+    so a task ships one bounded sketch instead of every distinct word. Sketches are
+    merged in two levels (``fan_in`` combiners, then one) so no task merges them all.
+    An estimate is never below the true count and exceeds it by at most
+    ``3.5 / max_items`` of all tokens (2.7e-5 at the default); every token at or above
+    the share is returned, and none below ``min_share - 2 * 3.5 / max_items``. The token
+    total is exact and comes from the same pass.
+    """
+    tokens = tokenize(lines, column)
+    level1 = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k_accumulate(word, {max_items})").alias("_s"),
+    )
+    merged = level1.agg(
+        F.sum("_n").alias("_t"),
+        F.expr(f"approx_top_k_combine(_s, {max_items})").alias("_s"),
+    )
+    items = merged.select("_t", F.explode(F.expr(f"approx_top_k_estimate(_s, {max_items})")).alias("_e"))
+    return items.where(F.col("_e.count") >= F.lit(min_share) * F.col("_t")).select(
+        F.col("_e.item").alias("word"), F.col("_e.count").cast("bigint").alias("count_est")
+    )
+
+
 def distinct_token_estimate(lines: DataFrame, column: str = "value", lg_k: int = 16) -> DataFrame:
     """One row: ``tokens`` (exact total) and ``distinct_est`` (HyperLogLog estimate).
 

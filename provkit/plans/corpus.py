@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix, scratch_path
 from provkit.functions.text import format_pair
-from provkit.operators.words import distinct_token_estimate, frequent_tokens, token_total, word_counts
+from provkit.operators.words import (
+    distinct_token_estimate,
+    frequent_tokens,
+    frequent_tokens_sketch,
+    token_total,
+    word_counts,
+)
 from provkit.plans.catalog import table_path
 from provkit.sinks.writers import write_parquet, write_text
 from provkit.sources.lines import lines_matching_glob, read_lines, require_some_rows
@@ -59,7 +65,13 @@ def word_count_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_word_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens making up at least a thousandth of all tokens, with their counts."""
+    """Tokens making up at least a thousandth of all tokens, with estimated counts."""
+    lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"], cpu_heavy=True)
+    return frequent_tokens_sketch(lines, FREQUENT_SHARE)
+
+
+def exact_word_frequencies_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens making up at least a thousandth of all tokens, with exact counts."""
     lines = read_lines(spark, table_path(source_dir, "word_lines"), ["value"], cpu_heavy=True)
     return frequent_tokens(word_counts(lines), FREQUENT_SHARE)
 

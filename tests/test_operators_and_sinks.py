@@ -151,3 +151,28 @@ def test_skew_safe_join_equals_plain_join(spark):
     # Left 301 hot rows in 31 splits, right 40 in 4: every pair still meets once.
     grid = skew_safe_join(l, r, "code", hot_share=0.1, rows_per_split=10)
     assert grid.count() == len(plain)
+
+
+def test_frequent_token_sketch_guarantees_when_it_overflows(spark):
+    import random
+
+    from provkit.operators.words import frequent_tokens_sketch
+
+    rng = random.Random(3)
+    # Made-up Zipf-like lines, far more distinct tokens than the sketch tracks.
+    tokens = [f"w{int(rng.paretovariate(1.0))}" for _ in range(120000)] + [f"u{i}" for i in range(60000)]
+    rng.shuffle(tokens)
+    lines = [(" ".join(tokens[i : i + 30]),) for i in range(0, len(tokens), 30)]
+    df = spark.createDataFrame(lines, "value string").repartition(12)
+    exact = {r.word: r["count"] for r in word_counts(df).collect()}
+    total = sum(exact.values())
+    max_items, share = 1024, 0.01
+    err = 3.5 / max_items
+    got = {r.word: r.count_est for r in frequent_tokens_sketch(df, share, max_items=max_items, fan_in=4).collect()}
+    for w, c in exact.items():
+        if c >= share * total:
+            assert w in got, w
+        if c < (share - 2 * err) * total:
+            assert w not in got, w
+    for w, est in got.items():
+        assert exact[w] <= est <= exact[w] + err * total
