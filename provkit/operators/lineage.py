@@ -106,7 +106,10 @@ def log_scan(lines: DataFrame, repair: bool = True) -> DataFrame:
     """
     text = repair_trailing_commas(F.col("value")) if repair else F.col("value")
     parsed = F.from_json(text, LOG_RECORD, {"mode": "PERMISSIVE"})
-    df = lines.select(*LOG_KEYS, "value", parsed.alias("r"))
+    # The parsed record comes out of a one-element explode: a later filter on any field
+    # derived from it cannot be pushed below the generator, so each line is parsed once
+    # however callers filter the result.
+    df = lines.select(*LOG_KEYS, "value", F.explode(F.array(parsed)).alias("r"))
     r = F.col("r")
     blank = F.trim(F.col("value")) == ""
     corrupt = r.isNull() | r["_corrupt_record"].isNotNull()
