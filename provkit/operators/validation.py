@@ -19,6 +19,7 @@ from provkit.functions.text import (
     java_split,
     plain_split,
 )
+from provkit.sources.lines import computed_once
 
 LINE_KEYS = ("file_name", "line_no", "value")
 
@@ -41,7 +42,7 @@ def rejected_lines(lines: DataFrame, fields: Column, checks: Sequence[tuple[str,
     arr = F.col("_fields")
     reason = _first_failure([(r, check(arr)) for r, check in checks])
     return (
-        lines.select(*LINE_KEYS, fields.alias("_fields"))
+        lines.select(*LINE_KEYS, computed_once(fields).alias("_fields"))
         .select(*LINE_KEYS, reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

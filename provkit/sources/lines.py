@@ -84,6 +84,13 @@ def require_some_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
+def computed_once(expr: Column) -> Column:
+    """``expr`` as a generated column (a one-element ``explode``), so that it is
+    evaluated once per row: the optimizer cannot push a later filter that uses it below
+    the generator and copy the expression into that filter."""
+    return F.explode(F.array(expr))
+
+
 def fail_unless(df: DataFrame, ok: Column, message: str) -> DataFrame:
     """Fail the whole job at run time if any row breaks ``ok``.
 
@@ -133,7 +140,7 @@ def delimited_rows(
     missing fields are NULL.
     """
     fields = java_split(F.col("value"), sep)
-    df = lines.select(*keep, fields.alias("_fields"))
+    df = lines.select(*keep, computed_once(fields).alias("_fields"))
     if strict:
         df = fail_unless(
             df,
