@@ -27,7 +27,8 @@ from provkit.operators.lineage import (
     run_summary,
     write_run_logs,
 )
-from provkit.plans.catalog import table_path
+from provkit.plans.catalog import source_database, table_path
+from provkit.sinks.writers import save_table
 from provkit.sources.lines import read_lines
 
 LOG_COLUMNS = ("log_file", "line_no", "arrived_at", "value")
@@ -124,6 +125,19 @@ def dataset_last_writers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dataset_last_writers(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
 
 
+RECORD_TABLE_COLUMNS = (
+    "arrived_at", "kind", "version", *RUN_KEY, "user", "event_time", "duration", "duration_unit",
+    "linkId", "dataQuery", "ended", "inputs", "outputs",
+)
+
+
+def lineage_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleaned, typed, deduplicated log records once as a new table and return
+    it; every report can then start from this table instead of re-parsing the logs."""
+    records = clean_records(log_lines(spark, source_dir), RECORD_TABLE_COLUMNS)
+    return save_table(records, f"{source_database(spark, source_dir)}.lineage_records_{run_suffix()}")
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""

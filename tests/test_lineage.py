@@ -121,3 +121,11 @@ def test_late_records_retries_and_last_writers(spark):
     assert (report.first_ended, report.last_ended, report.records) == (False, True, 3)
     writer = dataset_last_writers(dataset_access(records)).first()
     assert (writer.dataset, writer.writes, writer.last_applicationExecutionID) == ("db.o", 2, "x_9-2")
+
+
+def test_lineage_records_table_feeds_the_reports(spark):
+    src = source_dir("odd")
+    table = provenance.lineage_records_job(spark, src)
+    summary = run_summary(table)
+    assert table.count() == summary.agg(F.sum("records")).first()[0]
+    assert sorted(tuple(r) for r in summary.collect()) == sorted(tuple(r) for r in provenance.run_summary_job(spark, src).collect())
