@@ -171,3 +171,35 @@ SELECT app AS "applicationID", exec AS "applicationExecutionID", count(*)::BIGIN
        TRY_CAST(regexp_extract(exec, '-([0-9]+)$', 1) AS INTEGER) AS attempt
 FROM j GROUP BY app, exec
 """
+
+# Reference SQL (DuckDB dialect) stating what dataset_access_job returns.
+DATASET_ACCESS_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT log_file, line_no, value FROM lineage_log
+),
+r AS (
+  SELECT value FROM l WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+),
+e AS (
+  SELECT value, 'input' AS direction, unnest(json_extract(value, '$.inputs[*]')) AS el, 'source' AS name_key
+  FROM r WHERE json_type(value, '$.inputs') = 'ARRAY'
+  UNION ALL
+  SELECT value, 'output' AS direction, unnest(json_extract(value, '$.outputs[*]')) AS el, 'destination' AS name_key
+  FROM r WHERE json_type(value, '$.outputs') = 'ARRAY'
+)
+SELECT json_extract_string(value, '$.applicationID') AS "applicationID",
+       json_extract_string(value, '$.applicationExecutionID') AS "applicationExecutionID",
+       TRY_CAST(json_extract_string(value, '$.linkId') AS BIGINT) AS "linkId",
+       to_timestamp(TRY_CAST(regexp_extract(json_extract_string(value, '$.timestamp'), '^\s*([+-]?[0-9]+)', 1) AS BIGINT)) AS event_time,
+       json_extract_string(value, '$.user') AS "user",
+       direction,
+       json_extract_string(el, '$.dataSourceType') AS type,
+       nullif(json_extract_string(el, '$.dataSourceFormat'), '') AS format,
+       json_extract_string(el, '$.hiveMetastoreLocation') AS metastore,
+       CASE WHEN name_key = 'source' THEN json_extract_string(el, '$.source')
+            ELSE json_extract_string(el, '$.destination') END AS dataset,
+       coalesce(nullif(json_extract_string(el, '$.dataQuery'), ''),
+                nullif(json_extract_string(value, '$.dataQuery'), '')) AS query,
+       array_to_string(CAST(json_extract(el, '$.fields') AS VARCHAR[]), ',') AS fields
+FROM e
+"""

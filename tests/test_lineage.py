@@ -101,6 +101,12 @@ def test_run_summary_matches_reference_sql(spark, size):
     assert_same_rows(provenance.run_summary_job(spark, src), src, provenance.RUN_SUMMARY_SQL)
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_dataset_access_matches_reference_sql(spark, size):
+    src = source_dir(size)
+    assert_same_rows(provenance.dataset_access_job(spark, src), src, provenance.DATASET_ACCESS_SQL)
+
+
 def test_late_records_retries_and_last_writers(spark):
     from provkit.operators.lineage import dataset_last_writers, late_records, retry_report
 
