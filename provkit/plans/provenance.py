@@ -203,3 +203,37 @@ SELECT json_extract_string(value, '$.applicationID') AS "applicationID",
        array_to_string(CAST(json_extract(el, '$.fields') AS VARCHAR[]), ',') AS fields
 FROM e
 """
+
+# Reference SQL (DuckDB dialect) stating what dataset_edges_job returns.
+DATASET_EDGES_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL}),
+i AS (
+  SELECT "applicationID", "applicationExecutionID", "linkId", dataset AS source, count(*) AS n
+  FROM a WHERE direction = 'input' AND "linkId" IS NOT NULL GROUP BY ALL
+),
+o AS (
+  SELECT "applicationID", "applicationExecutionID", "linkId", dataset AS destination, count(*) AS n
+  FROM a WHERE direction = 'output' AND "linkId" IS NOT NULL GROUP BY ALL
+)
+SELECT i."applicationID", i."applicationExecutionID", i."linkId", source, destination,
+       (i.n * o.n)::BIGINT AS pairs
+FROM i JOIN o ON i."applicationID" = o."applicationID"
+             AND i."applicationExecutionID" = o."applicationExecutionID" AND i."linkId" = o."linkId"
+"""
+
+# Reference SQL (DuckDB dialect) stating what column_edges_job returns.
+COLUMN_EDGES_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL}),
+u AS (
+  SELECT "applicationID", "applicationExecutionID", "linkId", direction, dataset,
+         unnest(string_split(fields, ',')) AS "column"
+  FROM a WHERE "linkId" IS NOT NULL AND fields IS NOT NULL AND fields <> ''
+),
+i AS (SELECT DISTINCT "applicationID", "applicationExecutionID", "linkId", "column", dataset AS source
+      FROM u WHERE direction = 'input'),
+o AS (SELECT DISTINCT "applicationID", "applicationExecutionID", "linkId", "column", dataset AS destination
+      FROM u WHERE direction = 'output')
+SELECT i."applicationID", i."applicationExecutionID", i."linkId", source, destination, i."column"
+FROM i JOIN o ON i."applicationID" = o."applicationID" AND i."applicationExecutionID" = o."applicationExecutionID"
+             AND i."linkId" = o."linkId" AND i."column" = o."column"
+"""

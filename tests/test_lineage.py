@@ -102,9 +102,12 @@ def test_run_summary_matches_reference_sql(spark, size):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-def test_dataset_access_matches_reference_sql(spark, size):
+@pytest.mark.parametrize("name", ["dataset_access", "dataset_edges", "column_edges"])
+def test_lineage_tables_match_reference_sql(spark, size, name):
     src = source_dir(size)
-    assert_same_rows(provenance.dataset_access_job(spark, src), src, provenance.DATASET_ACCESS_SQL)
+    job = getattr(provenance, f"{name}_job")
+    sql = getattr(provenance, f"{name.upper()}_SQL")
+    assert_same_rows(job(spark, src), src, sql)
 
 
 def test_late_records_retries_and_last_writers(spark):
