@@ -237,3 +237,29 @@ SELECT i."applicationID", i."applicationExecutionID", i."linkId", source, destin
 FROM i JOIN o ON i."applicationID" = o."applicationID" AND i."applicationExecutionID" = o."applicationExecutionID"
              AND i."linkId" = o."linkId" AND i."column" = o."column"
 """
+
+# Reference SQL (DuckDB dialect) stating what column_usage_job returns.
+COLUMN_USAGE_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL})
+SELECT "applicationID", "applicationExecutionID", "linkId", direction, dataset,
+       (generate_subscripts(string_split(fields, ','), 1) - 1)::INTEGER AS position,
+       unnest(string_split(fields, ',')) AS "column"
+FROM a WHERE fields IS NOT NULL AND fields <> ''
+"""
+
+# Reference SQL (DuckDB dialect) stating what log_dedup_job returns.
+LOG_DEDUP_SQL = """
+SELECT log_file, line_no, min(arrived_at) AS arrived_at, value, count(*)::BIGINT AS copies
+FROM lineage_log GROUP BY log_file, line_no, value
+"""
+
+# Reference SQL (DuckDB dialect) stating what log_repair_job returns: a comma before
+# a closing brace or bracket is removed unless it sits inside a string literal.
+LOG_REPAIR_SQL = r"""
+WITH f AS (
+  SELECT log_file, line_no, value,
+         regexp_replace(value, '("(?:[^"\\]|\\.)*")|,\s*([}\]])', '\1\2', 'g') AS fixed
+  FROM lineage_log
+)
+SELECT log_file, line_no, fixed AS value, fixed <> value AS repaired FROM f
+"""

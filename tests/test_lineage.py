@@ -102,7 +102,9 @@ def test_run_summary_matches_reference_sql(spark, size):
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["dataset_access", "dataset_edges", "column_edges"])
+@pytest.mark.parametrize(
+    "name", ["dataset_access", "dataset_edges", "column_edges", "column_usage", "log_dedup", "log_repair"]
+)
 def test_lineage_tables_match_reference_sql(spark, size, name):
     src = source_dir(size)
     job = getattr(provenance, f"{name}_job")
