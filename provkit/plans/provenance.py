@@ -263,3 +263,80 @@ WITH f AS (
 )
 SELECT log_file, line_no, fixed AS value, fixed <> value AS repaired FROM f
 """
+
+# Reference SQL (DuckDB dialect) stating what log_scan_job returns.
+LOG_SCAN_SQL = r"""
+WITH f AS (
+  SELECT log_file, line_no, arrived_at, value,
+         regexp_replace(value, '("(?:[^"\\]|\\.)*")|,\s*([}\]])', '\1\2', 'g') AS v
+  FROM lineage_log
+),
+j AS (
+  SELECT *, CASE WHEN json_valid(v) THEN v END AS js FROM f
+),
+k AS (
+  SELECT *,
+    CASE WHEN trim(value) = '' THEN 'blank'
+         WHEN js IS NULL OR json_type(js) <> 'OBJECT' THEN 'corrupt'
+         WHEN coalesce(json_type(js, '$.ended'), 'NULL') <> 'NULL' THEN 'end'
+         WHEN coalesce(json_type(js, '$.inputs'), 'NULL') <> 'NULL' THEN 'input'
+         WHEN coalesce(json_type(js, '$.outputs'), 'NULL') <> 'NULL' THEN 'output'
+         ELSE 'other' END AS kind
+  FROM j
+),
+t AS (
+  SELECT *, kind NOT IN ('blank', 'corrupt') AS ok,
+         json_extract_string(js, '$.duration') AS d
+  FROM k
+)
+SELECT log_file, line_no, arrived_at, kind,
+  CASE WHEN ok THEN json_extract_string(js, '$.version') END AS version,
+  CASE WHEN ok THEN json_extract_string(js, '$.applicationID') END AS "applicationID",
+  CASE WHEN ok THEN json_extract_string(js, '$.applicationExecutionID') END AS "applicationExecutionID",
+  CASE WHEN ok THEN json_extract_string(js, '$.user') END AS "user",
+  CASE WHEN ok THEN to_timestamp(TRY_CAST(regexp_extract(json_extract_string(js, '$.timestamp'), '^\s*([+-]?[0-9]+)', 1) AS BIGINT)) END AS event_time,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(d, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS duration,
+  CASE WHEN ok THEN nullif(regexp_extract(d, '^\s*[+-]?[0-9]+\s*([A-Za-z]+)\s*$', 1), '') END AS duration_unit,
+  CASE WHEN ok THEN TRY_CAST(json_extract_string(js, '$.linkId') AS BIGINT) END AS "linkId",
+  CASE WHEN ok THEN nullif(json_extract_string(js, '$.dataQuery'), '') END AS "dataQuery",
+  CASE WHEN ok THEN lower(json_extract_string(js, '$.ended')) = 'true' END AS ended,
+  value
+FROM t
+"""
+
+# Reference SQL (DuckDB dialect) stating what late_arrivals_job returns.
+LATE_ARRIVALS_SQL = f"""
+WITH s AS ({LOG_SCAN_SQL}),
+d AS (
+  SELECT log_file, line_no, min(arrived_at) AS arrived_at, value FROM lineage_log GROUP BY log_file, line_no, value
+),
+r AS (
+  SELECT s.log_file, s.line_no, s."applicationID", s."applicationExecutionID", s.kind, s.event_time,
+         d.arrived_at
+  FROM (SELECT DISTINCT log_file, line_no, value, "applicationID", "applicationExecutionID", kind, event_time FROM s
+        WHERE kind IN ('input', 'output', 'end', 'other')) s
+  JOIN d ON s.log_file = d.log_file AND s.line_no = d.line_no AND s.value = d.value
+)
+SELECT log_file, line_no, "applicationID", "applicationExecutionID", kind, event_time, arrived_at,
+       (floor(epoch(arrived_at))::BIGINT - floor(epoch(event_time))::BIGINT) AS delay_seconds
+FROM r WHERE event_time IS NOT NULL AND floor(epoch(arrived_at))::BIGINT - floor(epoch(event_time))::BIGINT >= 3600
+"""
+
+# Reference SQL (DuckDB dialect) stating what run_retries_job returns.
+RUN_RETRIES_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL})
+SELECT "applicationID", regexp_replace("applicationExecutionID", '-[0-9]+$', '') AS execution,
+       count(*)::BIGINT AS attempts, min(attempt) AS first_attempt, max(attempt) AS last_attempt,
+       arg_min(ended, attempt) AS first_ended, arg_max(ended, attempt) AS last_ended,
+       sum(records)::BIGINT AS records
+FROM s GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB dialect) stating what dataset_last_writers_job returns.
+DATASET_LAST_WRITERS_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL})
+SELECT dataset, count(*)::BIGINT AS writes, min(event_time) AS first_write, max(event_time) AS last_write,
+       arg_max("applicationID", ("event_time", "applicationID", "applicationExecutionID")) AS "last_applicationID",
+       arg_max("applicationExecutionID", ("event_time", "applicationID", "applicationExecutionID")) AS "last_applicationExecutionID"
+FROM a WHERE direction = 'output' AND dataset IS NOT NULL GROUP BY dataset
+"""

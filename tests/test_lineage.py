@@ -103,7 +103,11 @@ def test_run_summary_matches_reference_sql(spark, size):
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
-    "name", ["dataset_access", "dataset_edges", "column_edges", "column_usage", "log_dedup", "log_repair"]
+    "name",
+    [
+        "log_scan", "log_repair", "log_dedup", "dataset_access", "column_usage", "dataset_edges",
+        "column_edges", "late_arrivals", "run_retries", "dataset_last_writers",
+    ],
 )
 def test_lineage_tables_match_reference_sql(spark, size, name):
     src = source_dir(size)
