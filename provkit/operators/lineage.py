@@ -144,7 +144,11 @@ def dataset_access(records: DataFrame) -> DataFrame:
     """One row per dataset read or written: run key, linkId, event_time, user,
     ``direction`` (``input``/``output``), type, format (empty is NULL), metastore,
     ``dataset`` (as written), ``query`` (the element's own non-empty query, else the
-    record's) and ``fields``."""
+    record's; the record's is skipped when ``records`` has no ``dataQuery`` column, which
+    keeps multi-KB SQL text out of shuffles that do not need it) and ``fields``."""
+
+    has_query = "dataQuery" in records.columns
+    record_query = F.col("dataQuery") if has_query else F.lit(None).cast("string")
 
     def side(array: str, direction: str, name_field: str) -> DataFrame:
         base = records.where(F.col(array).isNotNull()).select(
@@ -152,7 +156,7 @@ def dataset_access(records: DataFrame) -> DataFrame:
             "linkId",
             "event_time",
             "user",
-            F.col("dataQuery").alias("record_query"),
+            record_query.alias("record_query"),
             F.explode(array).alias("e"),
         )
         e = F.col("e")

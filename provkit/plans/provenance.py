@@ -34,6 +34,8 @@ from provkit.sources.lines import read_lines
 LOG_COLUMNS = ("log_file", "line_no", "arrived_at", "value")
 VALID_KINDS = ("input", "output", "end", "other")
 ACCESS_COLUMNS = (*RUN_KEY, "linkId", "event_time", "user", "dataQuery", "inputs", "outputs")
+# Columns for jobs that use datasets and columns but not the record's SQL text.
+LINK_COLUMNS = (*RUN_KEY, "linkId", "event_time", "user", "inputs", "outputs")
 SUMMARY_COLUMNS = ("kind", *RUN_KEY, "event_time", "duration", "ended", "arrived_at")
 LOG_RECORD_COLUMNS = (
     "kind", "version", *RUN_KEY, "event_time", "duration", "user", "linkId", "dataQuery",
@@ -90,17 +92,17 @@ def dataset_access_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every column each run read or wrote, with its dataset and position."""
-    return column_usage(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
+    return column_usage(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
 
 
 def dataset_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links from each dataset read to each dataset written by the same step."""
-    return dataset_edges(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
+    return dataset_edges(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
 
 
 def column_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links between input and output columns of the same name in the same step."""
-    usage = column_usage(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
+    usage = column_usage(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
     return column_edges(usage)
 
 
@@ -122,7 +124,7 @@ def run_retries_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dataset_last_writers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset written: write count, first and last write, and the latest writer."""
-    return dataset_last_writers(dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS)))
+    return dataset_last_writers(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
 
 
 RECORD_TABLE_COLUMNS = (
