@@ -169,3 +169,18 @@ def test_jobs_run_without_python_workers(spark):
     for job in (occupations.salary_by_first_name_job, corpus.approx_distinct_words_job,
                 customers.customer_json_encode_job, occupations.people_unmatched_codes_job):
         assert_no_python(job(spark, src))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_skew_split_on_real_hot_codes_equals_plain_join(spark, size):
+    from provkit.operators.relational import skew_safe_join
+
+    src = source_dir(size)
+    occ = occupations.occupations_for(spark, src).select("code", "description", "salary")
+    jobs = spark.read.parquet(os.path.join(src, "job_codes.parquet")).select("job_id", "code")
+    plain = sorted(tuple(r) for r in occ.join(jobs, "code").collect())
+    # Tiny splits force the grid path for every key holding 0.1% of a side.
+    split = sorted(tuple(r) for r in skew_safe_join(occ, jobs, "code", hot_share=0.001, rows_per_split=3).collect())
+    assert split == plain
+    logged = sorted(tuple(r) for r in occupations.logged_job_salary_join(spark, occ, jobs).collect())
+    assert logged == sorted(tuple(r) for r in occupations.job_salary_join(spark, occ, jobs).collect())
