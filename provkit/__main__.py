@@ -51,6 +51,7 @@ JOBS = {
     "late_arrivals": provenance.late_arrivals_job,
     "run_retries": provenance.run_retries_job,
     "dataset_last_writers": provenance.dataset_last_writers_job,
+    "shared_dataset_readers": provenance.shared_dataset_readers_job,
 }
 
 

@@ -25,6 +25,7 @@ from provkit.operators.lineage import (
     log_scan,
     retry_report,
     run_summary,
+    shared_dataset_readers,
     write_run_logs,
 )
 from provkit.plans.catalog import source_database, table_path
@@ -140,6 +141,12 @@ def lineage_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return save_table(records, f"{source_database(spark, source_dir)}.lineage_records_{run_suffix()}")
 
 
+def shared_dataset_readers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shared dataset: reads, reading runs and reading tenants."""
+    access = dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS))
+    return shared_dataset_readers(access)
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""
@@ -342,3 +349,20 @@ SELECT dataset, count(*)::BIGINT AS writes, min(event_time) AS first_write, max(
        arg_max("applicationExecutionID", ("event_time", "applicationID", "applicationExecutionID")) AS "last_applicationExecutionID"
 FROM a WHERE direction = 'output' AND dataset IS NOT NULL GROUP BY dataset
 """
+
+# Reference SQL (DuckDB dialect) stating what shared_dataset_readers_job returns.
+SHARED_DATASET_READERS_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL}),
+t AS (
+  SELECT "applicationID", "applicationExecutionID",
+         min(nullif(regexp_extract(dataset, '(?:^|/)(t[0-9]+)(?:_|/)', 1), '')) AS tenant
+  FROM a GROUP BY ALL
+)
+SELECT a.dataset, count(*)::BIGINT AS reads,
+       count(DISTINCT (a."applicationID", a."applicationExecutionID"))::BIGINT AS runs,
+       count(DISTINCT t.tenant)::BIGINT AS tenants
+FROM a LEFT JOIN t ON a."applicationID" IS NOT DISTINCT FROM t."applicationID"
+                  AND a."applicationExecutionID" IS NOT DISTINCT FROM t."applicationExecutionID"
+WHERE a.direction = 'input' AND starts_with(a.dataset, 'shared.')
+GROUP BY a.dataset
+"""

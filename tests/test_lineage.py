@@ -106,7 +106,7 @@ def test_run_summary_matches_reference_sql(spark, size):
     "name",
     [
         "log_scan", "log_repair", "log_dedup", "dataset_access", "column_usage", "dataset_edges",
-        "column_edges", "late_arrivals", "run_retries", "dataset_last_writers",
+        "column_edges", "late_arrivals", "run_retries", "dataset_last_writers", "shared_dataset_readers",
     ],
 )
 def test_lineage_tables_match_reference_sql(spark, size, name):
@@ -144,3 +144,23 @@ def test_lineage_records_table_feeds_the_reports(spark):
     summary = run_summary(table)
     assert table.count() == summary.agg(F.sum("records")).first()[0]
     assert sorted(tuple(r) for r in summary.collect()) == sorted(tuple(r) for r in provenance.run_summary_job(spark, src).collect())
+
+
+def test_shared_readers_attribute_runs_to_tenants(spark):
+    from provkit.operators.lineage import shared_dataset_readers
+
+    # Made-up records: runs of two tenants read one shared dimension; a third run reads
+    # it without touching any tenant dataset.
+    def read(run, sources):
+        items = ",".join('{"source":"%s"}' % s for s in sources)
+        return '{"applicationID":"a","applicationExecutionID":"%s","timestamp":"1","inputs":[%s]}' % (run, items)
+
+    lines = [
+        read("r1", ["shared.dim", "t01_hr.x"]),
+        read("r2", ["shared.dim", "hdfs://nn/data/t02/y.parquet"]),
+        read("r2", ["shared.dim"]),
+        read("r3", ["shared.dim"]),
+    ]
+    access = dataset_access(log_scan(make_log(spark, lines)))
+    row = shared_dataset_readers(access).first()
+    assert (row.dataset, row.reads, row.runs, row.tenants) == ("shared.dim", 4, 3, 2)
