@@ -43,18 +43,17 @@ def load_table_once(
     """Create ``table`` from ``rows`` only if no table of that name exists; return the table.
 
     Creating and filling happen in one command, so a failed load leaves no half-filled
-    table behind. An existing table is left unchanged. With ``bucket_by``, the table is
-    hash-bucketed (and sorted) on those columns, so later joins and aggregations on them
-    read it without a shuffle; rows are first partitioned the same way, giving one file
-    per bucket.
+    table behind. An existing table is left unchanged. By default rows are rebalanced
+    so files come out evenly sized whatever the key distribution. ``bucket_by`` instead
+    hash-buckets (and sorts) the table on those columns, so later joins and
+    aggregations on them skip a shuffle - worth it only for evenly spread keys, since
+    a hot key puts all its rows in one bucket and one task.
     """
     if not spark.catalog.tableExists(table):
-        writer_df = rows
         if bucket_by:
             n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            writer_df = rows.repartition(n, *bucket_by)
-            writer = writer_df.write.bucketBy(n, *bucket_by).sortBy(*bucket_by)
+            writer = rows.repartition(n, *bucket_by).write.bucketBy(n, *bucket_by).sortBy(*bucket_by)
         else:
-            writer = writer_df.write
+            writer = rows.hint("rebalance").write
         writer.mode("errorifexists").format("parquet").saveAsTable(table)
     return spark.table(table)

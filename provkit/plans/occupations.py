@@ -53,10 +53,11 @@ def parse_occupation_lines(lines: DataFrame) -> DataFrame:
 def load_occupations(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Create and fill ``table`` from occupation lines unless it exists; return its rows.
 
-    The table is bucketed by ``code``, the key every downstream join and audit uses.
-    The source lines are only read, never moved.
+    The table is not bucketed by ``code``: one code may hold a large share of all lines,
+    and a bucket per code range would put that share in one task. The source lines are
+    only read, never moved.
     """
-    return load_table_once(spark, table, parse_occupation_lines(lines), bucket_by=("code",))
+    return load_table_once(spark, table, parse_occupation_lines(lines))
 
 
 def occupations_for(spark: SparkSession, source_dir: str) -> DataFrame:
