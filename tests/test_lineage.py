@@ -164,3 +164,14 @@ def test_shared_readers_attribute_runs_to_tenants(spark):
     access = dataset_access(log_scan(make_log(spark, lines)))
     row = shared_dataset_readers(access).first()
     assert (row.dataset, row.reads, row.runs, row.tenants) == ("shared.dim", 4, 3, 2)
+
+
+def test_run_logs_per_run_folders(spark, scratch):
+    records = log_scan(make_log(spark, [INPUT_A, OUTPUT_A, END_A, OUTPUT_B, END_B]))
+    path = os.path.join(scratch, f"runlogs_{run_suffix()}")
+    write_run_logs(records, path, per_run_folders=True)
+    app = os.path.join(path, "applicationID=app")
+    assert sorted(os.listdir(app)) == ["applicationExecutionID=e-1", "applicationExecutionID=e-2"]
+    back = spark.read.option("lineSep", "\n").text(path)
+    counts = {r.applicationExecutionID: r["count"] for r in back.groupBy("applicationExecutionID").count().collect()}
+    assert counts == {"e-1": 3, "e-2": 2}
