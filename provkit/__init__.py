@@ -12,7 +12,7 @@ The package is organised by role:
 * ``provkit.streaming`` - incremental token counts with Structured Streaming.
 
 Every operator takes and returns DataFrames or Columns, so Catalyst plans and optimises
-the whole job; no operator collects data to the driver.
+the whole job; no operator runs Python per row or collects data to the driver.
 """
 
 __version__ = "0.1.0"
