@@ -87,14 +87,23 @@ def frequent_tokens_sketch(
     )
 
 
-def distinct_token_estimate(lines: DataFrame, column: str = "value", lg_k: int = 16) -> DataFrame:
+def distinct_token_estimate(
+    lines: DataFrame, column: str = "value", lg_k: int = 16, fan_in: int = 256
+) -> DataFrame:
     """One row: ``tokens`` (exact total) and ``distinct_est`` (HyperLogLog estimate).
 
-    No shuffle of words: each task folds its tokens into a DataSketches HLL sketch of
-    at most 2^``lg_k`` four-bit registers (32 KB at the default), and only sketches are
-    merged. The relative standard error is about 1.04 / 2^(lg_k/2), 0.4% at the default.
+    No shuffle of words: each task folds its tokens into one DataSketches HLL sketch of
+    2^``lg_k`` four-bit registers (32 KB at the default), and only sketches move. They
+    are unioned in two levels (``fan_in`` union tasks, then one), so no single task
+    receives a sketch from every task. The relative standard error is about
+    1.04 / 2^(lg_k/2), 0.4% at the default.
     """
-    return tokenize(lines, column).agg(
-        F.count(F.lit(1)).cast("bigint").alias("tokens"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_est"),
+    tokens = tokenize(lines, column)
+    level1 = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.hll_sketch_agg("word", lg_k).alias("_s"),
+    )
+    return level1.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_s")), F.lit(0)).cast("double").alias("distinct_est"),
     )
