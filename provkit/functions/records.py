@@ -57,18 +57,43 @@ def _variant_fits(value: Column, spark_type: str) -> Column:
     return value.isNull() | (kind == "VOID") | fits
 
 
+# A JSON string literal, with escapes.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+
+
+def is_single_json_value(text: ColumnOrName) -> Column:
+    """True when ``text`` holds exactly one JSON object or array and nothing after it.
+
+    Spark's JSON functions stop after the first value and ignore what follows. Here
+    string literals and whitespace are removed and bracket depth is tracked character
+    by character: the text is one value when the depth first returns to zero at its
+    last character.
+    """
+    bare = F.regexp_replace(F.regexp_replace(_col(text), _JSON_STRING, '""'), r"\s+", "")
+    chars = F.split(bare, "")
+
+    def step(acc: Column, ch: Column) -> Column:
+        delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
+        depth = acc["d"] + delta
+        return F.struct(depth.alias("d"), (acc["z"] + F.when(depth == 0, 1).otherwise(0)).alias("z"))
+
+    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"))
+    walked = F.aggregate(chars, start, step)
+    return F.coalesce((F.length(bare) > 0) & (walked["d"] == 0) & (walked["z"] == 1), F.lit(False))
+
+
 def json_decode_strict(text: ColumnOrName, schema: Mapping[str, str]) -> tuple[Column, dict]:
     """Decode one JSON object per value into typed fields, all-or-nothing.
 
     ``schema`` maps key to Spark type (``string``, ``int``, ``bigint``, ``boolean`` or
     ``double``). Keys are case-sensitive and unknown keys are ignored. A missing key or
     JSON null gives a NULL field. The value decodes only if it is a JSON object whose
-    present keys all have the right JSON type and fit the target type; otherwise every
-    field is NULL. Returns ``(ok, {key: Column})``.
+    present keys all have the right JSON type and fit the target type, with nothing
+    after the object; otherwise every field is NULL. Returns ``(ok, {key: Column})``.
     """
     parsed = F.try_parse_json(_col(text))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    ok = is_object
+    ok = is_object & is_single_json_value(text)
     values = {}
     for key, spark_type in schema.items():
         field = F.variant_get(parsed, _json_path(key), "variant")

@@ -105,14 +105,28 @@ def test_strict_decode_is_all_or_nothing(spark):
         '{"Name": "Ann", }',
         '{"Name": null, "fees": null}',
         "[1, 2]",
+        '{"Name": "Ann"} trailing',
+        '{"Name": "Ann"} {"Name": "Bo"}',
+        '{"Name": "A}n{n", "subject": "x\\" }"}  ',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     ok, fields = json_decode_strict("value", {"Name": "string", "subject": "string", "fees": "int", "marks": "int"})
     rows = {r.i: r for r in df.select("i", ok.alias("ok"), *[c.alias(k) for k, c in fields.items()]).collect()}
     assert rows[0].ok and (rows[0].Name, rows[0].subject, rows[0].fees, rows[0].marks) == ("Ann", "Art", 151, 3)
-    for i in (1, 2, 3, 4, 5, 6, 7, 9):
+    for i in (1, 2, 3, 4, 5, 6, 7, 9, 10, 11):
         assert rows[i].ok is False and rows[i].Name is None and rows[i].fees is None, i
     assert rows[8].ok is True and rows[8].Name is None
+    assert rows[12].ok is True and rows[12].Name == "A}n{n" and rows[12].subject == 'x" }'
+
+
+def test_single_json_value_check(spark):
+    from provkit.functions.records import is_single_json_value
+
+    cases = {'{"a":1}': True, ' {"a":[1,{"b":"}"}]} ': True, '{"a":1} x': False, '{"a":1}{"b":2}': False,
+             '{"a":1}}': False, '{"a":1': False, "": False, '"s"': False, "[1]": True}
+    df = spark.createDataFrame([(k,) for k in cases], "v string")
+    got = {r.v: r.ok for r in df.select("v", is_single_json_value("v").alias("ok")).collect()}
+    assert got == cases
 
 
 def test_sinks_refuse_existing_destinations(spark, scratch):
