@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -184,3 +185,24 @@ def test_skew_split_on_real_hot_codes_equals_plain_join(spark, size):
     assert split == plain
     logged = sorted(tuple(r) for r in occupations.logged_job_salary_join(spark, occ, jobs).collect())
     assert logged == sorted(tuple(r) for r in occupations.job_salary_join(spark, occ, jobs).collect())
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_json_scan_job_matches_parsed_lines(spark, size):
+    src = source_dir(size)
+    df = people.json_scan_job(spark, src)
+    _, values = duckdb_rows(src, "SELECT value FROM people_json")
+    valid, corrupt = [], 0
+    for (v,) in values:
+        if v.strip() == "":
+            continue
+        try:
+            obj = json.loads(v)
+        except ValueError:
+            corrupt += 1
+            continue
+        valid.append((obj.get("name"), obj.get("age"), obj.get("phone"), obj.get("zip")))
+    rows = df.collect()
+    assert sum(1 for r in rows if r["_corrupt_record"] is not None) == corrupt
+    got = Counter((r["name"], r["age"], r["phone"], r["zip"]) for r in rows if r["_corrupt_record"] is None)
+    assert got == Counter(valid)
