@@ -196,8 +196,11 @@ def dataset_edges(access: DataFrame) -> DataFrame:
     keys = [*RUN_KEY, "linkId"]
 
     def side(direction: str, name: str) -> DataFrame:
+        # Partitioned once on the join keys: the count per dataset and the join both
+        # reuse that partitioning, so each side is shuffled a single time.
         return (
             access.where((F.col("direction") == direction) & F.col("linkId").isNotNull())
+            .repartition(*keys)
             .groupBy(*keys, F.col("dataset").alias(name))
             .agg(F.count(F.lit(1)).alias(f"_n_{name}"))
         )
@@ -215,9 +218,11 @@ def column_edges(usage: DataFrame) -> DataFrame:
     keys = [*RUN_KEY, "linkId", "column"]
 
     def side(direction: str, name: str) -> DataFrame:
+        # Partitioned once on the join keys, which serves both the distinct and the join.
         return (
             usage.where((F.col("direction") == direction) & F.col("linkId").isNotNull())
             .select(*keys, F.col("dataset").alias(name))
+            .repartition(*keys)
             .distinct()
         )
 
