@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from provkit.config import output_root, run_suffix
 from provkit.functions.records import json_encode
 from provkit.plans.catalog import table_path
-from provkit.sinks.writers import write_parquet
+from provkit.sinks.writers import fan_out, write_parquet
 from provkit.sources.files import parquet_scan
 
 # Columns copied by the customer subset job.
@@ -20,9 +20,10 @@ def copy_to_parquet_twice(df: DataFrame, first_path: str, second_path: str) -> D
 
     An existing folder is an error. Returns the first folder read back.
     """
-    first = write_parquet(df, first_path)
-    write_parquet(first, second_path)
-    return first
+    return fan_out(
+        (first_path, lambda: write_parquet(df, first_path)),
+        [(second_path, lambda stored: write_parquet(stored, second_path))],
+    )
 
 
 def encode_customers(customers: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from provkit.operators.relational import (
 )
 from provkit.operators.validation import hive_text_rejects
 from provkit.plans.catalog import load_table_once, source_database, table_path
-from provkit.sinks.writers import create_table_as, save_table, write_json, write_parquet
+from provkit.sinks.writers import create_table_as, fan_out, save_table, write_json, write_parquet
 from provkit.sources.lines import delimited_rows, parse_hive_text, read_lines
 
 # Layout of the occupations table (Hive text: code, description, total_emp, salary).
@@ -86,13 +86,14 @@ def export_high_salaries(
 
     The table is written first; the Parquet and JSON copies are read from it, so the
     query runs once and later writes do not depend on the original lineage. Any
-    existing destination is an error. Returns the table.
+    existing destination is an error (:class:`provkit.sinks.FanOutError`, naming what
+    was already stored). Returns the table.
     """
     rows = filter_threshold(sql_source(spark, query, occupations=occupations), "sal", threshold)
-    stored = save_table(rows, table)
-    write_parquet(stored, parquet_path)
-    write_json(stored, json_path)
-    return stored
+    return fan_out(
+        (table, lambda: save_table(rows, table)),
+        [(parquet_path, lambda t: write_parquet(t, parquet_path)), (json_path, lambda t: write_json(t, json_path))],
+    )
 
 
 def copy_columns_to_table(df: DataFrame, columns, table: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Sinks: writers that refuse to overwrite and return what they stored."""
 
 from provkit.sinks.writers import (
+    FanOutError,
     create_table_as,
+    fan_out,
     read_partitioned,
     save_table,
     write_json,
@@ -11,7 +13,9 @@ from provkit.sinks.writers import (
 )
 
 __all__ = [
+    "FanOutError",
     "create_table_as",
+    "fan_out",
     "read_partitioned",
     "save_table",
     "write_json",

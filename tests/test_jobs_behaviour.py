@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 
 from provkit.config import run_suffix
 from provkit.plans import corpus, customers, occupations, people
+from provkit.sinks.writers import FanOutError
 from provkit.sources.lines import read_lines
 from tests.compare import duckdb_rows
 from tests.conftest import source_dir
@@ -38,8 +39,12 @@ def test_high_salary_export_writes_three_equal_copies(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(pq).collect()) == rows
     back = spark.read.schema(table.schema).json(js)
     assert sorted(tuple(r) for r in back.collect()) == rows
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FanOutError) as failed:
         occupations.export_high_salaries(spark, occ, f"hs_{suffix}", pq + "x", js + "x")
+    assert failed.value.written == [] and isinstance(failed.value.__cause__, AnalysisException)
+    with pytest.raises(FanOutError) as failed:
+        occupations.export_high_salaries(spark, occ, f"hs2_{suffix}", pq, js + "y")
+    assert failed.value.written == [f"hs2_{suffix}"] and failed.value.failed == pq
 
 
 def test_customer_copies_are_equal(spark, scratch):
