@@ -170,11 +170,22 @@ def test_glob_prefix_reaches_the_parquet_scan(spark):
     assert "ReadSchema: struct<file_name:string>" in plan
 
 
-def test_jobs_run_without_python_workers(spark):
-    src = source_dir("sf0.01")
-    for job in (occupations.salary_by_first_name_job, corpus.approx_distinct_words_job,
-                customers.customer_json_encode_job, occupations.people_unmatched_codes_job):
-        assert_no_python(job(spark, src))
+def _all_jobs():
+    from provkit.plans import provenance, students
+    from provkit.streaming import word_counts
+
+    modules = (occupations, customers, people, students, corpus, provenance, word_counts)
+    return sorted(
+        (f"{m.__name__.rsplit('.', 1)[-1]}.{name}", getattr(m, name))
+        for m in modules
+        for name in dir(m)
+        if name.endswith("_job") and callable(getattr(m, name))
+    )
+
+
+@pytest.mark.parametrize("name,job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
+def test_every_job_runs_without_python_workers(spark, name, job):
+    assert_no_python(job(spark, source_dir("sf0.01")))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
