@@ -49,16 +49,19 @@ def read_lines(
     return spread(df) if cpu_heavy else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, max_factor: int = 64) -> DataFrame:
     """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism) when the plan has fewer partitions.
+    parallelism, but at most ``max_factor`` times the scan's own task count) when the
+    plan has fewer partitions.
 
     A small file with one row group is scanned by a single task, which leaves all but
     one core idle during CPU-heavy parsing. Large inputs already split into many tasks
-    and are returned unchanged, so no shuffle is added at scale.
+    and are returned unchanged, so no shuffle is added at scale; the factor keeps a
+    small file on a very large cluster from being cut into thousands of tiny tasks.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    parts = df.rdd.getNumPartitions()
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, max(parts, 1) * max_factor)
+    if parts >= target:
         return df
     return df.repartition(target)
 
