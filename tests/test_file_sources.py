@@ -33,6 +33,7 @@ def test_glob_without_files_is_an_error(spark, scratch):
 
 def test_json_scan_unions_keys_of_several_files(spark, scratch):
     base = os.path.join(scratch, f"json_{run_suffix()}")
+    # Made-up people records, including a line that is not JSON.
     _write(f"{base}/people1.json", '{"name": "Ann", "age": 30, "zip": "01234"}\n')
     _write(f"{base}/people2.json", '{"name": "Bo", "age": 41, "phone": "555"}\nnot json\n')
     _write(f"{base}/people3.json", '{"name": "Cy", "email": "c@example.invalid"}\n')

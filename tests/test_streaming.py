@@ -12,6 +12,7 @@ from provkit.streaming.word_counts import current_word_counts, start_word_count_
 def test_restart_from_saved_progress_gives_the_batch_result(spark, scratch):
     base = os.path.join(scratch, f"stream_{run_suffix()}")
     landing, out, progress = f"{base}/landing", f"{base}/out", f"{base}/progress"
+    # Made-up lines, landed as three files one after another.
     files = [
         [("f0", 0, "a b a"), ("f0", 1, ""), ("f0", 2, "x  y ")],
         [("f1", 0, "a A"), ("f1", 1, " ")],
