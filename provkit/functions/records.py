@@ -22,7 +22,7 @@ _ACCEPTED_VARIANTS = {
     "int": _INTEGRAL_VARIANTS,
     "bigint": _INTEGRAL_VARIANTS,
     "boolean": ("BOOLEAN",),
-    "double": _INTEGRAL_VARIANTS + ("FLOAT", "DOUBLE") + ("DECIMAL",),
+    "double": (*_INTEGRAL_VARIANTS, "FLOAT", "DOUBLE", "DECIMAL"),
 }
 
 
