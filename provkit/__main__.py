@@ -52,6 +52,7 @@ JOBS = {
     "run_retries": provenance.run_retries_job,
     "dataset_last_writers": provenance.dataset_last_writers_job,
     "shared_dataset_readers": provenance.shared_dataset_readers_job,
+    "dataset_daily_activity": provenance.dataset_daily_activity_job,
 }
 
 

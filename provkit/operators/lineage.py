@@ -371,3 +371,14 @@ def shared_dataset_readers(access: DataFrame, shared_prefix: str = "shared.") ->
             F.count_distinct("tenant").alias("tenants"),
         )
     )
+
+
+def dataset_daily_activity(access: DataFrame) -> DataFrame:
+    """Per dataset and event day (UTC date of the record's time): reads, writes and the
+    number of runs touching it. Records without a time count under a NULL day."""
+    day = F.to_date("event_time").alias("day")
+    return access.where(F.col("dataset").isNotNull()).groupBy("dataset", day).agg(
+        F.count(F.when(F.col("direction") == "input", 1)).alias("reads"),
+        F.count(F.when(F.col("direction") == "output", 1)).alias("writes"),
+        F.count_distinct(*[F.col(c) for c in RUN_KEY]).alias("runs"),
+    )

@@ -16,6 +16,7 @@ from provkit.operators.lineage import (
     column_edges,
     column_usage,
     dataset_access,
+    dataset_daily_activity,
     dataset_edges,
     dataset_last_writers,
     late_records,
@@ -147,6 +148,11 @@ def shared_dataset_readers_job(spark: SparkSession, source_dir: str) -> DataFram
     return shared_dataset_readers(access)
 
 
+def dataset_daily_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dataset and day: reads, writes and runs touching it."""
+    return dataset_daily_activity(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""
@@ -366,3 +372,13 @@ FROM a LEFT JOIN t ON a."applicationID" IS NOT DISTINCT FROM t."applicationID"
 WHERE a.direction = 'input' AND starts_with(a.dataset, 'shared.')
 GROUP BY a.dataset
 """
+
+# Reference SQL (DuckDB dialect) stating what dataset_daily_activity_job returns.
+DATASET_DAILY_ACTIVITY_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL})
+SELECT dataset, CAST(timezone('UTC', event_time) AS DATE) AS day,
+       count(*) FILTER (WHERE direction = 'input')::BIGINT AS reads,
+       count(*) FILTER (WHERE direction = 'output')::BIGINT AS writes,
+       count(DISTINCT ("applicationID", "applicationExecutionID"))::BIGINT AS runs
+FROM a WHERE dataset IS NOT NULL GROUP BY ALL
+"""

@@ -107,6 +107,7 @@ def test_run_summary_matches_reference_sql(spark, size):
     [
         "log_scan", "log_repair", "log_dedup", "dataset_access", "column_usage", "dataset_edges",
         "column_edges", "late_arrivals", "run_retries", "dataset_last_writers", "shared_dataset_readers",
+        "dataset_daily_activity",
     ],
 )
 def test_lineage_tables_match_reference_sql(spark, size, name):
