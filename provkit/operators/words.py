@@ -109,8 +109,8 @@ def distinct_token_estimate(
     No shuffle of words: each task folds its tokens into one DataSketches HLL sketch of
     2^``lg_k`` four-bit registers (32 KB at the default), and only sketches move. They
     are unioned in two levels (``fan_in`` union tasks, by default about the square root
-    of the task count, then one), so no single task receives a sketch from every task. The relative standard error is about
-    1.04 / 2^(lg_k/2), 0.4% at the default.
+    of the task count, then one), so no single task receives a sketch from every task.
+    The relative standard error is about 1.04 / 2^(lg_k/2), 0.4% at the default.
     """
     tokens = tokenize(lines, column)
     fan_in = merge_fan_in(tokens, fan_in)
@@ -120,5 +120,7 @@ def distinct_token_estimate(
     )
     return level1.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_s")), F.lit(0)).cast("double").alias("distinct_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_s")), F.lit(0))
+        .cast("double")
+        .alias("distinct_est"),
     )

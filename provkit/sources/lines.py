@@ -60,7 +60,8 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_factor: int = 6
     small file on a very large cluster from being cut into thousands of tiny tasks.
     """
     parts = df.rdd.getNumPartitions()
-    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, max(parts, 1) * max_factor)
+    cluster = df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(cluster, max(parts, 1) * max_factor)
     if parts >= target:
         return df
     return df.repartition(target)

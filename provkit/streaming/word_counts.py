@@ -76,7 +76,10 @@ def start_word_count_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_batch(output))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
