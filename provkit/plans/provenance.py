@@ -1,5 +1,5 @@
 """Provenance jobs over landed lineage logs: typed records, dataset and column access,
-lineage edges, run summaries and per-run log files.
+lineage edges, run summaries and reports, and rewritten per-application log files.
 
 All jobs start from the same cleaned records: lines delivered twice are collapsed,
 trailing commas repaired, and every line typed and labelled by kind.
@@ -54,19 +54,18 @@ def clean_records(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Valid records (input, output, end and other kinds), typed, keeping ``columns``,
     with whole lines delivered more than once collapsed to their earliest delivery.
 
-    Lines are repaired and parsed where they are read (no shuffle); the shuffle that
-    collapses redeliveries then carries the typed columns a job needs and a fixed-size
-    fingerprint of each line, never the raw text. The filter on the record kind comes
-    after that aggregation on purpose: placed before it, the optimizer would push it
-    into the scan and re-parse each line's JSON inside the filter.
+    Lines are repaired and parsed where they are read (no shuffle), and corrupt or
+    blank lines are dropped there; the shuffle that collapses redeliveries then carries
+    the typed columns a job needs and a fixed-size fingerprint of each line, never the
+    raw text.
     """
-    records = log_scan(lines, repair=True).withColumn("_line", line_fingerprint(F.col("value")))
-    rest = [c for c in dict.fromkeys(("kind", *columns)) if c not in ("log_file", "line_no", "arrived_at")]
+    records = log_scan(lines, repair=True).where(F.col("kind").isin(*VALID_KINDS))
+    records = records.withColumn("_line", line_fingerprint(F.col("value")))
+    rest = [c for c in dict.fromkeys(columns) if c not in ("log_file", "line_no", "arrived_at")]
     earliest = F.min(F.struct("arrived_at", *rest)).alias("_first")
     collapsed = records.groupBy("log_file", "line_no", "_line").agg(earliest)
     keep = [c for c in dict.fromkeys(("log_file", "line_no", *columns))]
-    valid = collapsed.where(F.col("_first.kind").isin(*VALID_KINDS))
-    return valid.select(
+    return collapsed.select(
         *[F.col(f"_first.{c}").alias(c) if c not in ("log_file", "line_no") else F.col(c) for c in keep]
     )
 
