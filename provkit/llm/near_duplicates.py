@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provkit.llm.components import connected_components
+from provkit.llm.rows import ROW_KEY, with_row_key
 from provkit.llm.storage import stored
 from provkit.llm.textblocks import blocks, mixed, shingle_sets, words_of
 
@@ -33,6 +34,8 @@ BAND_BINS = 4
 #: Centres a bucket tries at once after its first star.
 CENTRES = 8
 
+SIGNATURES = "doc_id long, row_key long, row_check int, n_shingles long, set_key long, bands array<long>"
+
 _BINS = BANDS * BAND_BINS
 _BIN_STARTS = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - _BINS.bit_length() + 1)
 _BORROW_ORDER = np.array([np.random.default_rng(i).permutation(_BINS) for i in range(_BINS)])
@@ -61,7 +64,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "text_key": block["text_key"],
+                **{name: block[name] for name in ROW_KEY},
                 "n_shingles": pa.array(counts, pa.int64()),
                 "set_key": pa.array(keys, pa.int64()),
                 "bands": pa.array(bands, pa.list_(pa.int64())),
@@ -87,36 +90,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs(doc_id, text, ...)`` and keep one of each group.
 
-    Returns per row ``doc_id, text_key, n_shingles, component_id, kept``: ``component_id`` is
-    the smallest doc_id that links of at least 75% similarity reach, ``kept`` marks the row
-    that has it. ``text_key`` is the 64-bit hash of the text. A null or blank text has no
+    Returns per row ``doc_id, n_shingles, component_id, kept`` and the row's key:
+    ``component_id`` is the smallest doc_id that links of at least 75% similarity reach,
+    ``kept`` marks the row that has it. A null or blank text has no
     shingles, links with nothing and is kept; a text of fewer than five words is one
     shingle. Rows without doc_id take part, but give a group its id only if no other
     row does, and then stay. Repeated rows get equal results. Other columns are ignored.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    keyed = with_row_key(docs.select("doc_id", "text"))
     signed = stored(
-        keyed.mapInArrow(_sign, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>"),
+        keyed.mapInArrow(_sign, SIGNATURES),
         "signatures",
     )
     classes = stored(
         signed.filter("set_key is not null")
         .groupBy("set_key")
         .agg(
-            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)).alias("first"),
             F.first("n_shingles").alias("n"),
             F.first("bands").alias("bands"),
         )
-        .select(F.col("set_key").alias("node"), "first.doc_id", "first.text_key", "n", "bands"),
+        .select(F.col("set_key").alias("node"), "first.*", "n", "bands"),
         "classes",
     )
     filed = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").count().filter("count > 1").select("bucket")
     members = stored(filed.join(shared, "bucket"), "buckets")
-    wanted = classes.join(members.select("node").distinct(), "node").select("node", "doc_id", "text_key")
+    wanted = classes.join(members.select("node").distinct(), "node").select("node", *ROW_KEY)
     sets = stored(
-        keyed.alias("k")
-        .join(wanted.alias("w"), F.expr("k.text_key = w.text_key and k.doc_id <=> w.doc_id"))
+        keyed.join(wanted, ROW_KEY)
         .select("node", "text")
         .mapInArrow(_sets, "node long, shingles array<long>")
         .dropDuplicates(["node"]),
@@ -130,7 +132,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     names = stored(named.join(names, "component").select(F.col("node").alias("set_key"), "component_id"), "groups")
     found = signed.drop("bands").join(names, "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id")).withColumn(
+    return found.select("doc_id", *ROW_KEY, "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
 
@@ -172,6 +174,12 @@ def _stars(placed: DataFrame, orders: list[str]) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, repeated rows once."""
+    kept = near_duplicates(docs).filter("kept").select(*ROW_KEY).distinct()
+    return with_row_key(docs).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``, a row per document."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
