@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .dropDuplicates(["node"]),
         "shingles",
     )
-    groups = _linked(members, sets)
+    candidates = stored(classes.join(members.select("node").distinct(), "node").select("node", "n", "bands"), "candidates")
+    groups = _linked(members, candidates, sets)
     named = classes.join(groups, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
@@ -137,14 +138,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(members: DataFrame, candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of all nodes that confirmed links connect."""
     pairs = stored(_stars(members.withColumn("component", F.col("node")), ["node"]), "pairs")
     groups = stored(connected_components(_confirmed(pairs, sets)), "components")
     tried, turn = pairs, 0
     while True:
         turn += 1
-        placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        named = candidates.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = stored(named.select("node", "n", "component", F.explode(_band_pairs(turn)).alias("bucket")), "buckets")
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         placed = stored(placed.join(split.filter("low < high").select("bucket"), "bucket"), "buckets")
         orders = [f"xxhash64(node, bucket, {turn * CENTRES + i})" for i in range(CENTRES)]
@@ -157,6 +159,17 @@ def _linked(members: DataFrame, sets: DataFrame) -> DataFrame:
         groups = stored(connected_components(links), "components")
 
 
+def _band_pairs(turn: int) -> F.Column:
+    """Keys of two bands each, ``2 * turn - 1`` or ``2 * turn`` bands apart.
+
+    Fewer nodes than in a band's bucket share one, and more alike ones.
+    """
+    both = F.array(F.lit(2 * turn - 1), F.lit(2 * turn))
+    starts = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    second = lambda i, apart: F.xxhash64(F.get("bands", i), F.get("bands", (i + apart) % BANDS))
+    return F.flatten(F.transform(both, lambda apart: F.transform(starts, lambda i: second(i, apart))))
+
+
 def _stars(placed: DataFrame, orders: list[str]) -> DataFrame:
     """Pairs ``a, b`` of each bucket's members with its centre, the first node by each order.
 
