@@ -28,7 +28,8 @@ from provkit.llm.textblocks import blocks
 
 PATH_SLOTS, WORD_SLOTS, FIGURES = 512, 128, 5
 UNITS = 16
-TRAINING_STEPS = 500
+TRAINING_PAGES = 3_000
+EPOCHS = 6
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data dfn del em font i img ins kbd mark q s samp small span strike strong sub sup"
@@ -138,7 +139,7 @@ def features(page: list[Block]) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Weights of both directions (input, recurrent) and of the label."""
+    """Weights of both directions (input, recurrent), and of the label from states and input."""
 
     forward: tuple[np.ndarray, np.ndarray]
     backward: tuple[np.ndarray, np.ndarray]
@@ -185,29 +186,30 @@ def _gradients(x: np.ndarray, recurrent: np.ndarray, trace: list, errors: np.nda
 
 def probabilities(x: np.ndarray, model: Model) -> np.ndarray:
     """How likely each block is main text, for pages of equal length: (steps, pages)."""
-    both = np.concatenate((_run(x, model.forward), _run(x[::-1], model.backward)[::-1]), axis=2)
-    return _sigmoid(both @ model.out[:-1] + model.out[-1])
+    seen = np.concatenate((_run(x, model.forward), _run(x[::-1], model.backward)[::-1], x), axis=2)
+    return _sigmoid(seen @ model.out)
 
 
 def train(batches: Iterator[tuple[np.ndarray, np.ndarray]]) -> Model:
     """Fit the model by Adam to batches of (features, labels) of pages of equal length."""
     random = np.random.default_rng(3)
     width = PATH_SLOTS + WORD_SLOTS + FIGURES
-    shapes = [(width, 4 * UNITS), (UNITS, 4 * UNITS)] * 2 + [(2 * UNITS + 1,)]
+    shapes = [(width, 4 * UNITS), (UNITS, 4 * UNITS)] * 2 + [(2 * UNITS + width,)]
     weights = [random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step, (x, labels) in enumerate(batches, 1):
         ahead, back = [], []
-        h = np.concatenate((_run(x, weights[:2], ahead), _run(x[::-1], weights[2:4], back)[::-1]), axis=2)
-        error = ((_sigmoid(h @ weights[4][:-1] + weights[4][-1]) - labels) / labels.size).astype(np.float32)
-        into = error[..., None] * weights[4][:-1]
+        seen = np.concatenate((_run(x, weights[:2], ahead), _run(x[::-1], weights[2:4], back)[::-1], x), axis=2)
+        error = ((_sigmoid(seen @ weights[4]) - labels) / labels.size).astype(np.float32)
+        into = error[..., None] * weights[4][: 2 * UNITS]
         grads = _gradients(x, weights[1], ahead, into[..., :UNITS])
         grads += _gradients(x[::-1], weights[3], back, into[::-1, :, UNITS:])
-        grads.append(np.append(np.tensordot(error, h, 2), error.sum()))
+        grads.append(np.tensordot(error, seen, 2))
         for w, g, m, s in zip(weights, grads, mean, square):
+            g = g + 1e-4 * w
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
-            w -= 0.01 * m / (1 - 0.9**step) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
+            w -= 0.01 / (1 + step / 400) * m / (1 - 0.9**step) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
     return Model((weights[0], weights[1]), (weights[2], weights[3]), weights[4])
 
 
@@ -220,6 +222,7 @@ OTHER_PARTS = (
     " div#footer div.widget div.login div.search div.copyright"
 )
 COMMENT_PARTS = "section.comments div.comments div#comments ol.comment-list div.comment div.replies div.disqus div.discussion"
+INVENTED = ["".join(w) for w in np.random.default_rng(5).choice(list("aeioubdghklmnrst"), (2_000, 5))]
 SHORT_WORDS = "home about contact login menu search subscribe cookies accept privacy terms copyright share reply comment sponsored"
 
 
@@ -232,17 +235,24 @@ def _tag(part: str) -> tuple[str, str]:
 def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
     """A page with invented words in a random layout, and which of its blocks are main text."""
     html, labels = [], []
-    pick = lambda names: str(random.choice(names.split()))
+
+    def pick(names: str) -> str:
+        names = names.split()
+        return names[random.integers(len(names))]
 
     def words(n: int) -> str:
-        letters = random.choice(list("aeioubdghklmnrst"), (n, 5))
-        return " ".join(map("".join, letters))
+        return " ".join([INVENTED[i] for i in random.integers(0, len(INVENTED), n)])
 
     def part(name: str, n: int, main: bool, tags: str, longest: int) -> None:
         opened, closed = _tag(name)
         html.append(opened)
+        if random.random() < 0.3:
+            # Text right inside the part, without a tag of its own.
+            html.append(f"&copy; {words(int(longest ** random.random()))}." if not main else words(20))
+            labels.append(main)
+            n = int(random.integers(0, n))
         for _ in range(n):
-            tag, text = pick(tags), words(int(random.integers(1, longest)))
+            tag, text = pick(tags), words(int(longest ** random.random()))
             if not main and random.random() < 0.4:
                 text = f"{pick(SHORT_WORDS)} {text}"
             if not main and random.random() < 0.4:
@@ -253,8 +263,9 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
 
     def others(most: int, names: str = OTHER_PARTS) -> None:
         for _ in range(int(random.integers(0, most + 1))):
-            part(pick(names), int(random.integers(1, 6)), False, "p li div p h3 td", int(random.choice([4, 12, 40])))
+            part(pick(names), int(random.integers(1, 6)), False, "p li div p h3 td", int(random.choice([4, 20, 60, 200])))
 
+    html.append("<html><body>")
     others(4)
     wrapped = random.random() < 0.3
     html.append('<div class="page wrapper">' if wrapped else "")
@@ -265,9 +276,9 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
         html.append(f"{'<header>' if inside else ''}<h1>{words(int(random.integers(1, 12)))}</h1>{'</header>' if inside else ''}")
         labels.append(True)
     for _ in range(int(random.integers(1, 4))):
-        part(pick("div section div.body div.text"), int(random.integers(1, 7)), True, "p p p p p h2 li blockquote pre td", 60)
-        if random.random() < 0.3:
-            others(1)
+        part(pick("div section div.body div.text"), int(random.integers(1, 7)), True, "p p p p p h2 li blockquote pre td", 600)
+        if random.random() < 0.6:
+            others(2)
     if random.random() < 0.3:
         others(1, COMMENT_PARTS)
     html.append(closed)
@@ -277,24 +288,23 @@ def made_up_page(random: np.random.Generator) -> tuple[str, list[bool]]:
     return "".join(html), labels
 
 
-def _batches(steps: int, pages: int = 24) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Made-up pages, gathered by their number of blocks."""
-    random, waiting = np.random.default_rng(11), defaultdict(list)
-    while steps:
+def _batches(pages: int = TRAINING_PAGES, epochs: int = EPOCHS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Made-up pages, gathered by their number of blocks, in a new order each epoch."""
+    random, alike = np.random.default_rng(11), defaultdict(list)
+    for _ in range(pages):
         html, labels = made_up_page(random)
-        found = blocks_of(html)
-        group = waiting[len(found)]
-        group.append((features(found), labels))
-        if len(group) == pages:
-            yield np.stack([x for x, _ in group], 1), np.array([y for _, y in group], np.float32).T
-            group.clear()
-            steps -= 1
+        alike[len(labels)].append((features(blocks_of(html)), labels))
+    groups = [group[i : i + 16] for length, group in alike.items() if length for i in range(0, len(group), 16)]
+    groups = [(np.stack([x for x, _ in g], 1), np.array([y for _, y in g], np.float32).T) for g in groups]
+    for _ in range(epochs):
+        for i in random.permutation(len(groups)):
+            yield groups[i]
 
 
 @lru_cache(1)
 def trained_model() -> Model:
     """The labeller; the same on every call."""
-    return train(_batches(TRAINING_STEPS))
+    return train(_batches())
 
 
 def extract(pages: list[str | None], model: Model) -> list[str]:
