@@ -21,7 +21,7 @@ from provkit.llm.textblocks import blocks, mixed, words_of
 #: Features are hashed into this many buckets, which also bounds the model's size.
 FEATURE_BITS = 20
 #: The model is fitted on at most this many labelled documents, spread evenly over all.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 EPOCHS = 3
 
 _LABELLED = "doc_id is not null and text is not null and toxic is not null"
@@ -73,12 +73,13 @@ def fit(labelled: DataFrame) -> Model:
         .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("order"))
         .orderBy("order", "toxic", F.xxhash64("text"))
         .limit(TRAINING_ROWS)
+        .repartition(32, "order")
         .select("text", "toxic")
         .mapInArrow(_training_features, "toxic int, features binary")
         .toArrow()
     )
     labels = sample["toxic"].to_numpy()
-    features = [np.frombuffer(x.as_py(), np.int32) for x in sample["features"]]
+    features = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["features"]]
     return train(features, labels)
 
 
