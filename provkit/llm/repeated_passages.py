@@ -3,8 +3,9 @@
 The corpus is its own reference, so the reference grows with it and fits no broadcast.
 Instead every 20-word window elects an anchor, the eight words in it with the smallest hash.
 Equal windows elect equal anchors, and neighbouring windows mostly the same one, so counting
-anchors finds the stretches that can repeat at a seventh of the windows' cost. Only windows
-with a repeated anchor are compared with each other.
+anchors finds the stretches that can repeat at a seventh of the windows' cost. The windows
+that share one anchor's place form a run. A run that repeats as a whole is settled at once;
+single windows are compared only where different runs have the same anchor.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from provkit.llm.rows import ROW_KEY, with_row_key
 from provkit.llm.storage import stored
-from provkit.llm.textblocks import blocks, window_hashes, words_of
+from provkit.llm.textblocks import blocks, mixed, window_hashes, words_of
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 
+RUNS = (
+    "doc_id long, row_key long, row_check int, anchor long, run long, start long, n long, windows array<long>"
+)
+
 
 def elected(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each window's anchor, and whether the window before elected another place."""
@@ -57,21 +62,28 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({**{name: block[name] for name in ROW_KEY}, "anchors": _lists(found)})
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        starts, windows = [], []
-        for hashes, repeated in zip(_per_row(block["text"]), block["repeated"]):
+        rows, anchors, keys, starts, windows = [], [], [], [], []
+        for row, (hashes, repeated) in enumerate(zip(_per_row(block["text"]), block["repeated"])):
             known = np.sort(np.array(repeated.values, np.int64).view(np.uint64))
-            anchors, _ = elected(hashes)
-            at = np.searchsorted(known, anchors)
-            shared = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == anchors)
-            starts.append(shared)
-            windows.append(window_hashes(hashes, WINDOW_WORDS)[shared])
-        counts = [len(s) for s in starts]
-        row = pa.array(np.repeat(np.arange(len(counts)), counts))
-        columns = {name: block[name].take(row) for name in ("doc_id", *ROW_KEY)}
-        columns["start"] = pa.array(np.concatenate(starts), pa.int64())
-        yield pa.record_batch(columns | {"window": pa.array(np.concatenate(windows).view(np.int64))})
+            anchor, fresh = elected(hashes)
+            first = np.flatnonzero(fresh)
+            length = np.diff(first, append=len(anchor))
+            found = window_hashes(hashes, WINDOW_WORDS)
+            key = np.add.reduceat(mixed(found + (np.arange(len(found)) - np.repeat(first, length)).astype(np.uint64)), first)
+            at = np.searchsorted(known, anchor[first])
+            shared = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == anchor[first])
+            rows.append(np.full(len(shared), row))
+            anchors.append(anchor[first][shared])
+            keys.append(key[shared])
+            starts.append(first[shared])
+            windows += [found[i : i + n] for i, n in zip(first[shared].tolist(), length[shared].tolist())]
+        columns = {name: block[name].take(pa.array(np.concatenate(rows))) for name in ("doc_id", *ROW_KEY)}
+        columns |= {name: pa.array(np.concatenate(x).view(np.int64)) for name, x in (("anchor", anchors), ("run", keys))}
+        lengths = pa.array([len(w) for w in windows], pa.int64())
+        columns |= {"start": pa.array(np.concatenate(starts), pa.int64()), "n": lengths, "windows": _lists(windows)}
+        yield pa.record_batch(columns)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +93,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = (text.as_py() or "").encode().split()
             if starts.is_valid:
                 edges = np.zeros(len(words) + 1, np.int64)
-                starts = np.array(starts.values, np.int64)
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + WINDOW_WORDS, -1)
+                first, n = (np.array(starts.values.field(name), np.int64) for name in ("start", "n"))
+                np.add.at(edges, first, 1)
+                np.add.at(edges, first + n - 1 + WINDOW_WORDS, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = [word for word, out in zip(words, gone.tolist()) if not out]
             else:
@@ -111,14 +123,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     anchors = stored(anchors.dropDuplicates(ROW_KEY), "anchors").select(*ROW_KEY, F.explode("anchors").alias("anchor"))
     often = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     repeated = anchors.join(often, "anchor").groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("repeated"))
-    windows = keyed.join(repeated, ROW_KEY).dropDuplicates(ROW_KEY).select("doc_id", *ROW_KEY, "text", "repeated")
-    windows = stored(
-        windows.mapInArrow(_windows, "doc_id long, row_key long, row_check int, start long, window long"), "windows"
-    )
+    suspects = keyed.join(repeated, ROW_KEY).dropDuplicates(ROW_KEY).select("doc_id", *ROW_KEY, "text", "repeated")
+    runs = stored(suspects.mapInArrow(_runs, RUNS), "runs")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY, "start")
-    firsts = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = windows.join(firsts, "window").filter(order != F.col("first"))
-    starts = stored(later.groupBy(*ROW_KEY).agg(F.collect_list("start").alias("starts")), "starts")
+    firsts = stored(runs.groupBy("anchor", "run").agg(F.min(order).alias("first")), "firsts")
+    later = runs.drop("windows").join(firsts, ["anchor", "run"]).filter(order != F.col("first"))
+    # Where one anchor has several runs, windows of one may stand in another. The first of
+    # equal runs holds the first of their windows, so the others need no look.
+    several = firsts.groupBy("anchor").count().filter("count > 1").select("anchor")
+    places = firsts.join(several, "anchor").select("first.*").drop("unnamed", "doc_id")
+    windows = runs.join(places, [*ROW_KEY, "start"]).select("doc_id", *ROW_KEY, "start", F.posexplode("windows"))
+    windows = windows.select("doc_id", *ROW_KEY, (F.col("start") + F.col("pos")).alias("start"), F.col("col").alias("window"))
+    windows = stored(windows, "windows")
+    earliest = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    single = windows.join(earliest, "window").filter(order != F.col("first")).withColumn("n", F.lit(1).cast("long"))
+    spans = later.select(*ROW_KEY, "start", "n").unionByName(single.select(*ROW_KEY, "start", "n"))
+    starts = stored(spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n")).alias("starts")), "starts")
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
     schema = schema.add("n_words", "long").add("n_removed", "long")
     return keyed.join(starts, ROW_KEY, "left").select("doc_id", "text", "starts").mapInArrow(_cut, schema)
