@@ -81,9 +81,9 @@ def judge(urls: DataFrame, rules: Mapping[str, str], model: PipelineModel | None
     else:
         # The model adds columns of its own, so the given ones travel in a struct.
         packed = parts.select(F.struct(*columns).alias("row"), "host", "path")
-        parts = model.transform(_grams(packed)).withColumn("p", vector_to_array("probability")[1])
-        parts = parts.select("row.*", "p")
-        learned = F.when(F.col("p") >= 0.5, BLOCK).otherwise(ALLOW)
+        blocked = vector_to_array("probability")[1] >= 0.5
+        parts = model.transform(_grams(packed)).select("row.*", F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"))
+        learned = F.col("verdict")
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
