@@ -57,29 +57,17 @@ def _variant_fits(value: Column, spark_type: str) -> Column:
     return value.isNull() | (kind == "VOID") | fits
 
 
-# A JSON string literal, with escapes.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
-
-
 def is_single_json_value(text: ColumnOrName) -> Column:
-    """True when ``text`` holds exactly one JSON object or array and nothing after it.
+    """True when ``text`` holds exactly one JSON value and nothing after it.
 
-    Spark's JSON functions stop after the first value and ignore what follows. Here
-    string literals and whitespace are removed and bracket depth is tracked character
-    by character: the text is one value when the depth first returns to zero at its
-    last character.
+    Spark's JSON functions stop after the first value and ignore what follows. One value
+    alone stays valid both as an element of an array and as a member of an object; text
+    after it, or stray brackets, break at least one of the two.
     """
-    bare = F.regexp_replace(F.regexp_replace(_col(text), _JSON_STRING, '""'), r"\s+", "")
-    chars = F.split(bare, "")
-
-    def step(acc: Column, ch: Column) -> Column:
-        delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
-        depth = acc["d"] + delta
-        return F.struct(depth.alias("d"), (acc["z"] + F.when(depth == 0, 1).otherwise(0)).alias("z"))
-
-    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("z"))
-    walked = F.aggregate(chars, start, step)
-    return F.coalesce((F.length(bare) > 0) & (walked["d"] == 0) & (walked["z"] == 1), F.lit(False))
+    col = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return listed.isNotNull() & member.isNotNull()
 
 
 def json_decode_strict(text: ColumnOrName, schema: Mapping[str, str]) -> tuple[Column, dict]:

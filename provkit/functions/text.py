@@ -20,7 +20,7 @@ ColumnOrName = Column | str
 # Optional sign and ASCII digits, nothing else (the strict integer layout).
 STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Hive's lenient integer layout: the integer part of an optional decimal fraction.
-HIVE_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+HIVE_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # Hive's default text encoding of NULL.
 HIVE_NULL = "\\N"
 
@@ -43,7 +43,8 @@ def java_split(c: ColumnOrName, sep: str) -> Column:
     """
     col = _col(c)
     quoted = _quote(sep)
-    stripped = F.regexp_replace(col, f"(?:{quoted})+\\z", "")
+    # Trimming one character reads a long run of separators once, unlike a pattern.
+    stripped = F.rtrim(col, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(col, f"(?:{quoted})+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

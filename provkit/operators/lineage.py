@@ -348,28 +348,24 @@ def shared_dataset_readers(access: DataFrame, shared_prefix: str = "shared.") ->
     """Per shared dataset (name starting with ``shared_prefix``): reads, distinct
     reading runs and distinct reading tenants.
 
-    A run's tenant is taken from the tenant-prefixed datasets it touches (the smallest
-    one if a run touches several), so a shared dataset, which names no tenant, is
-    attributed to the tenants whose runs read it. Shared datasets are read by every
+    A run belongs to every tenant whose prefixed datasets it touches, so a shared dataset,
+    which names no tenant, is attributed to all tenants whose runs read it. Shared datasets are read by every
     tenant, so their groups are the hot ones; counts are aggregated per task first.
     """
     tenant = F.nullif(F.regexp_extract("dataset", TENANT_PATTERN, 1), F.lit(""))
     run_tenant = (
         access.select(*RUN_KEY, tenant.alias("tenant"))
         .where(F.col("tenant").isNotNull())
-        .groupBy(*RUN_KEY)
-        .agg(F.min("tenant").alias("tenant"))
+        .distinct()
     )
     reads = access.where((F.col("direction") == "input") & F.col("dataset").startswith(shared_prefix))
-    return (
-        reads.select(*RUN_KEY, "dataset")
-        .join(run_tenant, list(RUN_KEY), "left")
-        .groupBy("dataset")
-        .agg(
-            F.count(F.lit(1)).alias("reads"),
-            F.count_distinct(*[F.col(c) for c in RUN_KEY]).alias("runs"),
-            F.count_distinct("tenant").alias("tenants"),
-        )
+    reads = reads.select(*RUN_KEY, "dataset")
+    counts = reads.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("reads"), F.count_distinct(*[F.col(c) for c in RUN_KEY]).alias("runs")
+    )
+    tenants = reads.distinct().join(run_tenant, list(RUN_KEY)).groupBy("dataset").agg(F.count_distinct("tenant").alias("tenants"))
+    return counts.join(tenants, "dataset", "left").select(
+        "dataset", "reads", "runs", F.coalesce("tenants", F.lit(0)).cast("bigint").alias("tenants")
     )
 
 

@@ -116,7 +116,8 @@ def distinct_token_estimate(
     fan_in = merge_fan_in(tokens, fan_in)
     level1 = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_b")).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.hll_sketch_agg("word", lg_k).alias("_s"),
+        # The sketch skips empty strings, so every token gets a first character.
+        F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k).alias("_s"),
     )
     return level1.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("tokens"),

@@ -307,8 +307,8 @@ WITH f AS (SELECT string_split(value, chr(9)) AS a FROM occupation_lines)
 SELECT
   CASE WHEN a[1] <> '\N' THEN a[1] END AS code,
   CASE WHEN a[2] <> '\N' THEN a[2] END AS description,
-  CASE WHEN a[3] <> '\N' THEN TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) END AS total_emp,
-  CASE WHEN a[4] <> '\N' THEN TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) END AS salary
+  CASE WHEN a[3] <> '\N' THEN TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS INTEGER) END AS total_emp,
+  CASE WHEN a[4] <> '\N' THEN TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS INTEGER) END AS salary
 FROM f
 """
 
@@ -354,8 +354,8 @@ QUARANTINED_OCCUPATION_LINES_SQL = r"""
 WITH f AS (SELECT file_name, line_no, value, string_split(value, chr(9)) AS a FROM occupation_lines),
 c AS (
   SELECT *,
-    a[3] = '\N' OR TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) IS NOT NULL AS ok_emp,
-    a[4] = '\N' OR TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]*)?$', 1) AS INTEGER) IS NOT NULL AS ok_sal
+    a[3] = '\N' OR TRY_CAST(regexp_extract(a[3], '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS INTEGER) IS NOT NULL AS ok_emp,
+    a[4] = '\N' OR TRY_CAST(regexp_extract(a[4], '^([+-]?[0-9]+)(\.[0-9]+)?$', 1) AS INTEGER) IS NOT NULL AS ok_sal
   FROM f
 )
 SELECT file_name, line_no, value,

@@ -359,14 +359,14 @@ FROM a WHERE direction = 'output' AND dataset IS NOT NULL GROUP BY dataset
 SHARED_DATASET_READERS_SQL = f"""
 WITH a AS ({DATASET_ACCESS_SQL}),
 t AS (
-  SELECT "applicationID", "applicationExecutionID",
-         min(nullif(regexp_extract(dataset, '(?:^|/)(t[0-9]+)(?:_|/)', 1), '')) AS tenant
-  FROM a GROUP BY ALL
+  SELECT DISTINCT "applicationID", "applicationExecutionID",
+         nullif(regexp_extract(dataset, '(?:^|/)(t[0-9]+)(?:_|/)', 1), '') AS tenant
+  FROM a
 )
-SELECT a.dataset, count(*)::BIGINT AS reads,
+SELECT a.dataset, count(DISTINCT a.i)::BIGINT AS reads,
        count(DISTINCT (a."applicationID", a."applicationExecutionID"))::BIGINT AS runs,
        count(DISTINCT t.tenant)::BIGINT AS tenants
-FROM a LEFT JOIN t ON a."applicationID" IS NOT DISTINCT FROM t."applicationID"
+FROM (SELECT *, row_number() OVER () AS i FROM a) a LEFT JOIN t ON a."applicationID" IS NOT DISTINCT FROM t."applicationID"
                   AND a."applicationExecutionID" IS NOT DISTINCT FROM t."applicationExecutionID"
 WHERE a.direction = 'input' AND starts_with(a.dataset, 'shared.')
 GROUP BY a.dataset

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from provkit.sources.lines import lines_matching_glob
 from provkit.operators.words import tokenize
 
 LINE_SCHEMA = StructType(
@@ -64,13 +65,16 @@ def start_word_count_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start (or resume, with the same ``checkpoint``) the running word count.
 
     With ``available_now`` the query processes every file present at start, in
-    batches of ``max_files_per_trigger`` files, and then stops.
+    batches of ``max_files_per_trigger`` files, and then stops. With ``file_glob`` only
+    lines of matching files count.
     """
-    counts = running_word_counts(streaming_lines(spark, source, max_files_per_trigger))
+    lines = streaming_lines(spark, source, max_files_per_trigger)
+    counts = running_word_counts(lines_matching_glob(lines, file_glob) if file_glob else lines)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -104,11 +108,14 @@ def run_word_count_stream(
     output: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Process all files under ``source`` to completion, then resume once from the saved
     progress (picking up any file that landed meanwhile); return the current counts."""
     for _ in range(2):
-        query = start_word_count_stream(spark, source, output, checkpoint, max_files_per_trigger)
+        query = start_word_count_stream(
+            spark, source, output, checkpoint, max_files_per_trigger, file_glob=file_glob
+        )
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
@@ -120,10 +127,12 @@ def word_count_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from its saved progress; returns the final counts."""
     from provkit.config import scratch_path
     from provkit.plans.catalog import table_path
+    from provkit.plans.corpus import CORPUS_GLOB
 
     return run_word_count_stream(
         spark,
         table_path(source_dir, "word_lines"),
         output=scratch_path(spark, "word-count-stream-out"),
         checkpoint=scratch_path(spark, "word-count-stream-progress"),
+        file_glob=CORPUS_GLOB,
     )
