@@ -82,7 +82,7 @@ def test_hive_text_fields(spark):
     assert got["bad"] == ("bad", None)
     assert got["4.7"][1] == 4
     assert got[" 5"][1] is None
-    assert got["4."][1] == 4
+    assert got["4."][1] is None
     assert got["-3"][1] == -3
     assert got["99999999999"][1] is None
     assert got["12\r"] == ("12\r", None)
