@@ -270,19 +270,19 @@ def encode_records(records: DataFrame, extra=()) -> DataFrame:
 def write_run_logs(records: DataFrame, path: str, per_run_folders: bool = False) -> None:
     """Write valid records as JSON Lines logs, one folder per application.
 
-    Within an application's folder, rows are clustered by execution and ordered by
-    event time, so each run's log is one contiguous, time-ordered stretch. The number
+    Rows are sorted in ranges of run and event time, a run's end marker last. Each run's log
+    is one unbroken stretch, in one file or, if it is long, in consecutive ones. The number
     of folders is bounded by the number of applications; ``per_run_folders`` adds a
     folder level per execution instead, which suits few, large runs (many small runs
-    would become as many small files). Rows are rebalanced on the folder keys first,
-    so a busy application is split over several files; an existing ``path`` is an error.
+    would become as many small files). An existing ``path`` is an error.
     """
     valid = records.where(F.col("kind").isin("input", "output", "end", "other"))
     folders = list(RUN_KEY) if per_run_folders else [RUN_KEY[0]]
+    order = [*RUN_KEY, F.col("kind") == "end", "event_time", "log_file", "line_no"]
     ordered = (
-        encode_records(valid, extra=("event_time", "log_file", "line_no"))
-        .hint("rebalance", *folders)
-        .sortWithinPartitions(*RUN_KEY, "event_time", "log_file", "line_no")
+        encode_records(valid, extra=("kind", "event_time", "log_file", "line_no"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .select(*folders, "value")
     )
     ordered.write.mode("errorifexists").partitionBy(*folders).option("lineSep", "\n").text(path)

@@ -7,23 +7,13 @@ join-then-aggregate rewrite that keeps a hot key from multiplying rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in order."""
-    return df.select(*columns)
-
-
-def project_alias(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select ``source -> alias`` pairs, e.g. ``{"salary": "sal"}``, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
 def filter_threshold(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose ``column`` is strictly greater than ``value``; NULL is dropped."""
     return df.filter(F.col(column) > F.lit(value))
@@ -41,34 +31,11 @@ def preview(df: DataFrame, n: int, order_by: Sequence[str | Column] = ()) -> Dat
     return df.limit(n)
 
 
-def equi_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join on one key, exact and case-sensitive; NULL keys never match.
-
-    With equal key names the result keeps a single key column; otherwise each key stays
-    bound to its own side, so ``name`` and ``Name`` never get confused.
-    """
-    if right_key is None or right_key == left_key:
-        return left.join(right, on=left_key, how=how)
-    return left.join(right, left[left_key] == right[right_key], how=how)
-
-
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
     """One row holding the number of rows."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def group_count(df: DataFrame, key: str | Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; NULL forms its own group."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def group_mean(df: DataFrame, key: str, count_name: str | None = None) -> DataFrame:
     """Mean of every numeric non-key column per key, named ``avg_<column>``.
 
@@ -143,39 +110,28 @@ def anti_join_counts(
     return counted.join(keys, on=key, how="left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, share: float, min_rows: int = 1) -> DataFrame:
-    """Keys holding at least ``share`` of the non-NULL rows and at least ``min_rows``
-    rows, with their row counts.
-
-    At most ``1 / share`` keys can qualify, so the result has a proven size bound and
-    may be broadcast. The total is a scalar subquery over the same per-key counts.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    return counts.where((F.col("_rows") >= F.lit(share) * total) & (F.col("_rows") >= min_rows))
-
-
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     hot_share: float = 0.001,
     rows_per_split: int = 100_000,
+    pairs_per_split: int = 10_000_000,
+    row_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Inner equi-join on ``key`` (one key column kept) that splits hot keys.
 
-    A key is hot on a side when it holds at least ``hot_share`` of that side's rows
-    and at least ``rows_per_split`` rows, more than one task should handle. At most
-    ``2 / hot_share`` keys qualify, so the table of hot keys is broadcast.
-
-    A hot key's pairs are spread over a grid of ``s_l x s_r`` tasks, where each side is
-    cut into ``ceil(rows / rows_per_split)`` splits (1 where it is not hot): a row goes
-    to the split given by a hash of its content and is copied across the other side's
-    splits, so every pair meets in exactly one cell. The hash is the same on every
-    retry, so a recomputed task sends each row where it went before; rows with
-    identical content share a split. Other keys join as usual, and the result equals
-    ``left.join(right, key)`` row for row. Spark's adaptive skew handling needs a
-    shuffle on both sides; this also works when one side is a bucketed scan.
+    A key is hot when it holds at least ``hot_share`` of a side's rows and is too much for
+    one task: over ``rows_per_split`` rows on a side, or over ``pairs_per_split`` pairs.
+    At most ``2 / hot_share`` keys qualify, so the table of hot keys is broadcast.
+
+    A hot key's pairs are spread over a grid of ``s_l x s_r`` tasks, sized so that a cell
+    keeps to both figures. A row goes to one split of its own side and is copied across
+    the other side's splits, so every pair meets in exactly one cell. The split comes from
+    a hash of the row, the same on every retry. Name in ``row_ids`` the columns that tell
+    equal rows apart, such as a file name and line number: where a side has them, they
+    alone are hashed, and they are left out of the result. Without them, rows of identical
+    content share a split. The result equals ``left.join(right, key)`` row for row.
     """
 
     def keys_of(side: DataFrame, is_left: bool) -> DataFrame:
@@ -190,19 +146,27 @@ def skew_safe_join(
     totals = counts.agg(F.struct(F.sum("_l").alias("l"), F.sum("_r").alias("r"))).scalar()
     total_l, total_r = totals.getField("l"), totals.getField("r")
 
-    def cuts(n: str, total: Column) -> Column:
-        big = (F.col(n) >= F.lit(hot_share) * total) & (F.col(n) >= rows_per_split)
-        return F.when(big, F.ceil(F.col(n) / F.lit(rows_per_split))).otherwise(F.lit(1)).cast("int")
-
-    grid = counts.select(key, cuts("_l", total_l).alias("_sl"), cuts("_r", total_r).alias("_sr"))
-    hot = F.broadcast(grid.where((F.col("_sl") > 1) | (F.col("_sr") > 1)))
+    def too_many(n: str, total: Column) -> Column:
+        heavy = (F.col(n) > rows_per_split) | (F.col("_l") * F.col("_r").cast("double") > pairs_per_split)
+        return heavy & (F.col(n) >= F.lit(hot_share) * total)
+
+    # As many cells as the pairs need, in the shape that copies the fewest rows.
+    cells = F.col("_l").cast("double") * F.col("_r") / F.lit(pairs_per_split)
+    cuts_l = F.greatest(F.col("_l") / F.lit(rows_per_split), F.sqrt(cells * F.col("_l") / F.col("_r")), F.lit(1.0))
+    cuts_r = F.greatest(F.col("_r") / F.lit(rows_per_split), cells / F.col("_sl"), F.lit(1.0))
+    hot = F.broadcast(
+        counts.where((F.col("_l") > 0) & (F.col("_r") > 0) & (too_many("_l", total_l) | too_many("_r", total_r)))
+        .withColumn("_sl", F.ceil(F.least(cuts_l, "_l")).cast("int"))
+        .select(key, "_sl", F.ceil(F.least(cuts_r, "_r")).cast("int").alias("_sr"))
+    )
 
     def prepare(side: DataFrame, own: str, other: str, own_salt: str, other_salt: str) -> DataFrame:
         tagged = side.join(hot, key, "left")
-        content = F.xxhash64(*[F.col(c) for c in side.columns])
+        ids = [c for c in side.columns if c in row_ids]
+        content = F.xxhash64(*(ids or side.columns))
         mine = F.coalesce(F.pmod(content, F.col(own)), F.lit(0)).cast("int")
         theirs = F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0)))
-        return tagged.select(*side.columns, mine.alias(own_salt), F.explode(theirs).alias(other_salt))
+        return tagged.select(*[c for c in side.columns if c not in row_ids], mine.alias(own_salt), F.explode(theirs).alias(other_salt))
 
     joined = prepare(left, "_sl", "_sr", "_a", "_b").join(
         prepare(right, "_sr", "_sl", "_b", "_a"), [key, "_a", "_b"], "inner"

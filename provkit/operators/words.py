@@ -8,24 +8,14 @@ and tabs, punctuation, accents and case belong to the token. Counting is byte-ex
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provkit.functions.text import java_split
 
 SEPARATOR = " "
-
-
-def merge_fan_in(df: DataFrame, fan_in: int | None) -> int:
-    """Number of first-level merge tasks for per-task sketches of ``df``: about the
-    square root of its partition count (4 to 4096), so both merge levels take about
-    as many sketches each."""
-    if fan_in:
-        return fan_in
-    parts = df.rdd.getNumPartitions()
-    return max(4, min(4096, math.isqrt(max(parts, 1)) + 1))
+#: Per-task sketches are merged by this many tasks before one merges the rest.
+MERGE_TASKS = 64
 
 
 def token_arrays(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -71,22 +61,20 @@ def frequent_tokens_sketch(
     min_share: float = 0.001,
     column: str = "value",
     max_items: int = 131072,
-    fan_in: int | None = None,
+    fan_in: int = MERGE_TASKS,
 ) -> DataFrame:
     """Tokens making up at least ``min_share`` of all tokens, with estimated counts
     (``word, count_est``), from a mergeable frequent-items sketch.
 
     Each task folds its tokens into one sketch of at most ``max_items`` tracked items,
     so a task ships one bounded sketch instead of every distinct word. Sketches are
-    merged in two levels (``fan_in`` combiners, by default about the square root of the
-    task count, then one) so no task merges them all.
+    merged in two levels (``fan_in`` combiners, then one) so no task merges them all.
     An estimate is never below the true count and exceeds it by at most
     ``3.5 / max_items`` of all tokens (2.7e-5 at the default); every token at or above
     the share is returned, and none below ``min_share - 2 * 3.5 / max_items``. The token
     total is exact and comes from the same pass.
     """
     tokens = tokenize(lines, column)
-    fan_in = merge_fan_in(tokens, fan_in)
     level1 = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_b")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k_accumulate(word, {max_items})").alias("_s"),
@@ -102,18 +90,16 @@ def frequent_tokens_sketch(
 
 
 def distinct_token_estimate(
-    lines: DataFrame, column: str = "value", lg_k: int = 16, fan_in: int | None = None
+    lines: DataFrame, column: str = "value", lg_k: int = 16, fan_in: int = MERGE_TASKS
 ) -> DataFrame:
     """One row: ``tokens`` (exact total) and ``distinct_est`` (HyperLogLog estimate).
 
     No shuffle of words: each task folds its tokens into one DataSketches HLL sketch of
     2^``lg_k`` four-bit registers (32 KB at the default), and only sketches move. They
-    are unioned in two levels (``fan_in`` union tasks, by default about the square root
-    of the task count, then one), so no single task receives a sketch from every task.
+    are unioned in two levels (``fan_in`` union tasks, then one), so no single task receives a sketch from every task.
     The relative standard error is about 1.04 / 2^(lg_k/2), 0.4% at the default.
     """
     tokens = tokenize(lines, column)
-    fan_in = merge_fan_in(tokens, fan_in)
     level1 = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("_b")).agg(
         F.count(F.lit(1)).alias("_n"),
         # The sketch skips empty strings, so every token gets a first character.

@@ -9,8 +9,6 @@ Spark's in-memory catalog each application gets a fresh database folder.
 from __future__ import annotations
 
 import hashlib
-import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +17,7 @@ from provkit.config import warehouse_root
 
 def source_database(spark: SparkSession, source_dir: str) -> str:
     """Name of the catalog database for tables loaded from ``source_dir`` (created if absent)."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     name = f"src_{digest}"
     if not spark.catalog.databaseExists(name):
         app = spark.sparkContext.applicationId.replace("-", "_")
@@ -37,23 +35,12 @@ def load_table_once(
     spark: SparkSession,
     table: str,
     rows: DataFrame,
-    bucket_by: Sequence[str] = (),
-    buckets: int | None = None,
 ) -> DataFrame:
     """Create ``table`` from ``rows`` only if no table of that name exists; return the table.
 
     Creating and filling happen in one command, so a failed load leaves no half-filled
-    table behind. An existing table is left unchanged. By default rows are rebalanced
-    so files come out evenly sized whatever the key distribution. ``bucket_by`` instead
-    hash-buckets (and sorts) the table on those columns, so later joins and
-    aggregations on them skip a shuffle - worth it only for evenly spread keys, since
-    a hot key puts all its rows in one bucket and one task.
+    table behind. An existing table is left unchanged.
     """
     if not spark.catalog.tableExists(table):
-        if bucket_by:
-            n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = rows.repartition(n, *bucket_by).write.bucketBy(n, *bucket_by).sortBy(*bucket_by)
-        else:
-            writer = rows.hint("rebalance").write
-        writer.mode("errorifexists").format("parquet").saveAsTable(table)
+        rows.write.mode("errorifexists").format("parquet").saveAsTable(table)
     return spark.table(table)

@@ -22,7 +22,8 @@ FEES_PREDICATE = "fees > 150"
 
 def typed_students(lines: DataFrame) -> DataFrame:
     """Student lines as (name, subject, age, marks); an untypable line fails the job."""
-    return delimited_typed(lines, STUDENT_COLUMNS, sep=",")
+    keep = [c for c in ("file_name", "line_no") if c in lines.columns]
+    return delimited_typed(lines, STUDENT_COLUMNS, sep=",", keep=keep)
 
 
 def student_fees(students: DataFrame, arts: DataFrame) -> DataFrame:
@@ -30,10 +31,14 @@ def student_fees(students: DataFrame, arts: DataFrame) -> DataFrame:
 
     The fee predicate is applied to the arts side before the join, so only qualifying
     records are shuffled, and a name with very many lines on either side is split over
-    several tasks (:func:`provkit.operators.relational.skew_safe_join`).
+    several tasks (:func:`provkit.operators.relational.skew_safe_join`) - by file name and
+    line number where the inputs have them, so that equal lines are split too.
     """
-    fees = filter_expression(arts.select(F.col("Name").alias("name"), "fees"), FEES_PREDICATE)
-    return skew_safe_join(students.select("name", "age"), fees, "name").select("age", "fees")
+    line = ("file_name", "line_no")
+    fees = filter_expression(arts.withColumnRenamed("Name", "name"), FEES_PREDICATE)
+    fees = fees.select("name", "fees", *[c for c in line if c in arts.columns])
+    students = students.select("name", "age", *[c for c in line if c in students.columns])
+    return skew_safe_join(students, fees, "name", row_ids=line).select("age", "fees")
 
 
 def decode_arts(lines: DataFrame) -> DataFrame:
@@ -51,8 +56,10 @@ def audit_student_lines(lines: DataFrame) -> DataFrame:
 
 def student_fees_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Age and fees of students joined to arts records with fees over 150."""
-    students = typed_students(read_lines(spark, table_path(source_dir, "student_lines"), ["value"]))
-    arts = json_lines(spark, read_lines(spark, table_path(source_dir, "arts_json"), ["value"]))
+    students = typed_students(read_lines(spark, table_path(source_dir, "student_lines")))
+    arts = json_lines(
+        read_lines(spark, table_path(source_dir, "arts_json")), "Name string, fees bigint", keep=("file_name", "line_no")
+    )
     return student_fees(students, arts).select(F.col("age"), F.col("fees"))
 
 

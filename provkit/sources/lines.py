@@ -8,12 +8,24 @@ Java's rules, and JSON Lines - without leaving the JVM.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FractionalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from provkit.config import scratch_path
 from provkit.functions.text import (
     field_at,
     glob_prefix,
@@ -25,7 +37,6 @@ from provkit.functions.text import (
     plain_split,
     strict_int,
 )
-from provkit.sources.files import json_scan
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
 
@@ -34,37 +45,9 @@ class NoMatchingFilesError(FileNotFoundError):
     """A glob selected no file."""
 
 
-def read_lines(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] = LINE_COLUMNS,
-    cpu_heavy: bool = False,
-) -> DataFrame:
-    """Read a line table stored as Parquet, keeping only ``columns``.
-
-    With ``cpu_heavy`` (parsing or tokenizing follows), the rows are spread over all
-    cores when the scan itself would use fewer tasks; see :func:`spread`.
-    """
-    df = spark.read.parquet(path).select(*columns)
-    return spread(df) if cpu_heavy else df
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, max_factor: int = 64) -> DataFrame:
-    """Round-robin rows over at least ``min_partitions`` tasks (default: the cluster's
-    parallelism, but at most ``max_factor`` times the scan's own task count) when the
-    plan has fewer partitions.
-
-    A small file with one row group is scanned by a single task, which leaves all but
-    one core idle during CPU-heavy parsing. Large inputs already split into many tasks
-    and are returned unchanged, so no shuffle is added at scale; the factor keeps a
-    small file on a very large cluster from being cut into thousands of tiny tasks.
-    """
-    parts = df.rdd.getNumPartitions()
-    cluster = df.sparkSession.sparkContext.defaultParallelism
-    target = min_partitions or min(cluster, max(parts, 1) * max_factor)
-    if parts >= target:
-        return df
-    return df.repartition(target)
+def read_lines(spark: SparkSession, path: str, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Read a line table stored as Parquet, keeping only ``columns``."""
+    return spark.read.parquet(path).select(*columns)
 
 
 def lines_matching_glob(lines: DataFrame, pattern: str, column: str = "file_name") -> DataFrame:
@@ -180,24 +163,50 @@ def delimited_typed(
     )
 
 
-def json_lines(
-    spark: SparkSession,
-    lines: DataFrame,
-    schema=None,
-    stage_path: str | None = None,
-) -> DataFrame:
-    """Read the ``value`` of a line table as JSON Lines.
-
-    With a ``schema``, lines are parsed in place with ``from_json`` (a line that is
-    not JSON gives NULL fields). Without one, Spark's JSON reader infers the schema over
-    all lines - keys unioned and sorted by name, integers as ``bigint``, blank lines
-    skipped, and ``_corrupt_record`` added when a line is not JSON. Inference needs the
-    lines as files, so they are first written once as text to ``stage_path`` (default: a
-    new folder under the session's checkpoint directory) and read from there.
+def non_blank(lines: DataFrame) -> DataFrame:
+    """Lines that hold more than spaces, tabs and carriage returns."""
+    return lines.filter(F.trim(F.col("value"), F.lit(" \t\r")) != "")
+
+
+def json_lines(lines: DataFrame, schema: StructType | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``value`` of a line table parsed as JSON Lines, next to the columns ``keep``.
+
+    Blank lines are skipped; a line that is not a JSON object gives NULL fields. Without a
+    ``schema``, one pass over the lines infers it first (:func:`json_lines_schema`). Lines
+    are parsed where they are read, so no copy of the data is written.
+    """
+    schema = json_lines_schema(lines) if schema is None else schema
+    is_object = is_json_object(F.try_parse_json("value"))
+    record = F.when(is_object, F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}))
+    return non_blank(lines).select(*keep, record.alias("_r")).select(*keep, "_r.*")
+
+
+def is_json_object(parsed: Column) -> Column:
+    """True for a VARIANT that holds an object, false for any other and for NULL."""
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+
+
+def json_lines_schema(lines: DataFrame) -> StructType:
+    """Every key of any JSON object among the lines with its type, sorted by name.
+
+    Found by one aggregate over the lines, of which only the schema reaches the caller.
+    Keys that differ in case stay apart. Integers are ``bigint``, numbers with a fraction
+    ``double``; keys of mixed types, or only ever null, are ``string``.
     """
-    if schema is not None:
-        parsed = F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"})
-        return lines.select(parsed.alias("_r")).select("_r.*")
-    stage = stage_path or scratch_path(lines.sparkSession, "json-stage")
-    spread(lines.select("value")).write.option("lineSep", "\n").text(stage)
-    return json_scan(spark, stage)
+    parsed = lines.select(F.try_parse_json("value").alias("v"))
+    found = parsed.filter(is_json_object(F.col("v"))).agg(F.schema_of_variant_agg("v")).first()[0]
+    if not found.startswith("OBJECT<"):
+        return StructType()
+    fields = _json_type(DataType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", found))).fields
+    return StructType(sorted(fields, key=lambda f: f.name))
+
+
+def _json_type(found: DataType) -> DataType:
+    """The type a JSON column has in a table, for its type as a VARIANT."""
+    if isinstance(found, StructType) and found.fields:
+        return StructType([StructField(f.name, _json_type(f.dataType)) for f in found.fields])
+    if isinstance(found, ArrayType):
+        return ArrayType(_json_type(found.elementType))
+    if isinstance(found, (FractionalType, DecimalType)):
+        return DoubleType()
+    return found if isinstance(found, (LongType, BooleanType)) else StringType()

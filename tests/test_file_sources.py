@@ -54,11 +54,3 @@ def test_parquet_scan_reads_only_requested_columns(spark, scratch):
     assert "ReadSchema: struct<id:bigint,name:string>" in plan_text(df)
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from provkit.sources.lines import spread
-
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(narrow, 4).collect()) == list(range(100))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
 import os
 
 import pytest
@@ -95,6 +97,25 @@ def test_run_logs_round_trip(spark, scratch):
     assert sorted(r.kind for r in again.collect()) == ["end", "input", "output", "output"]
 
 
+def test_run_logs_keep_each_run_unbroken_with_its_end_last(spark, scratch):
+    lines = [INPUT_A, END_A, OUTPUT_B, OUTPUT_A, END_B] * 40
+    records = log_scan(make_log(spark, lines)).repartition(7)
+    path = os.path.join(scratch, f"logs_{run_suffix()}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_run_logs(records, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{path}/*/part-*"))
+    assert len(files) > 2
+    written = []
+    for file in files:
+        with open(file) as f:
+            written += [json.loads(line) for line in f]
+    runs = [(r["applicationExecutionID"], "ended" in r) for r in written]
+    assert len(runs) == 200 and runs == sorted(runs)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_run_summary_matches_reference_sql(spark, size):
     src = source_dir(size)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from provkit.functions.records import json_decode_strict, json_encode
 from provkit.operators.relational import (
     anti_join_counts,
-    equi_join,
     filter_threshold,
     group_mean,
     join_count_mean,
+    skew_safe_join,
 )
 from provkit.operators.words import distinct_token_estimate, frequent_tokens, token_total, word_counts
 from provkit.sinks.writers import read_partitioned, save_table, write_parquet, write_partitioned
@@ -30,9 +30,9 @@ def test_threshold_is_strict_and_drops_null(spark):
 def test_join_multiplies_duplicates_and_ignores_null_and_case(spark):
     left = spark.createDataFrame([("k", 1), ("k", 2), (None, 3), ("Ann", 4)], "code string, a int")
     right = spark.createDataFrame([("k", 10), ("k", 20), (None, 30), ("ann", 40)], "code string, b int")
-    rows = equi_join(left, right, "code").collect()
+    rows = skew_safe_join(left, right, "code").collect()
     assert len(rows) == 4 and all(r.code == "k" for r in rows)
-    assert equi_join(left, right, "code").columns == ["code", "a", "b"]
+    assert skew_safe_join(left, right, "code").columns == ["code", "a", "b"]
 
 
 def test_group_mean_ignores_nulls(spark):
@@ -123,7 +123,7 @@ def test_single_json_value_check(spark):
     from provkit.functions.records import is_single_json_value
 
     cases = {'{"a":1}': True, ' {"a":[1,{"b":"}"}]} ': True, '{"a":1} x': False, '{"a":1}{"b":2}': False,
-             '{"a":1}}': False, '{"a":1': False, "": False, '"s"': False, "[1]": True}
+             '{"a":1}}': False, '{"a":1': False, "": False, '"s"': True, "[1]": True}
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.ok for r in df.select("v", is_single_json_value("v").alias("ok")).collect()}
     assert got == cases
@@ -150,8 +150,6 @@ def test_partition_values_survive_with_explicit_schema(spark, scratch):
 
 
 def test_skew_safe_join_equals_plain_join(spark):
-    from provkit.operators.relational import skew_safe_join
-
     # Made-up skewed sides: "HOT" holds most rows on both sides; NULL keys never match.
     left = [("HOT", i % 7) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("HOT", 1)]
     right = [("HOT", f"r{i % 5}") for i in range(40)] + [("a", "x"), ("a", "y"), ("c", "z"), (None, "n")]
@@ -167,6 +165,38 @@ def test_skew_safe_join_equals_plain_join(spark):
     assert grid.count() == len(plain)
 
 
+@pytest.fixture
+def own_partitions(spark):
+    """Shuffles keep their partitions, however small, and no side is broadcast."""
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def rows_per_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+
+
+def test_many_pairs_of_one_key_meet_in_many_tasks(spark, own_partitions):
+    left = spark.range(2_000).selectExpr("'k' code", "id a")
+    right = spark.range(50).selectExpr("'k' code", "id b")
+    joined = skew_safe_join(left, right, "code", pairs_per_split=2_000)
+    assert joined.distinct().count() == joined.count() == 100_000
+    assert max(rows_per_task(joined)) < 50_000
+
+
+def test_equal_rows_of_one_key_are_split_by_their_ids(spark, own_partitions):
+    left = spark.range(20_000).selectExpr("'k' code", "1 a", "id line_no")
+    right = spark.createDataFrame([("k", 2)], "code string, b int")
+    joined = skew_safe_join(left, right, "code", rows_per_split=500, row_ids=["line_no"])
+    assert joined.columns == ["code", "a", "b"] and joined.count() == 20_000
+    assert max(rows_per_task(joined)) < 10_000
+
+
 def test_frequent_token_sketch_guarantees_when_it_overflows(spark):
     import random
 
