@@ -154,10 +154,16 @@ def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents that are not held out for measuring accuracy."""
-    marks = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic is not null")
-    marks = marks.filter(~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+    """At most ``TRAINING_ROWS`` labelled documents that are not held out for measuring accuracy.
+
+    They are chosen by id alone, so that no other document's text leaves its task. Where a
+    document has several labels, any toxic one counts.
+    """
+    marks = labels.filter("doc_id is not null and toxic is not null").filter(~held_out(F.col("doc_id")))
+    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = docs.select("doc_id").distinct().join(marks, "doc_id")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def held_out(doc_id: F.Column) -> F.Column:
