@@ -7,7 +7,7 @@ The package is organised by role:
 * ``provkit.sources`` - readers for Parquet, JSON Lines and text, and parsers that turn
   tables of landed text lines into typed rows.
 * ``provkit.sinks`` - writers that never overwrite, including multi-destination fan-out.
-* ``provkit.operators`` - relational, text, validation and lineage-log operators.
+* ``provkit.operators`` - relational, text, validation and provenance-log operators.
 * ``provkit.plans`` - the end-to-end jobs, each runnable as ``job(spark, source_dir)``.
 * ``provkit.streaming`` - incremental token counts with Structured Streaming.
 

@@ -47,7 +47,7 @@ JOBS = {
     "column_edges": provenance.column_edges_job,
     "run_summary": provenance.run_summary_job,
     "log_sink": provenance.log_sink_job,
-    "lineage_records": provenance.lineage_records_job,
+    "provenance_records": provenance.provenance_records_job,
     "late_arrivals": provenance.late_arrivals_job,
     "run_retries": provenance.run_retries_job,
     "dataset_last_writers": provenance.dataset_last_writers_job,

@@ -1,2 +1,2 @@
 """Operators: relational building blocks, token statistics, line validation and
-lineage-log analysis. Each takes and returns DataFrames."""
+provenance-log analysis. Each takes and returns DataFrames."""

@@ -1,4 +1,4 @@
-"""Lineage-log analysis: turn provenance records written by batch applications into
+"""Provenance-log analysis: turn provenance records written by batch applications into
 tables of runs, dataset accesses, column uses and input-to-output edges.
 
 A log holds one JSON object per line, of three kinds: an *input* record (``inputs``

@@ -31,6 +31,16 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A short name for the present state of a file or folder: its size, file count and
+    modification time."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = store.getContentSummary(folder)
+    state = (content.getLength(), content.getFileCount(), store.getFileStatus(folder).getModificationTime())
+    return hashlib.sha1(repr(state).encode("utf-8")).hexdigest()[:12]
+
+
 def load_table_once(
     spark: SparkSession,
     table: str,

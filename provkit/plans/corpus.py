@@ -29,7 +29,7 @@ def export_word_counts(counts: DataFrame, counts_path: str, total_path: str, sta
     """Write ``(word,count)`` lines to ``counts_path`` and the total token count as one
     line to ``total_path``.
 
-    The counts are first stored as Parquet at ``stage_path`` (cutting the lineage, so
+    The counts are first stored as Parquet at ``stage_path`` (cutting the provenance, so
     neither text export recomputes the tokenization), and both exports read from there.
     Returns the stored ``(word, count)`` rows.
     """

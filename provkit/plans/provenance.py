@@ -1,5 +1,5 @@
-"""Provenance jobs over landed lineage logs: typed records, dataset and column access,
-lineage edges, run summaries and reports, and rewritten per-application log files.
+"""Provenance jobs over landed provenance logs: typed records, dataset and column access,
+provenance edges, run summaries and reports, and rewritten per-application log files.
 
 All jobs start from the same cleaned records: lines delivered twice are collapsed,
 trailing commas repaired, and every line typed and labelled by kind.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix
-from provkit.operators.lineage import (
+from provkit.operators.run_logs import (
     RUN_KEY,
     column_edges,
     column_usage,
@@ -29,24 +29,19 @@ from provkit.operators.lineage import (
     shared_dataset_readers,
     write_run_logs,
 )
-from provkit.plans.catalog import source_database, table_path
-from provkit.sinks.writers import save_table
+from provkit.plans.catalog import files_version, load_table_once, source_database, table_path
 from provkit.sources.lines import read_lines
 
 LOG_COLUMNS = ("log_file", "line_no", "arrived_at", "value")
 VALID_KINDS = ("input", "output", "end", "other")
-ACCESS_COLUMNS = (*RUN_KEY, "linkId", "event_time", "user", "dataQuery", "inputs", "outputs")
-# Columns for jobs that use datasets and columns but not the record's SQL text.
-LINK_COLUMNS = (*RUN_KEY, "linkId", "event_time", "user", "inputs", "outputs")
-SUMMARY_COLUMNS = ("kind", *RUN_KEY, "event_time", "duration", "ended", "arrived_at")
-LOG_RECORD_COLUMNS = (
-    "kind", "version", *RUN_KEY, "event_time", "duration", "user", "linkId", "dataQuery",
-    "inputs", "outputs", "ended",
+RECORD_COLUMNS = (
+    "arrived_at", "kind", "version", *RUN_KEY, "user", "event_time", "duration", "duration_unit",
+    "linkId", "dataQuery", "ended", "inputs", "outputs",
 )
 
 
 def log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw lineage log lines of ``source_dir``."""
+    """The raw provenance log lines of ``source_dir``."""
     return read_lines(spark, table_path(source_dir, "lineage_log"), LOG_COLUMNS)
 
 
@@ -70,6 +65,17 @@ def clean_records(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     )
 
 
+def log_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned records of all log lines, as a table that every report reads.
+
+    The log is parsed on first use. The table is named after the log's size, file count and
+    modification time, so lines that land later lead to a new table.
+    """
+    log = table_path(source_dir, "lineage_log")
+    table = f"{source_database(spark, source_dir)}.log_records_{files_version(spark, log)}"
+    return load_table_once(spark, table, clean_records(log_lines(spark, source_dir), RECORD_COLUMNS))
+
+
 def log_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every log line typed and labelled (input, output, end, corrupt, blank, other)."""
     return log_scan(log_lines(spark, source_dir)).drop("inputs", "outputs")
@@ -87,35 +93,33 @@ def log_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dataset_access_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dataset each run read or wrote."""
-    access = dataset_access(clean_records(log_lines(spark, source_dir), ACCESS_COLUMNS))
-    return access.withColumn("fields", F.array_join("fields", ","))
+    return dataset_access(log_records(spark, source_dir))
 
 
 def column_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every column each run read or wrote, with its dataset and position."""
-    return column_usage(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
+    return column_usage(dataset_access(log_records(spark, source_dir)))
 
 
 def dataset_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links from each dataset read to each dataset written by the same step."""
-    return dataset_edges(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
+    return dataset_edges(dataset_access(log_records(spark, source_dir)))
 
 
 def column_edges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links between input and output columns of the same name in the same step."""
-    usage = column_usage(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
+    usage = column_usage(dataset_access(log_records(spark, source_dir)))
     return column_edges(usage)
 
 
 def run_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run: record count, time span, total duration, whether it ended, attempt."""
-    return run_summary(clean_records(log_lines(spark, source_dir), SUMMARY_COLUMNS))
+    return run_summary(log_records(spark, source_dir))
 
 
 def late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that landed an hour or more after their event time."""
-    cols = ("kind", *RUN_KEY, "event_time", "arrived_at")
-    return late_records(clean_records(log_lines(spark, source_dir), cols))
+    return late_records(log_records(spark, source_dir))
 
 
 def run_retries_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,38 +129,30 @@ def run_retries_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dataset_last_writers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset written: write count, first and last write, and the latest writer."""
-    return dataset_last_writers(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
-
-
-RECORD_TABLE_COLUMNS = (
-    "arrived_at", "kind", "version", *RUN_KEY, "user", "event_time", "duration", "duration_unit",
-    "linkId", "dataQuery", "ended", "inputs", "outputs",
-)
+    return dataset_last_writers(dataset_access(log_records(spark, source_dir)))
 
 
-def lineage_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the cleaned, typed, deduplicated log records once as a new table and return
-    it; every report can then start from this table instead of re-parsing the logs."""
-    records = clean_records(log_lines(spark, source_dir), RECORD_TABLE_COLUMNS)
-    return save_table(records, f"{source_database(spark, source_dir)}.lineage_records_{run_suffix()}")
+def provenance_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned, typed log records, each delivered line once."""
+    return log_records(spark, source_dir)
 
 
 def shared_dataset_readers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per shared dataset: reads, reading runs and reading tenants."""
-    access = dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS))
+    access = dataset_access(log_records(spark, source_dir))
     return shared_dataset_readers(access)
 
 
 def dataset_daily_activity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset and day: reads, writes and runs touching it."""
-    return dataset_daily_activity(dataset_access(clean_records(log_lines(spark, source_dir), LINK_COLUMNS)))
+    return dataset_daily_activity(dataset_access(log_records(spark, source_dir)))
 
 
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""
     path = f"{output_root(spark)}/run_logs_{run_suffix()}"
-    write_run_logs(clean_records(log_lines(spark, source_dir), LOG_RECORD_COLUMNS), path)
+    write_run_logs(log_records(spark, source_dir), path)
     logs = spark.read.schema("value string, applicationID string").option("lineSep", "\n").text(path)
     execution = F.get_json_object("value", "$.applicationExecutionID")
     return logs.select("applicationID", execution.alias("applicationExecutionID"), "value")
@@ -214,7 +210,7 @@ SELECT json_extract_string(value, '$.applicationID') AS "applicationID",
             ELSE json_extract_string(el, '$.destination') END AS dataset,
        coalesce(nullif(json_extract_string(el, '$.dataQuery'), ''),
                 nullif(json_extract_string(value, '$.dataQuery'), '')) AS query,
-       array_to_string(CAST(json_extract(el, '$.fields') AS VARCHAR[]), ',') AS fields
+       CAST(json_extract(el, '$.fields') AS VARCHAR[]) AS fields
 FROM e
 """
 
@@ -240,8 +236,8 @@ COLUMN_EDGES_SQL = f"""
 WITH a AS ({DATASET_ACCESS_SQL}),
 u AS (
   SELECT "applicationID", "applicationExecutionID", "linkId", direction, dataset,
-         unnest(string_split(fields, ',')) AS "column"
-  FROM a WHERE "linkId" IS NOT NULL AND fields IS NOT NULL AND fields <> ''
+         unnest(fields) AS "column"
+  FROM a WHERE "linkId" IS NOT NULL
 ),
 i AS (SELECT DISTINCT "applicationID", "applicationExecutionID", "linkId", "column", dataset AS source
       FROM u WHERE direction = 'input'),
@@ -256,9 +252,9 @@ FROM i JOIN o ON i."applicationID" = o."applicationID" AND i."applicationExecuti
 COLUMN_USAGE_SQL = f"""
 WITH a AS ({DATASET_ACCESS_SQL})
 SELECT "applicationID", "applicationExecutionID", "linkId", direction, dataset,
-       (generate_subscripts(string_split(fields, ','), 1) - 1)::INTEGER AS position,
-       unnest(string_split(fields, ',')) AS "column"
-FROM a WHERE fields IS NOT NULL AND fields <> ''
+       (generate_subscripts(fields, 1) - 1)::INTEGER AS position,
+       unnest(fields) AS "column"
+FROM a
 """
 
 # Reference SQL (DuckDB dialect) stating what log_dedup_job returns.

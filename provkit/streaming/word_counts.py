@@ -21,6 +21,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from provkit.sources.lines import lines_matching_glob
 from provkit.operators.words import tokenize
 
+#: New files that one micro-batch reads, in bytes; a larger file is a batch of its own.
+BATCH_BYTES = 16 << 30
+
 LINE_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
@@ -30,12 +33,12 @@ LINE_SCHEMA = StructType(
 )
 
 
-def streaming_lines(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def streaming_lines(spark: SparkSession, source: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A stream of lines from the line-table files under ``source`` (a folder, a glob or
     one file), oldest file first."""
     reader = (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
     )
     path = source.rstrip("/")
@@ -63,17 +66,17 @@ def start_word_count_stream(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     available_now: bool = True,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start (or resume, with the same ``checkpoint``) the running word count.
 
     With ``available_now`` the query processes every file present at start, in
-    batches of ``max_files_per_trigger`` files, and then stops. With ``file_glob`` only
+    batches of about ``max_bytes_per_trigger`` bytes of files, and then stops. With ``file_glob`` only
     lines of matching files count.
     """
-    lines = streaming_lines(spark, source, max_files_per_trigger)
+    lines = streaming_lines(spark, source, max_bytes_per_trigger)
     counts = running_word_counts(lines_matching_glob(lines, file_glob) if file_glob else lines)
     writer = (
         counts.writeStream.outputMode("update")
@@ -107,14 +110,14 @@ def run_word_count_stream(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     file_glob: str | None = None,
 ) -> DataFrame:
     """Process all files under ``source`` to completion, then resume once from the saved
     progress (picking up any file that landed meanwhile); return the current counts."""
     for _ in range(2):
         query = start_word_count_stream(
-            spark, source, output, checkpoint, max_files_per_trigger, file_glob=file_glob
+            spark, source, output, checkpoint, max_bytes_per_trigger, file_glob=file_glob
         )
         query.awaitTermination()
         if query.exception() is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from provkit.functions.records import is_single_json_value, json_decode_strict
 from provkit.functions.text import hive_int, java_split
-from provkit.operators.lineage import shared_dataset_readers
+from provkit.operators.run_logs import shared_dataset_readers
 from provkit.operators.words import distinct_token_estimate
 
 

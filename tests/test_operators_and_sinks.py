@@ -18,8 +18,10 @@ from provkit.operators.relational import (
     skew_safe_join,
 )
 from provkit.operators.words import distinct_token_estimate, frequent_tokens, token_total, word_counts
-from provkit.sinks.writers import read_partitioned, save_table, write_parquet, write_partitioned
+from provkit.sinks.writers import create_table_as, read_partitioned, save_table, write_parquet, write_partitioned
 from provkit.config import run_suffix
+from provkit.plans.occupations import quarantine_occupation_lines
+from provkit.plans.students import audit_student_lines
 
 
 def test_threshold_is_strict_and_drops_null(spark):
@@ -141,6 +143,31 @@ def test_sinks_refuse_existing_destinations(spark, scratch):
         save_table(df, name)
 
 
+def test_create_table_as_leaves_an_existing_table(spark):
+    name = f"t_{run_suffix()}"
+    assert create_table_as(spark, name, "SELECT 1 AS a").first().a == 1
+    with pytest.raises(AnalysisException):
+        create_table_as(spark, name, "SELECT 2 AS a")
+    assert [r.a for r in spark.table(name).collect()] == [1]
+
+
+def rejected(spark, check, values):
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_name string, line_no bigint, value string")
+    return {r.value: r.reason for r in check(lines).collect()}
+
+
+def test_quarantine_names_the_first_bad_field(spark):
+    good = ["C\td\t1\t2", "C\td\t\\N\t4.7", "C\td\t1\t2\textra"]
+    bad = {"C\td": "fields", "C\td\tn/a\tx": "total_emp", "C\td\t4.\t2": "total_emp", "C\td\t1\tx": "salary"}
+    assert rejected(spark, quarantine_occupation_lines, [*good, *bad]) == bad
+
+
+def test_audit_names_the_first_bad_field(spark):
+    good = ["A,b,+3,4", "A,b,3,4,extra"]
+    bad = {"A,b,3": "fields", "A,b,3,": "fields", "A,b, 3,x": "age", "A,b,3,4.5": "marks"}
+    assert rejected(spark, audit_student_lines, [*good, *bad]) == bad
+
+
 def test_partition_values_survive_with_explicit_schema(spark, scratch):
     df = spark.createDataFrame([("a", 30, "01234"), ("b", 31, None)], "name string, age bigint, zip string")
     path = os.path.join(scratch, f"parts_{run_suffix()}")

@@ -1,4 +1,4 @@
-"""Lineage-log operators on made-up log lines and on the source tables."""
+"""Provenance-log operators on made-up log lines and on the source tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from provkit.config import run_suffix
-from provkit.operators.lineage import (
+from provkit.operators.run_logs import (
     column_edges,
     column_usage,
     dataset_access,
@@ -25,6 +25,7 @@ from provkit.operators.lineage import (
 from provkit.plans import provenance
 from tests.compare import assert_same_rows
 from tests.conftest import source_dir
+from tests.plans import plan_text
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -131,7 +132,7 @@ def test_run_summary_matches_reference_sql(spark, size):
         "dataset_daily_activity",
     ],
 )
-def test_lineage_tables_match_reference_sql(spark, size, name):
+def test_log_tables_match_reference_sql(spark, size, name):
     src = source_dir(size)
     job = getattr(provenance, f"{name}_job")
     sql = getattr(provenance, f"{name.upper()}_SQL")
@@ -139,7 +140,7 @@ def test_lineage_tables_match_reference_sql(spark, size, name):
 
 
 def test_late_records_retries_and_last_writers(spark):
-    from provkit.operators.lineage import dataset_last_writers, late_records, retry_report
+    from provkit.operators.run_logs import dataset_last_writers, late_records, retry_report
 
     # Made-up records: run e-1 failed (no end marker) and was retried as e-2, which ended.
     first = '{"applicationID":"app","applicationExecutionID":"x_9-1","timestamp":"100","duration":1,"outputs":[{"destination":"db.o"}]}'
@@ -160,16 +161,25 @@ def test_late_records_retries_and_last_writers(spark):
     assert (writer.dataset, writer.writes, writer.last_applicationExecutionID) == ("db.o", 2, "x_9-2")
 
 
-def test_lineage_records_table_feeds_the_reports(spark):
+def test_reports_read_the_parsed_records(spark):
     src = source_dir("odd")
-    table = provenance.lineage_records_job(spark, src)
-    summary = run_summary(table)
+    table = provenance.provenance_records_job(spark, src)
+    summary = provenance.run_summary_job(spark, src)
     assert table.count() == summary.agg(F.sum("records")).first()[0]
-    assert sorted(tuple(r) for r in summary.collect()) == sorted(tuple(r) for r in provenance.run_summary_job(spark, src).collect())
+    assert "log_records_" in plan_text(summary) and "lineage_log" not in plan_text(summary)
+
+
+def test_lines_that_land_later_reach_the_reports(spark, scratch):
+    src = os.path.join(scratch, f"landed_{run_suffix()}")
+    runs = []
+    for lines in ([INPUT_A], [OUTPUT_B, END_B]):
+        make_log(spark, lines).write.mode("append").parquet(f"{src}/lineage_log.parquet")
+        runs.append(provenance.run_summary_job(spark, src).count())
+    assert runs == [1, 2]
 
 
 def test_shared_readers_attribute_runs_to_tenants(spark):
-    from provkit.operators.lineage import shared_dataset_readers
+    from provkit.operators.run_logs import shared_dataset_readers
 
     # Made-up records: runs of two tenants read one shared dimension; a third run reads
     # it without touching any tenant dataset.

@@ -26,7 +26,8 @@ def test_restart_from_saved_progress_gives_the_batch_result(spark, scratch):
 
     land(0)
     land(1)
-    start_word_count_stream(spark, landing, out, progress).awaitTermination()
+    start_word_count_stream(spark, landing, out, progress, max_bytes_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
     land(2)
     start_word_count_stream(spark, landing, out, progress).awaitTermination()
     start_word_count_stream(spark, landing, out, progress).awaitTermination()
