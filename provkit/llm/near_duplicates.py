@@ -177,11 +177,10 @@ def _stars(placed: DataFrame, orders: list[str]) -> DataFrame:
     """
     first = [F.min(F.struct(F.expr(o).alias("order"), "node", "component", "n")) for o in orders]
     centres = placed.groupBy("bucket").agg(F.array(*first).alias("centres"))
+    wanted = f"component <> c.component and 100 * least(n, c.n) >= {SIMILAR_PERCENT} * greatest(n, c.n)"
     return (
         placed.join(centres, "bucket")
-        .withColumn("c", F.explode("centres"))
-        .filter("component <> c.component")
-        .filter(f"100 * least(n, c.n) >= {SIMILAR_PERCENT} * greatest(n, c.n)")
+        .withColumn("c", F.explode(F.expr(f"filter(centres, c -> {wanted})")))
         .select(F.greatest("node", "c.node").alias("a"), F.least("node", "c.node").alias("b"))
         .distinct()
     )
