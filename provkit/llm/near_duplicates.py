@@ -9,12 +9,19 @@ members, not with their square. Proposals count only once the full shingle sets
 them. Stars with other centres follow, between members that are not yet connected, until a
 round connects nothing more.
 
+Stars find most links cheaply, but not surely all. An exact search therefore follows for links
+between documents that are still apart: with each document's shingles in one common order,
+the rarest first, two similar documents share one early in both. Shingles that only one
+component has cannot link it to another and are not looked up at all.
+
 Equal shingle sets are merged before all this, so thousands of copies cost one signature.
+Documents with too few shingles that any other document has are left alone from the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +32,7 @@ from provkit.llm.components import connected_components
 from provkit.llm.rows import ROW_KEY, with_row_key
 from provkit.llm.storage import stored
 from provkit.llm.textblocks import blocks, mixed, shingle_sets, words_of
+from provkit.operators.relational import skew_safe_join
 
 SHINGLE_WORDS = 5
 #: Two documents are linked if they share this percentage of all their shingles.
@@ -33,6 +41,10 @@ BANDS = 32
 BAND_BINS = 4
 #: Centres a bucket tries at once after its first star.
 CENTRES = 8
+#: Shingles are counted in slices of about this many, each of which fits a task.
+SLICE_SHINGLES = 2_000_000
+#: Small inputs are cut into this many slices, to keep several tasks busy.
+LEAST_SLICES = 16
 
 SIGNATURES = "doc_id long, row_key long, row_check int, n_shingles long, set_key long, bands array<long>"
 
@@ -54,12 +66,16 @@ def bands_of(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _set_key(shingles: np.ndarray) -> int:
+    return int(mixed(shingles).sum().astype(np.int64))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         counts, keys, bands = [], [], []
         for found in shingle_sets(words_of(block["text"], lower=True), SHINGLE_WORDS):
             counts.append(len(found))
-            keys.append(int(mixed(found).sum().astype(np.int64)) if len(found) else None)
+            keys.append(_set_key(found) if len(found) else None)
             bands.append(bands_of(found).view(np.int64) if len(found) else None)
         yield pa.record_batch(
             {
@@ -78,6 +94,65 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": block["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
 
+def _sliced(slices: int) -> Callable:
+    """Deal the shingles of each block of documents to slices, by their upper bits.
+
+    The lower 32 bits are kept: shingles that they confuse only count as more common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            sets = shingle_sets(words_of(block["text"], lower=True), SHINGLE_WORDS)
+            found = {_set_key(s): s for s in sets if len(s)}
+            if not found:
+                continue
+            nodes = np.repeat(np.fromiter(found, np.int64), [len(s) for s in found.values()])
+            shingles = np.concatenate(list(found.values()))
+            part = ((shingles >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            part, nodes, shingles = part[order], nodes[order], shingles[order].astype(np.uint32)
+            # A run is what one document has in one slice.
+            runs = np.flatnonzero(np.concatenate(([True], (nodes[1:] != nodes[:-1]) | (part[1:] != part[:-1]))))
+            sizes = np.diff(runs, append=len(nodes)).astype(np.uint32)
+            firsts = np.flatnonzero(np.diff(part[runs], prepend=-1))
+            lasts = np.append(firsts[1:], len(runs))
+            ends = np.append(runs, len(nodes))
+            spans = list(zip(firsts, lasts))
+            columns = {
+                "nodes": [nodes[runs[i:j]].tobytes() for i, j in spans],
+                "sizes": [sizes[i:j].tobytes() for i, j in spans],
+                "shingles": [shingles[ends[i] : ends[j]].tobytes() for i, j in spans],
+            }
+            columns = {name: pa.array(values, pa.binary()) for name, values in columns.items()}
+            yield pa.record_batch({"slice": pa.array(part[runs[firsts]], pa.int32()), **columns})
+
+    return run
+
+
+def _common(part: pa.Table) -> pa.Table:
+    """How many shingles of a slice each node has in common with any other node."""
+    joined = lambda name, kind: np.frombuffer(b"".join(part[name].to_pylist()), kind)
+    nodes, sizes, shingles = joined("nodes", np.int64), joined("sizes", np.uint32), joined("shingles", np.uint32)
+    distinct, first, owner = np.unique(nodes, return_index=True, return_inverse=True)
+    # Copies of a document have the same node and count once.
+    once = np.zeros(len(nodes), bool)
+    once[first] = True
+    kept = np.repeat(once, sizes)
+    owner, shingles = np.repeat(owner, sizes)[kept], shingles[kept]
+    _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    common = np.bincount(owner[holders[which] > 1], minlength=len(distinct))
+    return pa.table({"node": distinct[common > 0], "common": common[common > 0].astype(np.int64)})
+
+
+def _linkable(keyed: DataFrame, classes: DataFrame, n_shingles: int) -> DataFrame:
+    """The ``classes`` that have enough shingles in common with others to be similar to one."""
+    slices = max(LEAST_SLICES, math.ceil(n_shingles / SLICE_SHINGLES))
+    dealt = keyed.select("text").mapInArrow(_sliced(slices), "slice int, nodes binary, sizes binary, shingles binary")
+    common = dealt.groupBy("slice").applyInArrow(_common, "node long, common long")
+    common = common.groupBy("node").agg(F.sum("common").alias("common"))
+    return classes.join(common, "node").filter(f"100 * common >= {SIMILAR_PERCENT} * n").drop("common")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
@@ -113,19 +188,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.col("set_key").alias("node"), "first.*", "n", "bands"),
         "classes",
     )
-    filed = classes.select("node", "n", F.explode("bands").alias("bucket"))
+    n_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    candidates = stored(_linkable(keyed, classes, n_shingles), "candidates")
+    filed = candidates.select("node", "n", F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").count().filter("count > 1").select("bucket")
     members = stored(filed.join(shared, "bucket"), "buckets")
-    wanted = classes.join(members.select("node").distinct(), "node").select("node", *ROW_KEY)
     sets = stored(
-        keyed.join(wanted, ROW_KEY)
+        keyed.join(candidates.select("node", *ROW_KEY), ROW_KEY)
         .select("node", "text")
         .mapInArrow(_sets, "node long, shingles array<long>")
         .dropDuplicates(["node"]),
         "shingles",
     )
-    candidates = stored(classes.join(members.select("node").distinct(), "node").select("node", "n", "bands"), "candidates")
-    groups = _linked(members, candidates, sets)
+    groups = _linked(members, candidates.select("node", "n", "bands"), sets)
     named = classes.join(groups, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
@@ -152,11 +227,65 @@ def _linked(members: DataFrame, candidates: DataFrame, sets: DataFrame) -> DataF
         orders = [f"xxhash64(node, bucket, {turn * CENTRES + i})" for i in range(CENTRES)]
         pairs = stored(_stars(placed, orders).join(tried, ["a", "b"], "left_anti"), "pairs")
         links = stored(_confirmed(pairs, sets), "links")
-        if links.isEmpty():
-            return groups
         tried = tried.unionByName(pairs)
-        links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = stored(connected_components(links), "components")
+        last = links.isEmpty()
+        if last:
+            pairs = _remaining_pairs(named.select("node", "n", "component"), sets)
+            pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+            links = stored(_confirmed(pairs, sets), "links")
+        if not links.isEmpty():
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            groups = stored(connected_components(links), "components")
+        if last:
+            return groups
+
+
+def _remaining_pairs(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of different components that may be similar; no similar pair is missing.
+
+    Sets of n and m shingles are similar if they share at least p / (100 + p) * (n + m), where
+    p is ``SIMILAR_PERCENT``. That many must be left in both sets from their first common
+    shingle on. This bounds how late it can stand in a set, most strictly in the smaller one.
+    """
+    p = SIMILAR_PERCENT
+    held = named.join(sets, "node").select("node", "n", "component", F.explode("shingles").alias("shingle"))
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    ordered = (
+        held.join(spread.filter("low < high").select("shingle", "holders"), "shingle")
+        .groupBy("node", "n", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("found"))
+        .filter(f"100 * size(found) >= {p} * n")
+        .select("node", "n", "component", F.size("found").alias("size"), F.posexplode("found").alias("place", "found"))
+        .select("node", "n", "component", "found.shingle", F.expr("size - place").alias("left"))
+        .filter(f"100 * left >= {p} * n")
+        .withColumn("early", F.expr(f"{100 + p} * left >= {2 * p} * n"))
+    )
+    ordered = stored(ordered, "early_shingles")
+    # Members of a shingle's largest component meet only those of others, never each other.
+    sizes = ordered.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.max("early").alias("early"))
+    largest = sizes.groupBy("shingle").agg(
+        F.max_by("component", F.struct("members", "component")).alias("largest"),
+        F.count("*").alias("components"),
+        F.max("early").alias("any_early"),
+    )
+    largest = largest.filter("components > 1 and any_early").select("shingle", "largest")
+    placed = stored(ordered.join(largest, "shingle").withColumn("inside", F.expr("component = largest")), "placed")
+    side = lambda name, inside: [
+        F.xxhash64("shingle", inside).alias("key"),
+        *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "component", "left")],
+    ]
+    smaller = placed.filter("early").select(*side("a", F.col("inside")))
+    meets = F.explode(F.expr("if(inside, array(false), array(false, true))"))
+    larger = placed.withColumn("meets", meets).select(*side("b", F.col("meets")))
+    return (
+        skew_safe_join(smaller, larger, "key")
+        .filter("a_component <> b_component and (a_n < b_n or a_n = b_n and a_node <> b_node)")
+        .filter(f"{100 + p} * least(a_left, b_left) >= {p} * (a_n + b_n)")
+        .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b"))
+        .distinct()
+    )
 
 
 def _band_pairs(turn: int) -> F.Column:

@@ -57,6 +57,26 @@ def test_near_duplicates_equal_brute_force(docs):
     assert sorted(ids) == sorted(set(group.values()))
 
 
+def test_similar_documents_are_linked_even_if_hashing_proposes_no_pair(spark, monkeypatch):
+    # A form of 160 words with 34 own words each is 0.70 alike; every fourth pair shares 7 more: 0.751.
+    form, texts = prose(500, 160), []
+    for i in range(60):
+        shared = prose(600 + i // 2, 7) if i % 8 < 2 else prose(700 + i, 7)
+        texts.append(" ".join(form + shared + prose(800 + i, 27)))
+    texts += [" ".join(form[:60] + prose(501, 100) + prose(900 + i, 5)) for i in range(8)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for a, b in ((a, b) for b in range(len(sets)) for a in range(b)):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stars = near_duplicates._stars
+    monkeypatch.setattr(near_duplicates, "_stars", lambda placed, orders: stars(placed, orders).limit(0))
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+    assert 1 < len(set(group)) < len(texts)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     rows = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     seen, expected = set(), {}
