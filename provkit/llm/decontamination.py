@@ -105,11 +105,12 @@ def index_items(ids: list[int | None], texts: list[str | None]) -> Items:
     order = np.argsort(grams, kind="stable")
     window = min(map(len, kept)) - GRAM + 1
     # All shared grams of a copy lie within m + e places. Items of similar length are
-    # looked for together: in windows long enough for the longest, with the shortest's bound.
+    # looked for together: in windows long enough for the longest, with the lowest bound
+    # of them all, as the bound falls wherever one more edit is allowed.
     windows, lengths = [], sorted(map(len, kept))
     while lengths:
         alike = [m for m in lengths if m <= 1.2 * lengths[0]]
-        windows.append((alike[-1] + _budget(alike[-1]), _bound(lengths[0])))
+        windows.append((alike[-1] + _budget(alike[-1]), min(map(_bound, alike))))
         lengths = lengths[len(alike) :]
     bits = max(16, math.ceil(math.log2(len(grams))) + 5)
     return Items([i for i, _ in found], kept, grams[order], owner[order], offset[order], bits, windows)

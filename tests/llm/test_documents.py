@@ -110,6 +110,15 @@ def test_benchmark_items_are_found_with_small_edits_only(spark):
     assert decontamination.benchmark_spans(docs, items.limit(0)).isEmpty()
 
 
+def test_benchmark_copies_with_all_edits_spread_out_are_found_next_to_shorter_items(spark):
+    shorter, item = " ".join(prose(11, 40))[:81].replace(" ", "k"), " ".join(prose(12, 40))[:84].replace(" ", "m")
+    copy = "".join("#" if i % 16 == 10 else c for i, c in enumerate(item))
+    assert copy.count("#") == 5
+    docs = spark.createDataFrame([(1, f"?? {copy} ??")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, shorter), (2, item)], "item_id long, text string")
+    assert [(r.item_id, r.edits) for r in decontamination.benchmark_spans(docs, items).collect()] == [(2, 5)]
+
+
 def test_mix_reaches_targets_without_taking_a_document_too_often(docs, spark):
     many = spark.range(3_000).select(
         F.col("id").alias("doc_id"),
