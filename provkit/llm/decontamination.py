@@ -5,6 +5,8 @@ least m + 1 - q(e + 1) grams of q bytes, all within e diagonals of each other. D
 are read once: their grams are looked up in the items' grams, hits are counted in
 overlapping diagonal bands, and only bands that reach the bound are aligned.
 
+Items too short for that are found as exact copies between word boundaries.
+
 Both sides are compared as UTF-8 bytes with A-Z lower-cased and white space runs as one space.
 """
 
@@ -19,23 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provkit.llm.textblocks import IS_SPACE, LOWER, blocks, utf8_bytes
+from provkit.llm.textblocks import IS_SPACE, LOWER, blocks, prefix_hashes, span_hashes, utf8_bytes
 
 #: A gram is eight bytes, which one 64-bit number holds exactly.
 GRAM = 8
 #: Edits allowed, as a share of the item's bytes.
 EDIT_SHARE = 0.06
-#: Shorter items are too common as ordinary text to prove a leak.
+#: Shorter items, in bytes, resemble too much ordinary text to allow edits: only exact copies count.
 SHORTEST_ITEM = 40
 #: Items are searched in slices of about this many bytes, so that a slice fits every task.
 SLICE_BYTES = 4_000_000
 
+#: Letters, digits and all bytes of characters beyond ASCII.
+_IN_WORD = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 SPANS = "doc_id long, item_id long, start long, end long, edits long"
 
 
 class Items(NamedTuple):
-    """Benchmark items and the sorted index of their grams."""
+    """Benchmark items, the short ones last, and the sorted index of the others' grams."""
 
     ids: list[int | None]
     texts: list[np.ndarray]
@@ -86,24 +90,26 @@ def _bound(length: int) -> int:
 
 
 def index_items(ids: list[int | None], texts: list[str | None]) -> Items:
-    """Index items for :func:`find`; null and short ones take no part."""
+    """Index items for :func:`find`; null and blank ones take no part."""
     data, bounds, _, _ = _normal(pa.array(texts, pa.string()))
-    found = []
+    found, short = [], []
     for i, start, stop in zip(ids, bounds[:-1], bounds[1:]):
         text = data[start:stop]
         text = text[int(len(text) and text[0] == 32) : len(text) - int(len(text) and text[-1] == 32)]
         if len(text) >= SHORTEST_ITEM:
             found.append((i, text))
+        elif len(text):
+            short.append((i, text))
     kept = [text for _, text in found]
+    all_ids, all_texts = [i for i, _ in found + short], [text for _, text in found + short]
     if not kept:
         none = np.zeros(0, np.int64)
-        return Items([], [], none.astype(np.uint64), none, none, 1, [])
+        return Items(all_ids, all_texts, none.astype(np.uint64), none, none, 1, [])
     grams = [_grams(np.ascontiguousarray(text)) for text in kept]
     owner = np.repeat(np.arange(len(kept)), [len(g) for g in grams])
     offset = np.concatenate([np.arange(len(g)) for g in grams])
     grams = np.concatenate(grams)
     order = np.argsort(grams, kind="stable")
-    window = min(map(len, kept)) - GRAM + 1
     # All shared grams of a copy lie within m + e places. Items of similar length are
     # looked for together: in windows long enough for the longest, with the lowest bound
     # of them all, as the bound falls wherever one more edit is allowed.
@@ -113,7 +119,7 @@ def index_items(ids: list[int | None], texts: list[str | None]) -> Items:
         windows.append((alike[-1] + _budget(alike[-1]), min(map(_bound, alike))))
         lengths = lengths[len(alike) :]
     bits = max(16, math.ceil(math.log2(len(grams))) + 5)
-    return Items([i for i, _ in found], kept, grams[order], owner[order], offset[order], bits, windows)
+    return Items(all_ids, all_texts, grams[order], owner[order], offset[order], bits, windows)
 
 
 def _table(items: Items) -> np.ndarray:
@@ -135,15 +141,58 @@ def _dense(sums: np.ndarray, window: int, least: int) -> Iterator[tuple[int, int
 def find(texts: pa.Array, items: Items, table: np.ndarray) -> Iterator[Match]:
     """Every item that a text holds within its edit budget: the best place of each."""
     data, bounds, places, raw = _normal(texts)
+    best = _short_copies(data, bounds, items) | _edited_copies(data, bounds, items, table)
+    for (r, i), (edits, begin, end) in sorted(best.items()):
+        head, begin, end = int(places[bounds[r]]), int(places[begin]), int(places[end - 1]) + 1
+        yield Match(r, i, _code_points(raw[head:begin]), _code_points(raw[head:end]), edits)
+
+
+#: Edits, start and end of the best copy by row and item.
+Copies = dict[tuple[int, int], tuple[int, int, int]]
+
+
+def _short_copies(data: np.ndarray, bounds: np.ndarray, items: Items) -> Copies:
+    """The first exact copy of each short item that no word runs across the ends of."""
+    by_length: dict[int, dict[bytes, list[int]]] = {}
+    for i, text in enumerate(items.texts):
+        if len(text) < SHORTEST_ITEM:
+            by_length.setdefault(len(text), {}).setdefault(text.tobytes(), []).append(i)
+    best: Copies = {}
+    if not by_length or not len(data):
+        return best
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = ~(_IN_WORD[data[1:]] & _IN_WORD[data[:-1]])
+    edge[bounds] = True
+    edges, sums = np.flatnonzero(edge), prefix_hashes(data)
+    row = np.searchsorted(bounds, edges, "right") - 1
+    last = bounds[np.minimum(row + 1, len(bounds) - 1)]
+    for length, wanted in by_length.items():
+        fits = edges + length <= last
+        starts, rows = edges[fits], row[fits]
+        whole = edge[starts + length]
+        starts, rows = starts[whole], rows[whole]
+        text = np.frombuffer(b"".join(wanted), np.uint8)
+        ends = np.arange(length, len(text) + 1, length)
+        hashes = span_hashes(prefix_hashes(text), ends - length, ends)
+        for k in np.flatnonzero(np.isin(span_hashes(sums, starts, starts + length), hashes)):
+            start = int(starts[k])
+            for i in wanted.get(data[start : start + length].tobytes(), []):
+                best.setdefault((int(rows[k]), i), (0, start, start + length))
+    return best
+
+
+def _edited_copies(data: np.ndarray, bounds: np.ndarray, items: Items, table: np.ndarray) -> Copies:
+    """The best copy within its edit budget of each item that is not short."""
+    best: Copies = {}
     grams = _grams(data)
-    if not len(grams) or not items.ids:
-        return
+    if not len(grams) or not len(items.grams):
+        return best
     hit = table[(grams * _SPREAD) >> np.uint64(64 - items.bits)]
     sums = np.zeros(len(grams) + 1, np.int32)
     np.cumsum(hit, out=sums[1:])
     spans = [span for window, least in items.windows for span in _dense(sums, window, least)]
     if not spans:
-        return
+        return best
     at = np.unique(np.concatenate([start + np.flatnonzero(hit[start:stop]) for start, stop in spans]))
     low, high = np.searchsorted(items.grams, grams[at]), np.searchsorted(items.grams, grams[at], "right")
     counts = high - low
@@ -153,7 +202,6 @@ def find(texts: pa.Array, items: Items, table: np.ndarray) -> Iterator[Match]:
     row = np.searchsorted(bounds, at, "right") - 1
     lengths = np.array([len(t) for t in items.texts])
     width = 4 * (lengths * EDIT_SHARE).astype(np.int64) + 2
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for half in (0, 1):
         band = (diagonal + len(data) + half * width[owner] // 2) // width[owner]
         order = np.lexsort((at, band, owner, row))
@@ -171,9 +219,7 @@ def find(texts: pa.Array, items: Items, table: np.ndarray) -> Iterator[Match]:
             edits, begin, end = align(items.texts[i], data[start:stop])
             if edits <= _budget(len(items.texts[i])):
                 best[r, i] = min(best.get((r, i), (edits, start + begin, start + end)), (edits, start + begin, start + end))
-    for (r, i), (edits, begin, end) in sorted(best.items()):
-        head, begin, end = int(places[bounds[r]]), int(places[begin]), int(places[end - 1]) + 1
-        yield Match(r, i, _code_points(raw[head:begin]), _code_points(raw[head:end]), edits)
+    return best
 
 
 def _code_points(data: np.ndarray) -> int:
@@ -248,9 +294,10 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs(doc_id, text)`` hold items of ``benchmark(item_id, text)``.
 
     One row per document and item: ``start`` and ``end`` (exclusive) of the best copy in code
-    points, and its ``edits``. Null and empty texts hold nothing; items that are null or
-    shorter than ``SHORTEST_ITEM`` bytes are not looked for; repeated items count once and
-    repeated documents each. Other columns are ignored.
+    points, and its ``edits``. Null and empty texts hold nothing; items that are null or blank
+    are not looked for, and those shorter than ``SHORTEST_ITEM`` bytes only as exact copies
+    between word boundaries; repeated items count once and repeated documents each. Other
+    columns are ignored.
     """
     narrow = docs.select("doc_id", "text")
     parts = [narrow.mapInArrow(_reader(docs, items, _spans), SPANS) for items in _slices(benchmark)]

@@ -119,6 +119,16 @@ def test_benchmark_copies_with_all_edits_spread_out_are_found_next_to_shorter_it
     assert [(r.item_id, r.edits) for r in decontamination.benchmark_spans(docs, items).collect()] == [(2, 5)]
 
 
+def test_short_benchmark_items_are_found_whole_between_word_boundaries(spark):
+    texts = ["é Who  wrote\nEmma? x", "who wrote emma", "Who wrote Emma?", "2+2", "12+2", "who wrote", "emma?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "2+2"), (3, " ")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in decontamination.benchmark_spans(docs, items).collect()}
+    assert found == {(0, 1, 2, 18, 0), (2, 1, 0, 15, 0), (3, 2, 0, 3, 0)}
+    long = spark.createDataFrame([(4, " ".join(prose(7, 40)))], items.schema)
+    assert decontamination.without_benchmark(docs, items.union(long)).count() == 5
+
+
 def test_mix_reaches_targets_without_taking_a_document_too_often(docs, spark):
     many = spark.range(3_000).select(
         F.col("id").alias("doc_id"),
