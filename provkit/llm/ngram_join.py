@@ -38,23 +38,31 @@ SIMILAR_PERCENT = 90
 #: The first block holds one column in so many.
 FIRST_BLOCK = 4
 
-_INCIDENCE = "doc_id long, row_key long, row_check int, n_shingles long, node long, grams array<long>"
+_FIRST_BLOCK = "doc_id long, row_key long, row_check int, n_shingles long, node long, grams array<long>"
 
 
-def _incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's row of the matrix: its distinct n-grams, and a key that equal rows share."""
+def _first_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's n-grams of the first block, their number in all, and a key that equal rows share."""
     for block in blocks(batches):
         rows = list(shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS))
+        first = [row[row % np.uint64(FIRST_BLOCK) == 0] for row in rows]
         yield pa.record_batch(
             {
                 **{name: block[name] for name in ("doc_id", *ROW_KEY)},
                 "n_shingles": pa.array([len(row) for row in rows], pa.int64()),
                 "node": pa.array([int(mixed(row).sum().astype(np.int64)) if len(row) else None for row in rows], pa.int64()),
-                "grams": pa.array([row.view(np.int64) for row in rows], pa.list_(pa.int64())),
+                "grams": pa.array([row.view(np.int64) for row in first], pa.list_(pa.int64())),
             }
         )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows of the matrix."""
+    for block in blocks(batches):
+        rows = [row.view(np.int64) for row in shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS)]
+        yield pa.record_batch({"node": block["node"], "n": block["n"], "grams": pa.array(rows, pa.list_(pa.int64()))})
+
+
 def ngram_groups(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs(doc_id, text, ...)`` that links of 90% similarity connect.
 
@@ -65,11 +73,11 @@ def ngram_groups(docs: DataFrame) -> DataFrame:
     results, and an empty table gives none. Other columns are ignored.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
-    matrix = stored(keyed.mapInArrow(_incidence, _INCIDENCE), "incidence")
+    matrix = stored(keyed.mapInArrow(_first_block, _FIRST_BLOCK), "first_block")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)).alias("first")
     classes = matrix.filter("node is not null").groupBy("node").agg(first, F.first("n_shingles").alias("n"))
     classes = stored(classes.select("node", "n", "first.*"), "classes")
-    groups = _connected(_linkable(matrix, classes))
+    groups = _connected(_linkable(keyed, matrix, classes))
     named = classes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = named.join(names, "component").select("node", "component_id")
@@ -77,15 +85,14 @@ def ngram_groups(docs: DataFrame) -> DataFrame:
     return matrix.drop("grams").join(names, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _linkable(matrix: DataFrame, classes: DataFrame) -> DataFrame:
+def _linkable(keyed: DataFrame, matrix: DataFrame, classes: DataFrame) -> DataFrame:
     """``node, n, grams`` of the distinct rows that may have a similar one, by the first block."""
-    block = F.filter("grams", lambda gram: gram % FIRST_BLOCK == 0)
-    held = matrix.select("node", F.explode(block).alias("gram"))
+    held = matrix.select("node", F.explode("grams").alias("gram"))
     alone = held.groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
     unshared = alone.groupBy("node").agg(F.count("*").alias("unshared"))
     possible = classes.join(unshared, "node", "left").filter(f"100 * (n - coalesce(unshared, 0)) >= {SIMILAR_PERCENT} * n")
-    rows = matrix.select(*ROW_KEY, "grams").join(possible.select("node", "n", *ROW_KEY), ROW_KEY)
-    return stored(rows.select("node", "n", "grams").dropDuplicates(["node"]), "rows")
+    texts = keyed.join(possible.select("node", "n", *ROW_KEY), ROW_KEY).select("node", "n", "text")
+    return stored(texts.mapInArrow(_rows, "node long, n long, grams array<long>").dropDuplicates(["node"]), "rows")
 
 
 def _connected(rows: DataFrame) -> DataFrame:
