@@ -19,7 +19,7 @@ rows that are still apart, and the largest component of a column never meets its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,31 +36,36 @@ NGRAM_WORDS = 3
 #: Two documents are linked if they share this percentage of all their n-grams.
 SIMILAR_PERCENT = 90
 #: The first block holds one column in so many.
-FIRST_BLOCK = 4
+FIRST_BLOCK = 6
 
-_FIRST_BLOCK = "doc_id long, row_key long, row_check int, n_shingles long, node long, grams array<long>"
+_SIGNED = "doc_id long, row_key long, row_check int, n_shingles long, node long"
+_ROWS = "node long, grams array<long>"
 
 
-def _first_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's n-grams of the first block, their number in all, and a key that equal rows share."""
+def _key(row: np.ndarray) -> int | None:
+    """A key that equal rows share, or None for an empty one."""
+    return int(mixed(row).sum().astype(np.int64)) if len(row) else None
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The length and key of each document's row of the matrix."""
     for block in blocks(batches):
         rows = list(shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS))
-        first = [row[row % np.uint64(FIRST_BLOCK) == 0] for row in rows]
-        yield pa.record_batch(
-            {
-                **{name: block[name] for name in ("doc_id", *ROW_KEY)},
-                "n_shingles": pa.array([len(row) for row in rows], pa.int64()),
-                "node": pa.array([int(mixed(row).sum().astype(np.int64)) if len(row) else None for row in rows], pa.int64()),
-                "grams": pa.array([row.view(np.int64) for row in first], pa.list_(pa.int64())),
-            }
-        )
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole rows of the matrix."""
-    for block in blocks(batches):
-        rows = [row.view(np.int64) for row in shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS)]
-        yield pa.record_batch({"node": block["node"], "n": block["n"], "grams": pa.array(rows, pa.list_(pa.int64()))})
+        columns = {name: block[name] for name in ("doc_id", *ROW_KEY)}
+        columns["n_shingles"] = pa.array([len(row) for row in rows], pa.int64())
+        yield pa.record_batch(columns | {"node": pa.array(map(_key, rows), pa.int64())})
+
+
+def _rows(one_in: int) -> Callable:
+    """Key and n-grams of each document's row, of one column in so many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            rows = list(shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS))
+            grams = [row[row % np.uint64(one_in) == 0].view(np.int64) for row in rows]
+            yield pa.record_batch({"node": pa.array(map(_key, rows), pa.int64()), "grams": pa.array(grams, pa.list_(pa.int64()))})
+
+    return run
 
 
 def ngram_groups(docs: DataFrame) -> DataFrame:
@@ -73,26 +78,27 @@ def ngram_groups(docs: DataFrame) -> DataFrame:
     results, and an empty table gives none. Other columns are ignored.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
-    matrix = stored(keyed.mapInArrow(_first_block, _FIRST_BLOCK), "first_block")
+    signed = stored(keyed.mapInArrow(_signed, _SIGNED), "signed")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)).alias("first")
-    classes = matrix.filter("node is not null").groupBy("node").agg(first, F.first("n_shingles").alias("n"))
+    classes = signed.filter("node is not null").groupBy("node").agg(first, F.first("n_shingles").alias("n"))
     classes = stored(classes.select("node", "n", "first.*"), "classes")
-    groups = _connected(_linkable(keyed, matrix, classes))
+    groups = _connected(_linkable(keyed, classes))
     named = classes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = named.join(names, "component").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return matrix.drop("grams").join(names, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return signed.join(names, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _linkable(keyed: DataFrame, matrix: DataFrame, classes: DataFrame) -> DataFrame:
+def _linkable(keyed: DataFrame, classes: DataFrame) -> DataFrame:
     """``node, n, grams`` of the distinct rows that may have a similar one, by the first block."""
-    held = matrix.select("node", F.explode("grams").alias("gram"))
+    held = keyed.select("text").mapInArrow(_rows(FIRST_BLOCK), _ROWS).select("node", F.explode("grams").alias("gram"))
     alone = held.groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
     unshared = alone.groupBy("node").agg(F.count("*").alias("unshared"))
     possible = classes.join(unshared, "node", "left").filter(f"100 * (n - coalesce(unshared, 0)) >= {SIMILAR_PERCENT} * n")
-    texts = keyed.join(possible.select("node", "n", *ROW_KEY), ROW_KEY).select("node", "n", "text")
-    return stored(texts.mapInArrow(_rows, "node long, n long, grams array<long>").dropDuplicates(["node"]), "rows")
+    texts = keyed.join(possible.select(*ROW_KEY), ROW_KEY).select("text")
+    rows = texts.mapInArrow(_rows(1), _ROWS).dropDuplicates(["node"])
+    return stored(rows.withColumn("n", F.size("grams").cast("long")), "rows")
 
 
 def _connected(rows: DataFrame) -> DataFrame:
