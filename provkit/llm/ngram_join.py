@@ -63,7 +63,8 @@ def _rows(one_in: int) -> Callable:
         for block in blocks(batches):
             rows = list(shingle_sets(words_of(block["text"], lower=True), NGRAM_WORDS))
             grams = [row[row % np.uint64(one_in) == 0].view(np.int64) for row in rows]
-            yield pa.record_batch({"node": pa.array(map(_key, rows), pa.int64()), "grams": pa.array(grams, pa.list_(pa.int64()))})
+            keys = pa.array(map(_key, rows), pa.int64())
+            yield pa.record_batch({"node": keys, "grams": pa.array(grams, pa.list_(pa.int64()))})
 
     return run
 
@@ -83,7 +84,7 @@ def ngram_groups(docs: DataFrame) -> DataFrame:
     classes = signed.filter("node is not null").groupBy("node").agg(first, F.first("n_shingles").alias("n"))
     classes = stored(classes.select("node", "n", "first.*"), "classes")
     groups = _connected(_linkable(keyed, classes))
-    named = classes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    named = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = named.join(names, "component").select("node", "component_id")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
@@ -95,7 +96,8 @@ def _linkable(keyed: DataFrame, classes: DataFrame) -> DataFrame:
     held = keyed.select("text").mapInArrow(_rows(FIRST_BLOCK), _ROWS).select("node", F.explode("grams").alias("gram"))
     alone = held.groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last")).filter("node = last")
     unshared = alone.groupBy("node").agg(F.count("*").alias("unshared"))
-    possible = classes.join(unshared, "node", "left").filter(f"100 * (n - coalesce(unshared, 0)) >= {SIMILAR_PERCENT} * n")
+    possible = classes.join(unshared, "node", "left")
+    possible = possible.filter(f"100 * (n - coalesce(unshared, 0)) >= {SIMILAR_PERCENT} * n")
     texts = keyed.join(possible.select(*ROW_KEY), ROW_KEY).select("text")
     rows = texts.mapInArrow(_rows(1), _ROWS).dropDuplicates(["node"])
     return stored(rows.withColumn("n", F.size("grams").cast("long")), "rows")
@@ -106,7 +108,8 @@ def _connected(rows: DataFrame) -> DataFrame:
     p = SIMILAR_PERCENT
     held = rows.select("node", "n", F.explode("grams").alias("gram"))
     holders = held.groupBy("gram").agg(F.count("*").alias("holders")).filter("holders > 1")
-    shared = held.join(holders, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("shared"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("shared")
+    shared = held.join(holders, "gram").groupBy("node", "n").agg(rarest_first)
     # ``left`` counts the row's shared columns from this one on. A partner asks for at least p %
     # of the row's size, and for more if it is no smaller than the row itself.
     columns = (
@@ -119,13 +122,15 @@ def _connected(rows: DataFrame) -> DataFrame:
     centre = F.max(F.struct((F.col("total") / F.col("n")).alias("share"), "n", "node")).alias("centre")
     pairs = columns.join(columns.groupBy("gram").agg(centre), "gram").filter("node <> centre.node")
     pairs = pairs.filter(f"100 * least(n, centre.n) >= {p} * greatest(n, centre.n)")
-    pairs = pairs.select(F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")).distinct()
+    a, b = F.greatest("node", "centre.node").alias("a"), F.least("node", "centre.node").alias("b")
+    pairs = pairs.select(a, b).distinct()
     links = stored(_similar(pairs, rows), "links")
     groups = stored(connected_components(links), "components")
     more = stored(_similar(_product(columns, groups), rows), "links")
     if more.isEmpty():
         return groups
-    return connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(more.unionByName(known))
 
 
 def _product(columns: DataFrame, groups: DataFrame) -> DataFrame:
@@ -134,18 +139,22 @@ def _product(columns: DataFrame, groups: DataFrame) -> DataFrame:
     named = columns.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = named.groupBy("gram", "component").agg(F.count("*").alias("size"), F.max("early").alias("early"))
     largest = sizes.groupBy("gram").agg(
-        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components"), F.max("early").alias("early")
+        F.max_by("component", F.struct("size", "component")).alias("largest"),
+        F.count("*").alias("components"),
+        F.max("early").alias("early"),
     )
     largest = largest.filter("components > 1 and early").select("gram", "largest")
     placed = stored(named.join(largest, "gram").withColumn("inside", F.expr("component = largest")), "columns")
 
     def side(name: str, rows: DataFrame, part: F.Column) -> DataFrame:
-        return rows.select(F.xxhash64("gram", part).alias("key"), *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "component", "left")])
+        own = [F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "component", "left")]
+        return rows.select(F.xxhash64("gram", part).alias("key"), *own)
 
     # Rows inside a column's largest component meet those outside, which meet all.
     meets = placed.withColumn("meets", F.explode(F.expr("if(inside, array(false), array(false, true))")))
     met = skew_safe_join(side("a", placed.filter("early"), F.col("inside")), side("b", meets, F.col("meets")), "key")
     met = met.filter("a_component <> b_component and (a_n < b_n or a_n = b_n and a_node < b_node)")
+    met = met.filter(f"{100 + p} * least(a_left, b_left) >= {p} * (a_n + b_n)")
     # All columns that the pair shares up to the last one met are counted; few follow it.
     overlap = met.groupBy("a_node", "a_n", "b_node", "b_n").agg(
         F.count("*").alias("counted"), F.min(F.least("a_left", "b_left")).alias("left")
@@ -160,7 +169,8 @@ def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     b = rows.select(F.col("node").alias("b"), F.col("grams").alias("b_grams"))
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     sizes = F.size("a_grams") + F.size("b_grams")
-    return pairs.join(a, "a").join(b, "b").filter((100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * sizes).select("a", "b")
+    similar = (100 + SIMILAR_PERCENT) * overlap >= SIMILAR_PERCENT * sizes
+    return pairs.join(a, "a").join(b, "b").filter(similar).select("a", "b")
 
 
 def documents_by_ngrams(spark: SparkSession, source_dir: str) -> DataFrame:
