@@ -57,6 +57,25 @@ def _variant_fits(value: Column, spark_type: str) -> Column:
     return value.isNull() | (kind == "VOID") | fits
 
 
+#: Standard JSON only: double quotes, and no NaN or infinity.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_line"
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """True when ``text`` is exactly one JSON object, false otherwise and for NULL.
+
+    Spark's JSON functions stop after the first value and ignore what follows. Here the text is
+    parsed as the first element of an array that a marker ends: text after the object, or a
+    stray bracket, leaves the array broken or the marker out of place. A repeated key is valid.
+    """
+    col = _col(text)
+    listed = F.concat(F.lit("["), col, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(listed, f"array<struct<{_END}:boolean>>", JSON_OPTIONS)
+    starts = F.ltrim(col, F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(starts & (F.size(parsed) == 2) & F.get(parsed, 1)[_END], F.lit(False))
+
+
 def is_single_json_value(text: ColumnOrName) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 

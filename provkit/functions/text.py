@@ -20,7 +20,7 @@ ColumnOrName = Column | str
 # Optional sign and ASCII digits, nothing else (the strict integer layout).
 STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Hive's lenient integer layout: the integer part of an optional decimal fraction.
-HIVE_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+HIVE_INT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Hive's default text encoding of NULL.
 HIVE_NULL = "\\N"
 
@@ -97,7 +97,7 @@ def hive_int(c: ColumnOrName) -> Column:
     """An int field of Hive's text format.
 
     ``\\N``, a missing field, padding, letters, an empty field or a value beyond 32 bits
-    give NULL; ``4.7`` gives 4.
+    give NULL; ``4.7`` and ``4.`` give 4.
     """
     col = _col(c)
     digits = F.regexp_extract(col, HIVE_INT_PATTERN, 1)

@@ -114,7 +114,7 @@ def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    hot_share: float = 0.001,
+    hot_share: float = 1e-6,
     rows_per_split: int = 100_000,
     pairs_per_split: int = 10_000_000,
     row_ids: Sequence[str] = (),
@@ -123,7 +123,9 @@ def skew_safe_join(
 
     A key is hot when it holds at least ``hot_share`` of a side's rows and is too much for
     one task: over ``rows_per_split`` rows on a side, or over ``pairs_per_split`` pairs.
-    At most ``2 / hot_share`` keys qualify, so the table of hot keys is broadcast.
+    At most ``2 / hot_share`` keys qualify, so the table of hot keys is broadcast: by default
+    two million keys and counts at the very most. A key that is not hot holds at most a
+    millionth of either side.
 
     A hot key's pairs are spread over a grid of ``s_l x s_r`` tasks, sized so that a cell
     keeps to both figures. A row goes to one split of its own side and is copied across

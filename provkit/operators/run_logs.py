@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from provkit.functions.records import json_encode
+from provkit.functions.records import JSON_OPTIONS, is_json_object, json_encode
 
 RUN_KEY = ("applicationID", "applicationExecutionID")
 LOG_KEYS = ("log_file", "line_no", "arrived_at")
@@ -102,10 +102,11 @@ def log_scan(lines: DataFrame, repair: bool = True) -> DataFrame:
     record's fields, ``event_time`` (from the epoch-seconds ``timestamp``),
     ``duration`` (the leading integer; a unit written after it goes to
     ``duration_unit``), ``linkId`` as bigint and ``ended`` as boolean. With
-    ``repair``, trailing commas are removed before parsing.
+    ``repair``, trailing commas are removed before parsing. A line with anything after its
+    record is corrupt; of a repeated key the last value counts.
     """
     text = repair_trailing_commas(F.col("value")) if repair else F.col("value")
-    parsed = F.from_json(text, LOG_RECORD, {"mode": "PERMISSIVE"})
+    parsed = F.when(is_json_object(text), F.from_json(text, LOG_RECORD, JSON_OPTIONS))
     # The parsed record comes out of a one-element explode: a later filter on any field
     # derived from it cannot be pushed below the generator, so each line is parsed once
     # however callers filter the result.

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from provkit.functions.records import JSON_OPTIONS, is_json_object
 from provkit.functions.text import (
     field_at,
     glob_prefix,
@@ -39,6 +40,8 @@ from provkit.functions.text import (
 )
 
 LINE_COLUMNS = ("file_name", "line_no", "value")
+# Holds the text of lines that are no JSON object, as in Spark's own reader.
+CORRUPT_RECORD = "_corrupt_record"
 
 
 class NoMatchingFilesError(FileNotFoundError):
@@ -98,7 +101,7 @@ def parse_hive_text(
     ``columns`` holds ``(name, type)`` with type ``string`` or ``int``. Fields are split
     on ``sep`` with no quoting; quotes are data, ``\\N`` is NULL, a missing field is NULL,
     extra fields are ignored, an empty string field stays empty and an int field takes
-    the integer part of a number (``4.7`` is 4; padding or letters give NULL).
+    the integer part of a number (``4.7`` and ``4.`` are 4; padding or letters give NULL).
     """
     fields = plain_split(F.col("value"), sep)
     out = [F.col(k) for k in keep]
@@ -171,34 +174,39 @@ def non_blank(lines: DataFrame) -> DataFrame:
 def json_lines(lines: DataFrame, schema: StructType | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The ``value`` of a line table parsed as JSON Lines, next to the columns ``keep``.
 
-    Blank lines are skipped; a line that is not a JSON object gives NULL fields. Without a
-    ``schema``, one pass over the lines infers it first (:func:`json_lines_schema`). Lines
-    are parsed where they are read, so no copy of the data is written.
+    Blank lines are skipped. A line that is not one whole JSON object gives NULL fields, and
+    its text in ``_corrupt_record`` if the schema has that column; of a repeated key the last
+    value counts. Without a ``schema``, one pass over the lines infers it first
+    (:func:`json_lines_schema`). Lines are parsed where they are read, so no copy of the data
+    is written.
     """
     schema = json_lines_schema(lines) if schema is None else schema
-    is_object = is_json_object(F.try_parse_json("value"))
-    record = F.when(is_object, F.from_json(F.col("value"), schema, {"mode": "PERMISSIVE"}))
-    return non_blank(lines).select(*keep, record.alias("_r")).select(*keep, "_r.*")
-
-
-def is_json_object(parsed: Column) -> Column:
-    """True for a VARIANT that holds an object, false for any other and for NULL."""
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    names = schema.names if isinstance(schema, StructType) else []
+    valid = is_json_object("value")
+    record = F.when(valid, F.from_json(F.col("value"), schema, JSON_OPTIONS))
+    parsed = non_blank(lines).select(*keep, record.alias("_r"), F.when(~valid, F.col("value")).alias("_bad"))
+    if CORRUPT_RECORD not in names:
+        return parsed.select(*keep, "_r.*")
+    fields = [F.col("_bad" if name == CORRUPT_RECORD else f"_r.`{name}`").alias(name) for name in names]
+    return parsed.select(*keep, *fields)
 
 
 def json_lines_schema(lines: DataFrame) -> StructType:
     """Every key of any JSON object among the lines with its type, sorted by name.
 
-    Found by one aggregate over the lines, of which only the schema reaches the caller.
+    Found by one aggregate over the lines, of which only a row per key reaches the caller.
     Keys that differ in case stay apart. Integers are ``bigint``, numbers with a fraction
-    ``double``; keys of mixed types, or only ever null, are ``string``.
+    ``double``; keys of mixed types, or only ever null, are ``string``. A line that is neither
+    blank nor one whole JSON object adds the column ``_corrupt_record``.
     """
-    parsed = lines.select(F.try_parse_json("value").alias("v"))
-    found = parsed.filter(is_json_object(F.col("v"))).agg(F.schema_of_variant_agg("v")).first()[0]
-    if not found.startswith("OBJECT<"):
-        return StructType()
-    fields = _json_type(DataType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", found))).fields
-    return StructType(sorted(fields, key=lambda f: f.name))
+    typed = F.from_json("value", "map<string,variant>", JSON_OPTIONS)
+    # An object that repeats a key inside a value has no variant; its keys count as text.
+    plain = F.transform_values(F.from_json("value", "map<string,string>", JSON_OPTIONS), lambda _, v: v.cast("variant"))
+    corrupt = F.create_map(F.lit(CORRUPT_RECORD), F.col("value").cast("variant"))
+    entries = F.when(is_json_object("value"), F.coalesce(typed, plain)).otherwise(corrupt)
+    found = non_blank(lines).select(F.explode(entries).alias("name", "v")).groupBy("name").agg(F.schema_of_variant_agg("v"))
+    types = {name: _json_type(DataType.fromDDL(re.sub(r"\bOBJECT<", "STRUCT<", kind))) for name, kind in found.collect()}
+    return StructType([StructField(name, types[name]) for name in sorted(types)])
 
 
 def _json_type(found: DataType) -> DataType:

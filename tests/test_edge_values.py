@@ -35,9 +35,9 @@ def test_json_of_a_megabyte_decodes_and_trailing_text_does_not(spark):
     ]
 
 
-def test_a_dot_needs_digits_after_it(spark):
-    df = spark.createDataFrame([("4",), ("4.7",), ("4.",)], "value string")
-    assert [r[0] for r in df.select(hive_int("value")).collect()] == [4, 4, None]
+def test_a_dot_needs_digits_before_but_not_after_it(spark):
+    df = spark.createDataFrame([("4",), ("4.7",), ("4.",), (".5",), ("4.x",)], "value string")
+    assert [r[0] for r in df.select(hive_int("value")).collect()] == [4, 4, 4, None, None]
 
 
 def test_split_drops_a_long_trailing_run_of_separators(spark):

@@ -9,9 +9,11 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from provkit.config import run_suffix
+from provkit.operators.relational import skew_safe_join
 from provkit.plans import corpus, customers, occupations, people
 from provkit.sinks.writers import FanOutError
 from provkit.sources.lines import read_lines
@@ -190,14 +192,12 @@ def test_every_job_runs_without_python_workers(spark, name, job):
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_skew_split_on_real_hot_codes_equals_plain_join(spark, size):
-    from provkit.operators.relational import skew_safe_join
-
     src = source_dir(size)
     occ = occupations.occupations_for(spark, src).select("code", "description", "salary")
     jobs = spark.read.parquet(os.path.join(src, "job_codes.parquet")).select("job_id", "code")
     plain = sorted(tuple(r) for r in occ.join(jobs, "code").collect())
-    # Tiny splits force the grid path for every key holding 0.1% of a side.
-    split = sorted(tuple(r) for r in skew_safe_join(occ, jobs, "code", hot_share=0.001, rows_per_split=3).collect())
+    # Tiny splits force the grid path for every key with more rows.
+    split = sorted(tuple(r) for r in skew_safe_join(occ, jobs, "code", rows_per_split=3).collect())
     assert split == plain
     logged = sorted(tuple(r) for r in occupations.logged_job_salary_join(spark, occ, jobs).collect())
     assert logged == sorted(tuple(r) for r in occupations.job_salary_join(spark, occ, jobs).collect())
@@ -222,3 +222,15 @@ def test_json_scan_job_matches_parsed_lines(spark, size):
     assert sum(1 for r in rows if r["_corrupt_record"] is not None) == corrupt
     got = Counter((r["name"], r["age"], r["phone"], r["zip"]) for r in rows if r["_corrupt_record"] is None)
     assert got == Counter(valid)
+
+
+def test_a_key_with_a_tiny_share_of_all_rows_is_split_too(spark):
+    one = spark.range(60).selectExpr("'busy' as k", "id as v")
+    many = spark.range(200_000).selectExpr("cast(id as string) as k", "id as v").unionByName(one)
+    joined = skew_safe_join(many, one.withColumnRenamed("v", "w"), "k", rows_per_split=10)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 3_600 and len(tasks) > 4

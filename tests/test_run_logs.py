@@ -59,6 +59,11 @@ def test_scan_labels_every_line(spark):
     assert out.event_time == dt.datetime(1970, 1, 1, 0, 1, 41)
 
 
+def test_text_after_a_record_makes_its_line_corrupt_and_a_repeated_key_does_not(spark):
+    lines = make_log(spark, [f"{END_A} x", END_A + END_B, f"{END_A}]", END_A.replace("{", '{"ended":false,')])
+    assert [(r.kind, r.ended) for r in log_scan(lines).orderBy("line_no").collect()] == [("corrupt", None)] * 3 + [("end", True)]
+
+
 def test_dedup_keeps_distinct_records_at_the_same_position(spark):
     rows = [("f", 0, T0, "x"), ("f", 0, T0 + dt.timedelta(hours=1), "x"), ("f", 0, T0, "y"), ("f", 1, T0, "x")]
     lines = spark.createDataFrame(rows, "log_file string, line_no bigint, arrived_at timestamp, value string")
