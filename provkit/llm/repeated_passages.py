@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from provkit.llm.rows import ROW_KEY, with_row_key
-from provkit.llm.storage import stored
+from provkit.llm.storage import discard, stored
 from provkit.llm.textblocks import blocks, mixed, window_hashes, words_of
 
 WINDOW_WORDS = 20
@@ -120,11 +120,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
     anchors = keyed.mapInArrow(_anchors, "row_key long, row_check int, anchors array<long>")
-    anchors = stored(anchors.dropDuplicates(ROW_KEY), "anchors").select(*ROW_KEY, F.explode("anchors").alias("anchor"))
+    elections = stored(anchors.dropDuplicates(ROW_KEY), "anchors")
+    anchors = elections.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
     often = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     repeated = anchors.join(often, "anchor").groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("repeated"))
     suspects = keyed.join(repeated, ROW_KEY).dropDuplicates(ROW_KEY).select("doc_id", *ROW_KEY, "text", "repeated")
     runs = stored(suspects.mapInArrow(_runs, RUNS), "runs")
+    discard(elections)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY, "start")
     firsts = stored(runs.groupBy("anchor", "run").agg(F.min(order).alias("first")), "firsts")
     later = runs.drop("windows").join(firsts, ["anchor", "run"]).filter(order != F.col("first"))
@@ -139,6 +141,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     single = windows.join(earliest, "window").filter(order != F.col("first")).withColumn("n", F.lit(1).cast("long"))
     spans = later.select(*ROW_KEY, "start", "n").unionByName(single.select(*ROW_KEY, "start", "n"))
     starts = stored(spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n")).alias("starts")), "starts")
+    discard(runs, firsts, windows)
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
     schema = schema.add("n_words", "long").add("n_removed", "long")
     return keyed.join(starts, ROW_KEY, "left").select("doc_id", "text", "starts").mapInArrow(_cut, schema)
