@@ -12,7 +12,7 @@ import argparse
 import sys
 
 from provkit.plans import corpus, customers, occupations, people, provenance, students
-from provkit.streaming import word_counts
+from provkit.streaming import log_records, word_counts
 
 JOBS = {
     "occupation_table_load": occupations.occupation_table_load_job,
@@ -53,6 +53,9 @@ JOBS = {
     "dataset_last_writers": provenance.dataset_last_writers_job,
     "shared_dataset_readers": provenance.shared_dataset_readers_job,
     "dataset_daily_activity": provenance.dataset_daily_activity_job,
+    "read_versions": provenance.read_versions_job,
+    "dataset_reach": provenance.dataset_reach_job,
+    "log_stream": log_records.log_stream_job,
     "table_scan": occupations.table_scan_job,
     "load_overwrite": occupations.load_overwrite_job,
     "join_table_text": occupations.join_table_text_job,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix
+from provkit.operators.dataset_history import dataset_reach, read_versions, timed_edges
 from provkit.operators.run_logs import (
     RUN_KEY,
     column_edges,
@@ -148,6 +149,16 @@ def dataset_daily_activity_job(spark: SparkSession, source_dir: str) -> DataFram
     return dataset_daily_activity(dataset_access(log_records(spark, source_dir)))
 
 
+def read_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every dataset read, the last write before it."""
+    return read_versions(dataset_access(log_records(spark, source_dir).drop("dataQuery")))
+
+
+def dataset_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dataset downstream of another, by steps that follow in time."""
+    return dataset_reach(timed_edges(dataset_access(log_records(spark, source_dir).drop("dataQuery"))))
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""
@@ -377,3 +388,18 @@ SELECT dataset, CAST(timezone('UTC', event_time) AS DATE) AS day,
        count(DISTINCT ("applicationID", "applicationExecutionID"))::BIGINT AS runs
 FROM a WHERE dataset IS NOT NULL GROUP BY ALL
 """
+
+# Reference SQL (DuckDB dialect) stating what read_versions_job returns.
+READ_VERSIONS_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL}),
+w AS (
+  SELECT dataset, event_time,
+         arg_max("applicationID", ("applicationID", "applicationExecutionID")) AS app,
+         arg_max("applicationExecutionID", ("applicationID", "applicationExecutionID")) AS exec
+  FROM a WHERE direction = 'output' AND dataset IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+),
+r AS (SELECT * FROM a WHERE direction = 'input' AND dataset IS NOT NULL)
+SELECT r.dataset, r."applicationID", r."applicationExecutionID", r.event_time AS read_time, w.event_time AS write_time,
+       w.app AS "writer_applicationID", w.exec AS "writer_applicationExecutionID"
+FROM r ASOF LEFT JOIN w ON r.dataset = w.dataset AND r.event_time > w.event_time
+"""

@@ -33,11 +33,16 @@ LINE_SCHEMA = StructType(
 )
 
 
-def streaming_lines(spark: SparkSession, source: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+def streaming_lines(
+    spark: SparkSession,
+    source: str,
+    max_bytes_per_trigger: int = BATCH_BYTES,
+    schema: StructType | str = LINE_SCHEMA,
+) -> DataFrame:
     """A stream of lines from the line-table files under ``source`` (a folder, a glob or
     one file), oldest file first."""
     reader = (
-        spark.readStream.schema(LINE_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
     )
