@@ -1,35 +1,5 @@
-"""Intermediate tables that outlive the executors which computed them."""
+"""Intermediate tables of the operators in this package."""
 
-from __future__ import annotations
+from provkit.sinks.scratch import discard, stored
 
-from weakref import WeakKeyDictionary
-
-from pyspark.sql import DataFrame
-
-from provkit.config import scratch_path
-
-_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def stored(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    The lineage ends at the files, so losing an executor never repeats the work before
-    them. The files are deleted when the application ends, or by :func:`discard`.
-    """
-    spark = df.sparkSession
-    folder = scratch_path(spark, kind)
-    df.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    table = spark.read.schema(df.schema).parquet(folder)
-    _FOLDERS[table] = folder
-    return table
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete the files of tables that :func:`stored` returned and nothing will read again."""
-    for table in tables:
-        spark = table.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+__all__ = ["discard", "stored"]
