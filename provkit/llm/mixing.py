@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provkit.llm.rows import ROW_KEY, numbered, with_row_key
+from provkit.llm.rows import ROW_KEY, numbered, whole_rows, with_row_key
 from provkit.llm.storage import stored
 from provkit.llm.textblocks import blocks, words_of
 
@@ -151,12 +151,15 @@ def _in_blocks(rows: DataFrame):
 
 
 def mixed(docs: DataFrame, weights: Sequence[int] = WEIGHTS, total: float = TOTAL) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken.
+
+    All columns keep their values, whatever their names.
+    """
     copies = mixed_copies(docs, weights, total).groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
-    once = with_row_key(docs).dropDuplicates(ROW_KEY)
+    once = whole_rows(docs).dropDuplicates(ROW_KEY)
     taken = once.join(copies.filter("copies > 0"), ROW_KEY)
-    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return taken.withColumn("copy", repeats).select(*docs.columns)
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return taken.select("row", repeats).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provkit.llm.components import connected_components
-from provkit.llm.rows import ROW_KEY, with_row_key
+from provkit.llm.rows import ROW_KEY, whole_rows, with_row_key
 from provkit.llm.storage import stored
 from provkit.llm.textblocks import blocks, mixed, shingle_sets, words_of
 from provkit.operators.relational import skew_safe_join
@@ -316,9 +316,12 @@ def _stars(placed: DataFrame, orders: list[str]) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicates` keeps, repeated rows once."""
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, repeated rows once.
+
+    All columns keep their values, whatever their names.
+    """
     kept = near_duplicates(docs).filter("kept").select(*ROW_KEY).distinct()
-    return with_row_key(docs).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select(*docs.columns)
+    return whole_rows(docs).join(kept, ROW_KEY).dropDuplicates(ROW_KEY).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"row_key": F.xxhash64("doc_id", "text"), "row_check": F.hash("text", "doc_id")})
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row`` next to its ``ROW_KEY``, so that no names clash."""
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    return with_row_key(docs.select("doc_id", "text", row)).select("row", *ROW_KEY)
+
+
 def numbered(df: DataFrame, order: list[str | Column], column: str) -> DataFrame:
     """Append ``column``, gapless numbers from 0 in the given order.
 

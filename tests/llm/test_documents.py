@@ -184,3 +184,14 @@ def test_toxicity_learns_the_labelled_words(spark):
     assert sum((r.score >= 0.5) == (r.toxic == 1) for r in found) >= 200
     assert len(model.buckets) < 5_000
     assert toxicity.fit(labelled.limit(0)).intercept < 0
+
+
+def test_columns_with_names_used_inside_keep_their_values(spark):
+    clashing = ["row_key", "row_check", "row", "copy", "copies", "size"]
+    rows = [(i, " ".join(prose(i, 30)), "s", *[f"{name}{i}" for name in clashing]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *clashing])
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(rows)
+    taken = mixing.mixed(docs)
+    assert taken.columns == docs.columns and {tuple(r) for r in taken.collect()} <= set(rows)
+    assert taken.count() >= 40
