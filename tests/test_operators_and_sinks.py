@@ -157,8 +157,8 @@ def rejected(spark, check, values):
 
 
 def test_quarantine_names_the_first_bad_field(spark):
-    good = ["C\td\t1\t2", "C\td\t\\N\t4.7", "C\td\t1\t2\textra"]
-    bad = {"C\td": "fields", "C\td\tn/a\tx": "total_emp", "C\td\t4.\t2": "total_emp", "C\td\t1\tx": "salary"}
+    good = ["C\td\t1\t2", "C\td\t\\N\t4.7", "C\td\t4.\t2", "C\td\t1\t2\textra"]
+    bad = {"C\td": "fields", "C\td\tn/a\tx": "total_emp", "C\td\t.5\t2": "total_emp", "C\td\t1\tx": "salary"}
     assert rejected(spark, quarantine_occupation_lines, [*good, *bad]) == bad
 
 
