@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -47,19 +47,31 @@ ENDS_PARAGRAPH = frozenset(
 
 
 class Block(NamedTuple):
-    """Text without markup between two block boundaries, and the tags and names above it."""
+    """Text without markup between two block boundaries, and the tags and names above it.
+
+    ``path`` is a set of hashed names, slot i as bit i, so it is as small on a deep page as on a flat one.
+    """
 
     text: str
-    path: tuple[str, ...]
+    path: int
     linked: float
 
 
+class _Element(NamedTuple):
+    """An open element; ``path`` covers the elements around it, ``block`` is the place of the innermost block."""
+
+    tag: str
+    path: int
+    block: int
+
+
 class _Reader(HTMLParser):
-    """Collects the blocks of one page."""
+    """Collects the blocks of one page, in time that grows with its length however deep it is."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[_Element] = []
+        self.counts: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = 0
         self.hidden = 0
@@ -68,14 +80,26 @@ class _Reader(HTMLParser):
     def finish(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            path = tuple(name for tag, names in self.open if tag not in INLINE for name in names)
-            self.blocks.append(Block(text, path, min(1.0, self.linked / len(text))))
+            self.blocks.append(Block(text, self.open[-1].path if self.open else 0, min(1.0, self.linked / len(text))))
         self.pieces, self.linked = [], 0
 
     def pop_to(self, place: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, _ in self.open[place:])
+        for element in self.open[place:]:
+            self.counts[element.tag] -= 1
+            self.hidden -= element.tag in HIDDEN
         del self.open[place:]
 
+    def push(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        path, block = self.open[-1][1:] if self.open else (0, -1)
+        if tag not in INLINE:
+            named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            for name in (tag, *re.findall(r"[a-z]+", named.lower())):
+                path |= 1 << _slot(name, PATH_SLOTS)
+            block = len(self.open)
+        self.open.append(_Element(tag, path, block))
+        self.counts[tag] += 1
+        self.hidden += tag in HIDDEN
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             if tag in ("br", "img"):
@@ -83,38 +107,41 @@ class _Reader(HTMLParser):
         else:
             self.finish()
             closed = CLOSED_BY_NEXT.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-            for place in range(len(self.open) - 1, -1, -1):
-                name = self.open[place][0]
-                if name in closed:
-                    self.pop_to(place)
-                    break
-                if name not in INLINE:
-                    break
+            place = self.open[-1].block if self.open else -1
+            if place >= 0 and self.open[place].tag in closed:
+                self.pop_to(place)
         if tag not in VOID:
-            names = [v or "" for k, v in attrs if k in ("class", "id", "role")]
-            self.open.append((tag, (tag, *re.findall(r"[a-z]+", " ".join(names).lower()))))
-            self.hidden += tag in HIDDEN
+            self.push(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.finish()
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                self.pop_to(place)
-                return
+        if self.counts[tag]:
+            place = len(self.open) - 1
+            while self.open[place].tag != tag:
+                place -= 1
+            self.pop_to(place)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.pieces.append(data)
-            if any(tag == "a" for tag, _ in self.open):
+            if self.counts["a"]:
                 self.linked += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Unknown sections like ``<![if[x]]>`` are comments, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
 
 def blocks_of(html: str | None) -> list[Block]:
-    """The text blocks of a page in order."""
+    """The text blocks of a page in order. A comment or tag that the page's end cuts off is no text."""
     reader = _Reader()
     reader.feed(html or "")
-    reader.close()
+    if not re.match(r"<!|<[a-zA-Z/][^>]*\Z", reader.rawdata):
+        reader.close()
     reader.finish()
     return reader.blocks
 
@@ -128,8 +155,8 @@ def features(page: list[Block]) -> np.ndarray:
     """One row per block."""
     found = np.zeros((len(page), PATH_SLOTS + WORD_SLOTS + FIGURES), np.float32)
     for i, block in enumerate(page):
-        for name in block.path:
-            found[i, _slot(name, PATH_SLOTS)] = 1
+        path = np.frombuffer(block.path.to_bytes(PATH_SLOTS // 8, "little"), np.uint8)
+        found[i, :PATH_SLOTS] = np.unpackbits(path, bitorder="little")
         words = block.text.lower().split()
         for word in words:
             found[i, PATH_SLOTS + _slot(word, WORD_SLOTS)] += 1 / len(words)
