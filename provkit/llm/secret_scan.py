@@ -24,28 +24,42 @@ ENDPOINT = r"https?://[A-Za-z0-9.-]+"
 #: Parts of one credential are at most this many characters apart.
 SCOPE = 400
 KINDS = ("assign", "access", "hex")
+#: Matches whose places are added up together.
+RUN = 256
 
 
 def _spans(pattern: str, kind: int, keep: Column | None = None) -> Column:
     """``start, kind, end`` of every match in ``text``, in code points.
 
     The text between the matches and the matches themselves take turns, so the lengths of
-    both add up to the places.
+    both add up to the places. Matches are taken in runs: the lengths before a run are added
+    up once, and only short lists grow match by match, so twice the matches take twice the time.
     """
     gaps = F.split("text", pattern, -1)
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     lengths = F.zip_with(gaps, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("n")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(piece["n"], F.lit(0))
+        end = begin + piece["n"]
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        more = F.when(piece["n"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), more.alias("spans"))
-
-    spans = F.aggregate(lengths, start, add, lambda state: state["spans"])
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def add_run(state: Column, run: Column) -> Column:
+        # The text after the last match has no match behind it.
+        matches = F.filter(run, lambda piece: piece["n"].isNotNull())
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        done = F.aggregate(matches, start, add)
+        return F.struct(done["at"].alias("at"), F.concat(state["runs"], F.array(done["spans"])).alias("runs"))
+
+    def cut(pieces: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(RUN)), lambda i: F.slice(pieces, i, RUN))
+
+    # As the element of an array, the list is made once and not for every run.
+    runs = F.get(F.transform(F.array(lengths), cut), 0)
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,kind:int,end:int>>>").alias("runs"))
+    spans = F.aggregate(runs, nothing, add_run, lambda state: F.flatten(state["runs"]))
     if keep is not None:
         kept = F.filter(F.arrays_zip(spans.alias("span"), keep.alias("keep")), lambda x: x["keep"])
         spans = F.transform(kept, lambda x: x["span"])
