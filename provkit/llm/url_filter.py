@@ -50,8 +50,10 @@ def _grams(urls: DataFrame) -> DataFrame:
 
     def of(part: str, size: int) -> Column:
         padded = F.concat(F.lit("^"), F.col(part), F.lit("$"))
-        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.concat(F.lit(part[0]), F.substring(padded, i, F.lit(size))))
+        # Each match takes one character and looks ahead at the whole n-gram.
+        found = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{size}}}))."), F.lit(1))
+        found = F.when(F.length(padded) < size, F.array(padded)).otherwise(found)
+        return F.transform(found, lambda gram: F.concat(F.lit(part[0]), gram))
 
     return urls.withColumn("grams", F.concat(*(of(part, size) for part in ("host", "path") for size in GRAMS)))
 
