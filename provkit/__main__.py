@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from provkit.plans import corpus, customers, occupations, people, provenance, students
+from provkit.plans import corpus, customers, log_loads, occupations, people, provenance, students
 from provkit.streaming import log_records, word_counts
 
 JOBS = {
@@ -56,6 +56,10 @@ JOBS = {
     "read_versions": provenance.read_versions_job,
     "dataset_reach": provenance.dataset_reach_job,
     "log_stream": log_records.log_stream_job,
+    "log_increment": log_loads.log_increment_job,
+    "overlapping_writers": provenance.overlapping_writers_job,
+    "run_sessions": provenance.run_sessions_job,
+    "duration_quantiles": provenance.duration_quantiles_job,
     "table_scan": occupations.table_scan_job,
     "load_overwrite": occupations.load_overwrite_job,
     "join_table_text": occupations.join_table_text_job,

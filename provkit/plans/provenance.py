@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from provkit.config import output_root, run_suffix
 from provkit.operators.dataset_history import dataset_reach, read_versions, timed_edges
+from provkit.operators.run_activity import duration_quantiles, duration_sketches, overlapping_writers, run_sessions
 from provkit.operators.run_logs import (
     RUN_KEY,
     column_edges,
@@ -159,6 +160,21 @@ def dataset_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dataset_reach(timed_edges(dataset_access(log_records(spark, source_dir).drop("dataQuery"))))
 
 
+def overlapping_writers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs that wrote a dataset while other runs were writing it too."""
+    return overlapping_writers(dataset_access(log_records(spark, source_dir).drop("dataQuery")))
+
+
+def run_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of activity per application, closed by half an hour of silence."""
+    return run_sessions(log_records(spark, source_dir))
+
+
+def duration_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and tail durations per application and day."""
+    return duration_quantiles(duration_sketches(log_records(spark, source_dir)))
+
+
 def log_sink_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the cleaned records as JSON logs, one folder per application with each
     run's records together; return them read back with the run key."""
@@ -403,3 +419,35 @@ SELECT r.dataset, r."applicationID", r."applicationExecutionID", r.event_time AS
        w.app AS "writer_applicationID", w.exec AS "writer_applicationExecutionID"
 FROM r ASOF LEFT JOIN w ON r.dataset = w.dataset AND r.event_time > w.event_time
 """
+
+# Reference SQL (DuckDB dialect) stating what overlapping_writers_job returns.
+OVERLAPPING_WRITERS_SQL = f"""
+WITH a AS ({DATASET_ACCESS_SQL}),
+w AS (
+  SELECT dataset, "applicationID", "applicationExecutionID", min(event_time) AS first_write, max(event_time) AS last_write,
+         count(*)::BIGINT AS writes
+  FROM a WHERE direction = 'output' AND dataset IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+),
+n AS (SELECT *, row_number() OVER () AS i FROM w)
+SELECT l.dataset, l."applicationID", l."applicationExecutionID", l.first_write, l.last_write, l.writes, count(*)::BIGINT AS others
+FROM n l JOIN n r ON l.dataset = r.dataset AND l.i <> r.i AND l.first_write <= r.last_write AND r.first_write <= l.last_write
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB dialect) stating what run_sessions_job returns.
+RUN_SESSIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT log_file, line_no, value, "applicationID", "applicationExecutionID", event_time, duration
+  FROM ({LOG_SCAN_SQL}) WHERE kind IN ('input', 'output', 'end', 'other') AND event_time IS NOT NULL
+),
+g AS (
+  SELECT *, min(event_time) OVER (PARTITION BY "applicationID", "applicationExecutionID") AS run_start,
+         event_time - lag(event_time) OVER (PARTITION BY "applicationID" ORDER BY event_time) > INTERVAL 30 MINUTE AS quiet
+  FROM r
+),
+b AS (SELECT *, count(*) FILTER (WHERE quiet) OVER (PARTITION BY "applicationID" ORDER BY event_time) AS burst FROM g)
+SELECT "applicationID", min(event_time) AS first_time, max(event_time) AS last_time, count(*)::BIGINT AS records,
+       sum(duration)::BIGINT AS total_duration,
+       count(DISTINCT coalesce("applicationExecutionID", '')) FILTER (WHERE event_time = run_start)::BIGINT AS runs_started
+FROM b GROUP BY "applicationID", burst
+"""
