@@ -1,33 +1,42 @@
 """Remove passages of 20 or more words that already stand earlier in the corpus.
 
-The corpus is its own reference, so the reference grows with it and fits no broadcast.
-Instead every 20-word window elects an anchor, the eight words in it with the smallest hash.
-Equal windows elect equal anchors, and neighbouring windows mostly the same one, so counting
-anchors finds the stretches that can repeat at a seventh of the windows' cost. The windows
-that share one anchor's place form a run. A run that repeats as a whole is settled at once;
-single windows are compared only where different runs have the same anchor.
+Suffix automata of reference texts tell where a passage first stands. The corpus is its own
+reference, so the reference grows with it and fits no broadcast. It is cut into shards, and a
+text visits only those that can hold a copy of it: every 20-word window elects an anchor, the
+eight words in it with the smallest hash. Equal windows elect equal anchors, and neighbouring
+windows mostly the same one. The windows that share one anchor's place form a run.
+
+A run that repeats as a whole is settled at once. Different runs with the same anchor meet in
+a shard, whose automaton finds the windows that stand earlier in it. An anchor with too many
+runs for one shard is spread over several; the windows that are new in theirs then meet again,
+dealt by their words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from provkit.llm.rows import ROW_KEY, with_row_key
 from provkit.llm.storage import discard, stored
+from provkit.llm.suffix_automaton import SuffixAutomaton
 from provkit.llm.textblocks import blocks, mixed, window_hashes, words_of
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
+#: Runs that one automaton holds, of at most 32 words each.
+SHARD_RUNS = 4_000
 
-RUNS = (
-    "doc_id long, row_key long, row_check int, anchor long, run long, start long, n long, windows array<long>"
-)
+RUNS = "doc_id long, row_key long, row_check int, anchor long, run long, start long, n long, words array<long>"
+#: ``words`` is null for repeated windows, and else those of a window to look for in other shards.
+JUDGED = "doc_id long, row_key long, row_check int, start long, n long, words array<long>"
 
 
 def elected(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +73,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        rows, anchors, keys, starts, windows = [], [], [], [], []
+        rows, anchors, keys, starts, lengths, passages = [], [], [], [], [], []
         for row, (hashes, repeated) in enumerate(zip(_per_row(block["text"]), block["repeated"])):
             known = np.sort(np.array(repeated.values, np.int64).view(np.uint64))
             anchor, fresh = elected(hashes)
@@ -78,12 +87,65 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchors.append(anchor[first][shared])
             keys.append(key[shared])
             starts.append(first[shared])
-            windows += [found[i : i + n] for i, n in zip(first[shared].tolist(), length[shared].tolist())]
+            lengths.append(length[shared])
+            ends = first[shared] + length[shared] + WINDOW_WORDS - 1
+            passages += [hashes[i:j] for i, j in zip(first[shared].tolist(), ends.tolist())]
         columns = {name: block[name].take(pa.array(np.concatenate(rows))) for name in ("doc_id", *ROW_KEY)}
         columns |= {name: pa.array(np.concatenate(x).view(np.int64)) for name, x in (("anchor", anchors), ("run", keys))}
-        lengths = pa.array([len(w) for w in windows], pa.int64())
-        columns |= {"start": pa.array(np.concatenate(starts), pa.int64()), "n": lengths, "windows": _lists(windows)}
-        yield pa.record_batch(columns)
+        columns |= {name: pa.array(np.concatenate(x), pa.int64()) for name, x in (("start", starts), ("n", lengths))}
+        yield pa.record_batch({**columns, "words": _lists(passages)})
+
+
+def _judged(shard: pa.Table) -> pa.Table:
+    """The windows of a shard's runs that stand earlier in it, and the new ones of ``spread`` runs."""
+    order = [(name, "ascending") for name in ("doc_id", *ROW_KEY, "start")]
+    shard = shard.take(pc.sort_indices(shard, order, null_placement="at_end")).combine_chunks()
+    passages = shard["words"].to_pylist()
+    sizes = np.array([len(words) for words in passages])
+    places = np.cumsum(sizes) - sizes
+    reference = SuffixAutomaton()
+    for words, place in zip(passages, places.tolist()):
+        reference.add(words, place)
+    firsts = np.concatenate([reference.first_ends(words, WINDOW_WORDS) for words in passages])
+    counts = sizes - WINDOW_WORDS + 1
+    run = np.repeat(np.arange(len(counts)), counts)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    repeated = firsts < places[run] + offset + WINDOW_WORDS - 1
+    # Neighbouring repeated windows make one span.
+    fresh = repeated & np.concatenate(([True], ~repeated[:-1] | (run[1:] != run[:-1])))
+    span_sizes = np.bincount(np.cumsum(fresh)[repeated] - 1, minlength=fresh.sum())
+    sought = np.flatnonzero(~repeated & shard["spread"].to_numpy()[run])
+    words = np.concatenate(passages)[(places[run] + offset)[sought, None] + np.arange(WINDOW_WORDS)]
+    at = np.concatenate((np.flatnonzero(fresh), sought))
+    columns = {name: shard[name].take(pa.array(run[at])) for name in ("doc_id", *ROW_KEY)}
+    columns["start"] = pa.array(shard["start"].to_numpy()[run[at]] + offset[at])
+    columns["n"] = pa.array(np.concatenate((span_sizes, np.ones(len(sought), np.int64))))
+    columns["words"] = pa.array([None] * len(span_sizes) + list(words), pa.list_(pa.int64()))
+    return pa.table(columns)
+
+
+def _judge(runs: DataFrame, shard: Column) -> DataFrame:
+    runs = runs.select("doc_id", *ROW_KEY, "start", "words", "spread", shard.alias("shard"))
+    return runs.groupBy("shard").applyInArrow(_judged, JUDGED)
+
+
+def _repeated_windows(firsts: DataFrame, shard_runs: int) -> DataFrame:
+    """Spans of windows in the first places of different runs that also stand earlier."""
+    several = stored(firsts.groupBy("anchor").count().filter("count > 1"), "shared_anchors")
+    hot = F.col("count") > shard_runs
+    total, spread = several.agg(F.sum("count"), F.sum(F.when(hot, F.col("count")))).first()
+    runs = firsts.join(several, "anchor").select("anchor", "count", "first.*").withColumn("spread", hot)
+    part = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.ceil(F.col("count") / shard_runs))
+    alone = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil((total or 0) / shard_runs) or 1))
+    judged = stored(_judge(runs, F.when(hot, F.xxhash64("anchor", part)).otherwise(alone)), "judged")
+    discard(several)
+    spans = judged.filter("words is null")
+    if spread:
+        # Of equal windows, at most one per shard is left.
+        shards = math.ceil(spread * (WINDOW_WORDS - ANCHOR_WORDS + 1) / shard_runs)
+        sought = judged.filter("words is not null").withColumn("spread", F.lit(False))
+        spans = spans.unionByName(_judge(sought, F.pmod(F.xxhash64("words"), F.lit(shards))))
+    return spans.select(*ROW_KEY, "start", "n")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,39 +171,35 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, [*names, "text", "n_words", "n_removed"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """Cut every word of ``docs(doc_id, text, ...)`` that a repeated window covers.
 
     A window of 20 words repeats if the same words also start earlier: in a document with a
     smaller doc_id, or before in the same one. Windows are judged on the given texts.
     Returns ``doc_id, text, n_words, n_removed``; ``text`` holds the kept words joined by one
     space. Null texts have no words; rows without doc_id come last; exact repeats of a row
-    count as one document. Other columns are ignored.
+    count as one document. Other columns are ignored. ``shard_runs`` bounds the memory of a
+    task and does not change the result.
     """
     keyed = with_row_key(docs.select("doc_id", "text"))
     anchors = keyed.mapInArrow(_anchors, "row_key long, row_check int, anchors array<long>")
     elections = stored(anchors.dropDuplicates(ROW_KEY), "anchors")
     anchors = elections.select(*ROW_KEY, F.explode("anchors").alias("anchor"))
-    often = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that the join can split a very common anchor.
+    often = stored(anchors.groupBy("anchor").count().filter("count > 1").select("anchor"), "repeated_anchors")
     repeated = anchors.join(often, "anchor").groupBy(*ROW_KEY).agg(F.collect_set("anchor").alias("repeated"))
     suspects = keyed.join(repeated, ROW_KEY).dropDuplicates(ROW_KEY).select("doc_id", *ROW_KEY, "text", "repeated")
     runs = stored(suspects.mapInArrow(_runs, RUNS), "runs")
-    discard(elections)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY, "start")
-    firsts = stored(runs.groupBy("anchor", "run").agg(F.min(order).alias("first")), "firsts")
-    later = runs.drop("windows").join(firsts, ["anchor", "run"]).filter(order != F.col("first"))
-    # Where one anchor has several runs, windows of one may stand in another. The first of
-    # equal runs holds the first of their windows, so the others need no look.
-    several = firsts.groupBy("anchor").count().filter("count > 1").select("anchor")
-    places = firsts.join(several, "anchor").select("first.*").drop("unnamed", "doc_id")
-    windows = runs.join(places, [*ROW_KEY, "start"]).select("doc_id", *ROW_KEY, "start", F.posexplode("windows"))
-    windows = windows.select("doc_id", *ROW_KEY, (F.col("start") + F.col("pos")).alias("start"), F.col("col").alias("window"))
-    windows = stored(windows, "windows")
-    earliest = windows.groupBy("window").agg(F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    single = windows.join(earliest, "window").filter(order != F.col("first")).withColumn("n", F.lit(1).cast("long"))
-    spans = later.select(*ROW_KEY, "start", "n").unionByName(single.select(*ROW_KEY, "start", "n"))
+    discard(elections, often)
+    order = [F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY, "start"]
+    firsts = stored(runs.groupBy("anchor", "run").agg(F.min(F.struct(*order, "words")).alias("first")), "firsts")
+    place = F.struct("first.row_key", "first.row_check", "first.start")
+    later = runs.drop("words").join(firsts.select("anchor", "run", place.alias("first")), ["anchor", "run"])
+    later = later.filter(F.struct(*ROW_KEY, "start") != F.col("first"))
+    # The first of equal runs holds the first of their windows, so the others need no look.
+    spans = later.select(*ROW_KEY, "start", "n").unionByName(_repeated_windows(firsts, shard_runs))
     starts = stored(spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n")).alias("starts")), "starts")
-    discard(runs, firsts, windows)
+    discard(runs, firsts)
     schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType())])
     schema = schema.add("n_words", "long").add("n_removed", "long")
     return keyed.join(starts, ROW_KEY, "left").select("doc_id", "text", "starts").mapInArrow(_cut, schema)

@@ -77,7 +77,8 @@ def test_similar_documents_are_linked_even_if_hashing_proposes_no_pair(spark, mo
     assert 1 < len(set(group)) < len(texts)
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("shard_runs", [repeated_passages.SHARD_RUNS, 2])
+def test_repeated_passages_equal_brute_force(docs, shard_runs):
     rows = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     seen, expected = set(), {}
     for i in sorted(rows):
@@ -89,7 +90,7 @@ def test_repeated_passages_equal_brute_force(docs):
                 gone.update(range(at, at + 20))
             seen.add(window)
         expected[i] = (" ".join(x for at, x in enumerate(w) if at not in gone), len(w), len(gone))
-    found = repeated_passages.without_repeats(docs).filter("doc_id is not null").collect()
+    found = repeated_passages.without_repeats(docs, shard_runs).filter("doc_id is not null").collect()
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in found} == expected
     assert sum(n for _, _, n in expected.values()) > 400
 
