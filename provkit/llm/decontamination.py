@@ -3,9 +3,10 @@
 If a document holds a copy of an item of m bytes with at most e edits, the two share at
 least m + 1 - q(e + 1) grams of q bytes, all within e diagonals of each other. Documents
 are read once: their grams are looked up in the items' grams, hits are counted in
-overlapping diagonal bands, and only bands that reach the bound are aligned.
+overlapping diagonal bands, and only bands that reach the bound are aligned, within the
+diagonals that the edits can reach.
 
-Items too short for that are found as exact copies between word boundaries.
+Items so short that they allow no edit are found as exact copies between word boundaries.
 
 Both sides are compared as UTF-8 bytes with A-Z lower-cased and white space runs as one space.
 """
@@ -14,21 +15,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from provkit.llm.storage import stored
 from provkit.llm.textblocks import IS_SPACE, LOWER, blocks, prefix_hashes, span_hashes, utf8_bytes
 
 #: A gram is eight bytes, which one 64-bit number holds exactly.
 GRAM = 8
 #: Edits allowed, as a share of the item's bytes.
 EDIT_SHARE = 0.06
-#: Shorter items, in bytes, resemble too much ordinary text to allow edits: only exact copies count.
-SHORTEST_ITEM = 40
+#: The edits of shorter items, in bytes, round down to none.
+SHORTEST_ITEM = math.ceil(1 / EDIT_SHARE)
 #: Items are searched in slices of about this many bytes, so that a slice fits every task.
 SLICE_BYTES = 4_000_000
 
@@ -216,7 +220,7 @@ def _edited_copies(data: np.ndarray, bounds: np.ndarray, items: Items, table: np
             least = b * int(width[i]) - half * int(width[i]) // 2 - len(data)
             start = max(int(bounds[r]), least - _budget(len(items.texts[i])))
             stop = min(int(bounds[r + 1]), least + int(width[i]) + len(items.texts[i]) + _budget(len(items.texts[i])))
-            edits, begin, end = align(items.texts[i], data[start:stop])
+            edits, begin, end = align(items.texts[i], data[start:stop], _budget(len(items.texts[i])))
             if edits <= _budget(len(items.texts[i])):
                 best[r, i] = min(best.get((r, i), (edits, start + begin, start + end)), (edits, start + begin, start + end))
     return best
@@ -226,44 +230,63 @@ def _code_points(data: np.ndarray) -> int:
     return int(((data & 0xC0) != 0x80).sum())
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
+def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int, int]:
     """Fewest edits between the item and any part of the text, and that part's bounds.
 
-    The text is only as wide as the band around the item's diagonals.
+    Of equally good parts the one that ends first counts. If all need more edits than
+    ``budget``, the edits are ``budget + 1``.
     """
     at = text.tobytes().find(item.tobytes())
     if at >= 0:
         return 0, at, at + len(item)
-    edits, end = _last(item, text)
-    _, back = _last(item[::-1], text[:end][::-1], anchored=True)
+    edits, end = _last(item, text, budget)
+    if edits > budget:
+        return edits, 0, 0
+    _, back = _last(item[::-1], text[:end][::-1], budget, anchored=True)
     return edits, end - back, end
 
 
-def _last(item: np.ndarray, text: np.ndarray, anchored: bool = False) -> tuple[int, int]:
-    """Edits and end of the best part; it starts anywhere, or at 0 if anchored."""
-    steps = np.arange(len(text) + 1)
-    row = steps.copy() if anchored else np.zeros(len(text) + 1, np.int64)
-    for i, byte in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[1:] + 1, row[:-1] + (text != byte))
+def _last(item: np.ndarray, text: np.ndarray, budget: int, anchored: bool = False) -> tuple[int, int]:
+    """Edits and end of the best part; it starts anywhere, or at 0 if anchored.
+
+    Entry k of a row is about the text up to ``k - budget`` bytes beyond the item's part.
+    Only these diagonals can be reached with so few edits.
+    """
+    width = 2 * budget + 1 + (0 if anchored else len(text) - len(item))
+    if width < 1:
+        return budget + 1, 0
+    steps = np.arange(width)
+    # No byte equals what stands before and after the text.
+    padded = np.full(budget + max(len(text), len(item) + width), 256, np.int16)
+    padded[budget : budget + len(text)] = text
+    row = np.where(steps < budget, len(item) + budget + 1, steps - budget if anchored else 0)
+    for i, byte in enumerate(item):
+        new = row + (padded[i : i + width] != byte)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min()), int(row.argmin())
+        if row.min() > budget:
+            return budget + 1, 0
+    ends = steps - budget + len(item)
+    row = np.where((ends >= 0) & (ends <= len(text)), row, budget + 1)
+    best = int(row.argmin())
+    return min(int(row[best]), budget + 1), int(ends[best])
 
 
-def _slices(benchmark: DataFrame) -> list[Items]:
-    """The indexed items, in slices of bounded size."""
+def _slices(benchmark: DataFrame) -> Iterator[tuple[Items, bool]]:
+    """The indexed items, in slices of bounded size, and whether a slice is the last."""
     items = benchmark.select("item_id", "text").filter("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = math.ceil(total / SLICE_BYTES) or 1
-    found = []
     for i in range(n):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i).distinct().toArrow()
-        found.append(index_items(part["item_id"].to_pylist(), part["text"].to_pylist()))
-    return found
+        yield index_items(part["item_id"].to_pylist(), part["text"].to_pylist()), i == n - 1
+
 
+def _read(docs: DataFrame, items: Items, last: bool, emit: Callable, schema: str | StructType) -> DataFrame:
+    """What ``emit`` makes of the documents and the items found in them.
 
-def _reader(docs: DataFrame, items: Items, emit: Callable) -> Callable:
+    All but the last slice are searched at once, so that one slice at a time takes up memory.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +295,11 @@ def _reader(docs: DataFrame, items: Items, emit: Callable) -> Callable:
         for block in blocks(batches):
             yield emit(block, items, list(find(block["text"], items, table)))
 
-    return run
+    found = docs.mapInArrow(run, schema)
+    if not last:
+        found = stored(found, "benchmark_slice")
+        shared.destroy()
+    return found
 
 
 def _spans(block: pa.RecordBatch, items: Items, found: list[Match]) -> pa.RecordBatch:
@@ -300,17 +327,14 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.
     """
     narrow = docs.select("doc_id", "text")
-    parts = [narrow.mapInArrow(_reader(docs, items, _spans), SPANS) for items in _slices(benchmark)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
+    parts = [_read(narrow, items, last, _spans, SPANS) for items, last in _slices(benchmark)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    for items in _slices(benchmark):
-        docs = docs.mapInArrow(_reader(docs, items, _clean), docs.schema)
+    for items, last in _slices(benchmark):
+        docs = _read(docs, items, last, _clean, docs.schema)
     return docs
 
 
