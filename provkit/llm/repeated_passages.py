@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from provkit.llm.rows import ROW_KEY, with_row_key
 from provkit.llm.storage import discard, stored
 from provkit.llm.suffix_automaton import SuffixAutomaton
-from provkit.llm.textblocks import blocks, mixed, window_hashes, words_of
+from provkit.llm.textblocks import Words, blocks, mixed, window_hashes, words_of
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -59,22 +59,29 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.view(np.int64) for a in arrays], pa.list_(pa.int64()))
 
 
-def _per_row(texts: pa.Array) -> Iterator[np.ndarray]:
-    words = words_of(texts)
+def _passages(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The ``sizes[i]`` words from ``starts[i]`` on, as a list for each i."""
+    offsets = np.append(0, np.cumsum(sizes))
+    words = hashes[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(words.view(np.int64)))
+
+
+def _per_row(words: Words) -> Iterator[np.ndarray]:
     for start, stop in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         yield words.hashes[start:stop]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        found = [anchor[fresh] for anchor, fresh in map(elected, _per_row(block["text"]))]
+        found = [anchor[fresh] for anchor, fresh in map(elected, _per_row(words_of(block["text"])))]
         yield pa.record_batch({**{name: block[name] for name in ROW_KEY}, "anchors": _lists(found)})
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        rows, anchors, keys, starts, lengths, passages = [], [], [], [], [], []
-        for row, (hashes, repeated) in enumerate(zip(_per_row(block["text"]), block["repeated"])):
+        words = words_of(block["text"])
+        rows, anchors, keys, starts, lengths = [], [], [], [], []
+        for row, (hashes, repeated) in enumerate(zip(_per_row(words), block["repeated"])):
             known = np.sort(np.array(repeated.values, np.int64).view(np.uint64))
             anchor, fresh = elected(hashes)
             first = np.flatnonzero(fresh)
@@ -88,25 +95,26 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(key[shared])
             starts.append(first[shared])
             lengths.append(length[shared])
-            ends = first[shared] + length[shared] + WINDOW_WORDS - 1
-            passages += [hashes[i:j] for i, j in zip(first[shared].tolist(), ends.tolist())]
-        columns = {name: block[name].take(pa.array(np.concatenate(rows))) for name in ("doc_id", *ROW_KEY)}
+        rows, starts, lengths = map(np.concatenate, (rows, starts, lengths))
+        columns = {name: block[name].take(pa.array(rows)) for name in ("doc_id", *ROW_KEY)}
         columns |= {name: pa.array(np.concatenate(x).view(np.int64)) for name, x in (("anchor", anchors), ("run", keys))}
-        columns |= {name: pa.array(np.concatenate(x), pa.int64()) for name, x in (("start", starts), ("n", lengths))}
-        yield pa.record_batch({**columns, "words": _lists(passages)})
+        columns |= {"start": pa.array(starts), "n": pa.array(lengths)}
+        yield pa.record_batch({**columns, "words": _passages(words.hashes, words.first[rows] + starts, lengths + WINDOW_WORDS - 1)})
 
 
 def _judged(shard: pa.Table) -> pa.Table:
     """The windows of a shard's runs that stand earlier in it, and the new ones of ``spread`` runs."""
     order = [(name, "ascending") for name in ("doc_id", *ROW_KEY, "start")]
     shard = shard.take(pc.sort_indices(shard, order, null_placement="at_end")).combine_chunks()
-    passages = shard["words"].to_pylist()
-    sizes = np.array([len(words) for words in passages])
+    sizes = pc.list_value_length(shard["words"]).to_numpy()
     places = np.cumsum(sizes) - sizes
+    hashes = pc.list_flatten(shard["words"]).to_numpy()
+    words = hashes.tolist()
+    passages = [words[start : start + size] for start, size in zip(places.tolist(), sizes.tolist())]
     reference = SuffixAutomaton()
-    for words, place in zip(passages, places.tolist()):
-        reference.add(words, place)
-    firsts = np.concatenate([reference.first_ends(words, WINDOW_WORDS) for words in passages])
+    for passage, place in zip(passages, places.tolist()):
+        reference.add(passage, place)
+    firsts = np.concatenate([reference.first_ends(passage, WINDOW_WORDS) for passage in passages])
     counts = sizes - WINDOW_WORDS + 1
     run = np.repeat(np.arange(len(counts)), counts)
     offset = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -115,12 +123,12 @@ def _judged(shard: pa.Table) -> pa.Table:
     fresh = repeated & np.concatenate(([True], ~repeated[:-1] | (run[1:] != run[:-1])))
     span_sizes = np.bincount(np.cumsum(fresh)[repeated] - 1, minlength=fresh.sum())
     sought = np.flatnonzero(~repeated & shard["spread"].to_numpy()[run])
-    words = np.concatenate(passages)[(places[run] + offset)[sought, None] + np.arange(WINDOW_WORDS)]
+    windows = hashes[(places[run] + offset)[sought, None] + np.arange(WINDOW_WORDS)]
     at = np.concatenate((np.flatnonzero(fresh), sought))
     columns = {name: shard[name].take(pa.array(run[at])) for name in ("doc_id", *ROW_KEY)}
     columns["start"] = pa.array(shard["start"].to_numpy()[run[at]] + offset[at])
     columns["n"] = pa.array(np.concatenate((span_sizes, np.ones(len(sought), np.int64))))
-    columns["words"] = pa.array([None] * len(span_sizes) + list(words), pa.list_(pa.int64()))
+    columns["words"] = pa.array([None] * len(span_sizes) + list(windows), pa.list_(pa.int64()))
     return pa.table(columns)
 
 
