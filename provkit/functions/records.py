@@ -73,7 +73,9 @@ def is_json_object(text: ColumnOrName) -> Column:
     listed = F.concat(F.lit("["), col, F.lit(f',{{"{_END}":true}}]'))
     parsed = F.from_json(listed, f"array<struct<{_END}:boolean>>", JSON_OPTIONS)
     starts = F.ltrim(col, F.lit(" \t\r\n")).startswith("{")
-    return F.coalesce(starts & (F.size(parsed) == 2) & F.get(parsed, 1)[_END], F.lit(False))
+    # Up to two elements after the first are compared at once, so that the text is parsed once.
+    marker = F.array(F.struct(F.lit(True).alias(_END)))
+    return F.coalesce(starts & (F.slice(parsed, 2, 2) == marker), F.lit(False))
 
 
 def is_single_json_value(text: ColumnOrName) -> Column:

@@ -58,11 +58,15 @@ LOG_RECORD = StructType(
 
 # A JSON string literal, or a comma followed by a closing brace or bracket.
 _TRAILING_COMMA = r'("(?:[^"\\]++|\\.)*+")|,\s*(?=[}\]])'
+# Found in every text that has a trailing comma, and in few others.
+_MAYBE_TRAILING_COMMA = r',\s*[}\]]'
 
 
 def repair_trailing_commas(value: Column) -> Column:
-    """Remove commas that directly precede ``}`` or ``]``, leaving string contents alone."""
-    return F.regexp_replace(value, _TRAILING_COMMA, "$1")
+    """Remove commas that directly precede ``}`` or ``]``, leaving string contents alone.
+
+    Telling strings apart is slow, so only texts with such a comma anywhere are rewritten."""
+    return F.when(value.rlike(_MAYBE_TRAILING_COMMA), F.regexp_replace(value, _TRAILING_COMMA, "$1")).otherwise(value)
 
 
 def log_repair(lines: DataFrame) -> DataFrame:
@@ -106,11 +110,12 @@ def log_scan(lines: DataFrame, repair: bool = True) -> DataFrame:
     record is corrupt; of a repeated key the last value counts.
     """
     text = repair_trailing_commas(F.col("value")) if repair else F.col("value")
-    parsed = F.when(is_json_object(text), F.from_json(text, LOG_RECORD, JSON_OPTIONS))
-    # The parsed record comes out of a one-element explode: a later filter on any field
-    # derived from it cannot be pushed below the generator, so each line is parsed once
-    # however callers filter the result.
-    df = lines.select(*LOG_KEYS, "value", F.explode(F.array(parsed)).alias("r"))
+    parsed = F.when(is_json_object("_text"), F.from_json("_text", LOG_RECORD, JSON_OPTIONS))
+    # The repaired text and the parsed record come out of one-element explodes: a later
+    # filter on any field derived from them cannot be pushed below the generators, so each
+    # line is repaired and parsed once however callers filter the result.
+    repaired = lines.select(*LOG_KEYS, "value", F.explode(F.array(text)).alias("_text"))
+    df = repaired.select(*LOG_KEYS, "value", F.explode(F.array(parsed)).alias("r"))
     r = F.col("r")
     blank = F.trim(F.col("value")) == ""
     corrupt = r.isNull() | r["_corrupt_record"].isNotNull()

@@ -51,20 +51,15 @@ def clean_records(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Valid records (input, output, end and other kinds), typed, keeping ``columns``,
     with whole lines delivered more than once collapsed to their earliest delivery.
 
-    Lines are repaired and parsed where they are read (no shuffle), and corrupt or
-    blank lines are dropped there; the shuffle that collapses redeliveries then carries
-    the typed columns a job needs and a fixed-size fingerprint of each line, never the
-    raw text.
+    Deliveries are collapsed while lines are still text, which a hash aggregate does without
+    sorting, and each remaining line is then parsed once. Lines are dealt out before that,
+    so that a task's time and memory depend on its share of them, not on the size of the
+    log's files. ``_line`` among the columns is the fingerprint of the line's text.
     """
-    records = log_scan(lines, repair=True).where(F.col("kind").isin(*VALID_KINDS))
-    records = records.withColumn("_line", line_fingerprint(F.col("value")))
-    rest = [c for c in dict.fromkeys(columns) if c not in ("log_file", "line_no", "arrived_at")]
-    earliest = F.min(F.struct("arrived_at", *rest)).alias("_first")
-    collapsed = records.groupBy("log_file", "line_no", "_line").agg(earliest)
-    keep = [c for c in dict.fromkeys(("log_file", "line_no", *columns))]
-    return collapsed.select(
-        *[F.col(f"_first.{c}").alias(c) if c not in ("log_file", "line_no") else F.col(c) for c in keep]
-    )
+    once = log_dedup(lines.repartition("log_file", "line_no"))
+    records = log_scan(once, repair=True).where(F.col("kind").isin(*VALID_KINDS))
+    keep = dict.fromkeys(("log_file", "line_no", *columns))
+    return records.withColumn("_line", line_fingerprint(F.col("value"))).select(*keep)
 
 
 def log_records(spark: SparkSession, source_dir: str) -> DataFrame:

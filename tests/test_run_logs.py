@@ -212,3 +212,12 @@ def test_run_logs_per_run_folders(spark, scratch):
     back = spark.read.option("lineSep", "\n").text(path)
     counts = {r.applicationExecutionID: r["count"] for r in back.groupBy("applicationExecutionID").count().collect()}
     assert counts == {"e-1": 3, "e-2": 2}
+
+
+def test_log_lines_are_dealt_out_before_they_are_parsed_and_never_sorted(spark):
+    lines = make_log(spark, [INPUT_A, OUTPUT_A, END_A])
+    plan = plan_text(provenance.clean_records(lines.union(lines), provenance.RECORD_COLUMNS), "simple")
+    assert "Sort" not in plan and plan.count("Exchange") == 1
+    assert plan.rindex("Generate") < plan.index("Exchange"), "parsing stands above the shuffle"
+    records = provenance.clean_records(lines.union(lines), ("kind",))
+    assert sorted(r.kind for r in records.collect()) == ["end", "input", "output"]
