@@ -118,6 +118,7 @@ def skew_safe_join(
     rows_per_split: int = 100_000,
     pairs_per_split: int = 10_000_000,
     row_ids: Sequence[str] = (),
+    task_per_split: bool = False,
 ) -> DataFrame:
     """Inner equi-join on ``key`` (one key column kept) that splits hot keys.
 
@@ -134,6 +135,10 @@ def skew_safe_join(
     equal rows apart, such as a file name and line number: where a side has them, they
     alone are hashed, and they are left out of the result. Without them, rows of identical
     content share a split. The result equals ``left.join(right, key)`` row for row.
+
+    Splits hold few bytes but many pairs, so Spark may merge them into few tasks. With
+    ``task_per_split`` they are counted first, which runs a job over the keys at once, and dealt
+    to as many tasks; use it where hot keys make up most of the pairs.
     """
 
     def keys_of(side: DataFrame, is_left: bool) -> DataFrame:
@@ -170,7 +175,11 @@ def skew_safe_join(
         theirs = F.coalesce(F.sequence(F.lit(0), F.col(other) - 1), F.array(F.lit(0)))
         return tagged.select(*[c for c in side.columns if c not in row_ids], mine.alias(own_salt), F.explode(theirs).alias(other_salt))
 
-    joined = prepare(left, "_sl", "_sr", "_a", "_b").join(
-        prepare(right, "_sr", "_sl", "_b", "_a"), [key, "_a", "_b"], "inner"
-    )
-    return joined.drop("_a", "_b")
+    sides = [prepare(left, "_sl", "_sr", "_a", "_b"), prepare(right, "_sr", "_sl", "_b", "_a")]
+    on = [key, "_a", "_b"]
+    if task_per_split:
+        splits = hot.agg(F.sum(F.col("_sl").cast("bigint") * F.col("_sr"))).first()[0]
+        if splits:
+            tasks = splits + int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            sides = [side.repartition(tasks, *on) for side in sides]
+    return sides[0].join(sides[1], on, "inner").drop("_a", "_b")

@@ -187,7 +187,7 @@ def people_with_salaries(occupations: DataFrame, people: DataFrame) -> DataFrame
     """Every (occupation, people line) pair with equal code: code, description, sal,
     first_name, last_name. Duplicates on either side multiply; NULL never matches."""
     sal = occupations.select("code", "description", F.col("salary").alias("sal"))
-    return skew_safe_join(sal, people.select("first_name", "last_name", "code"), "code")
+    return skew_safe_join(sal, people.select("first_name", "last_name", "code"), "code", task_per_split=True)
 
 
 # ---------------------------------------------------------------------------

@@ -247,3 +247,13 @@ def test_frequent_token_sketch_guarantees_when_it_overflows(spark):
             assert w not in got, w
     for w, est in got.items():
         assert exact[w] <= est <= exact[w] + err * total
+
+
+def test_splits_of_a_hot_key_run_in_tasks_of_their_own(spark):
+    # Made-up rows of one key: 90,000 pairs in 45 splits, of few bytes each.
+    left = spark.range(300).selectExpr("'hot' as code", "id as a")
+    right = spark.range(300).selectExpr("'hot' as code", "id as b")
+    joined = skew_safe_join(left, right, "code", pairs_per_split=2_000, task_per_split=True)
+    tasks = rows_per_task(joined)
+    assert sum(tasks) == joined.distinct().count() == 90_000
+    assert len(tasks) > 20 and max(tasks) < 90_000 / 8
