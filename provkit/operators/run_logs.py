@@ -220,14 +220,18 @@ def dataset_edges(access: DataFrame) -> DataFrame:
 def column_edges(usage: DataFrame) -> DataFrame:
     """Column-level links: an input column and an output column of the same name
     (case-sensitive) under the same run and ``linkId``, with source and destination
-    datasets. A name found in two inputs links from each."""
-    keys = [*RUN_KEY, "linkId", "column"]
+    datasets. A name found in two inputs links from each.
+
+    Rows are matched by a hash of the keys first: run names begin alike, so that sorting by
+    them would compare long texts again and again."""
+    names = [*RUN_KEY, "linkId", "column"]
+    keys = ["_key", *names]
 
     def side(direction: str, name: str) -> DataFrame:
         # Partitioned once on the join keys, which serves both the distinct and the join.
         return (
             usage.where((F.col("direction") == direction) & F.col("linkId").isNotNull())
-            .select(*keys, F.col("dataset").alias(name))
+            .select(F.xxhash64(*names).alias("_key"), *names, F.col("dataset").alias(name))
             .repartition(*keys)
             .distinct()
         )

@@ -86,6 +86,11 @@ def test_edges_stay_within_a_run_and_need_a_link(spark):
     assert query["db.o"] == "create table db.o as select id, x"
 
 
+def test_column_edges_are_matched_by_a_hash_of_their_keys(spark):
+    edges = column_edges(column_usage(dataset_access(log_scan(make_log(spark, [INPUT_A, OUTPUT_A])))))
+    assert plan_text(edges, "simple").count("hashpartitioning(_key#") == 2 and "_key" not in edges.columns
+
+
 def test_run_summary_ends_only_on_true(spark):
     records = log_scan(make_log(spark, [INPUT_A, OUTPUT_A, END_A, OUTPUT_B, END_B]))
     got = {r.applicationExecutionID: (r.records, r.total_duration, r.ended, r.attempt) for r in run_summary(records).collect()}
