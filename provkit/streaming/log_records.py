@@ -31,11 +31,13 @@ def records_once(lines: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
     """A stream of log lines, typed by ``log_scan``, without repeated deliveries.
 
     Deliveries are the same if file, line number and text are. Which of them passes is left to the
-    order of arrival, so ``arrived_at`` is not kept.
+    order of arrival, so ``arrived_at`` is not kept. Lines are compared as text and parsed after
+    that, in as many tasks as the state has partitions, however few files they landed in.
     """
-    typed = log_scan(lines).withColumn("_line", line_fingerprint(F.col("value")))
-    typed = typed.withColumns({"_x": F.col("_line.x"), "_m": F.col("_line.m")}).withWatermark("arrived_at", delay)
-    return typed.dropDuplicatesWithinWatermark(["log_file", "line_no", "_x", "_m"]).drop("_line", "_x", "_m", "arrived_at")
+    line = line_fingerprint(F.col("value"))
+    keyed = lines.withColumns({"_x": line["x"], "_m": line["m"]}).withWatermark("arrived_at", delay)
+    once = keyed.dropDuplicatesWithinWatermark(["log_file", "line_no", "_x", "_m"])
+    return log_scan(once).drop("arrived_at")
 
 
 def start_log_stream(

@@ -13,6 +13,7 @@ from provkit.streaming.log_records import (
     LateLinesError,
     finished,
     log_stream_job,
+    records_once,
     start_log_stream,
 )
 from tests.compare import assert_same_rows
@@ -51,3 +52,10 @@ def test_redeliveries_are_dropped_across_batches_and_late_lines_are_reported(spa
     land(5, (6, 2))
     with pytest.raises(LateLinesError):
         run()
+
+
+def test_lines_are_parsed_after_redeliveries_are_dropped(spark, scratch):
+    landing = f"{scratch}/log_stream_{run_suffix()}"
+    spark.createDataFrame([("f", 0, T0, END % 0)], LOG_SCHEMA).write.parquet(landing)
+    plan = records_once(spark.readStream.schema(LOG_SCHEMA).parquet(landing))._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.rindex("from_json") < plan.index("DeduplicateWithinWatermark")
