@@ -176,6 +176,18 @@ def test_partition_values_survive_with_explicit_schema(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == [("a", 30, "01234"), ("b", 31, None)]
 
 
+def test_partitioned_folders_are_not_read_when_written(spark, scratch):
+    df = spark.createDataFrame([(i, i % 7) for i in range(20)], "v int, part int")
+    group = f"write_{run_suffix()}"
+    spark.sparkContext.setJobGroup(group, "write")
+    try:
+        write_partitioned(df, os.path.join(scratch, group), ["part"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job deals the rows out and one writes them.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 2
+
+
 def test_skew_safe_join_equals_plain_join(spark):
     # Made-up skewed sides: "HOT" holds most rows on both sides; NULL keys never match.
     left = [("HOT", i % 7) for i in range(300)] + [("a", 1), ("b", 2), (None, 3), ("HOT", 1)]
