@@ -61,12 +61,24 @@ def _training_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"toxic": block["toxic"], "features": pa.array(features, pa.binary())})
 
 
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row: the model learned from all rows of the task."""
+    labels, features = [np.zeros(0, np.int32)], []
+    for batch in batches:
+        labels.append(batch["toxic"].to_numpy())
+        features += [np.frombuffer(x.as_buffer(), np.int32) for x in batch["features"]]
+    model = train(features, np.concatenate(labels))
+    lists = {name: pa.array([getattr(model, name)]) for name in ("buckets", "weights")}
+    yield pa.record_batch({**lists, "intercept": pa.array([model.intercept], pa.float64())})
+
+
 def fit(labelled: DataFrame) -> Model:
     """Train on ``labelled(doc_id, text, toxic)``.
 
     At most ``TRAINING_ROWS`` rows are used, those with the smallest hash of their doc_id;
     rows with a null in any of the three columns are left out. Without both labels the
     model has no weights and scores everything by the labels' mean (0 without labels).
+    One task trains on these rows in a fixed order, and only the model reaches the caller.
     """
     sample = (
         labelled.filter(_LABELLED)
@@ -76,11 +88,14 @@ def fit(labelled: DataFrame) -> Model:
         .repartition(32, "order")
         .select("text", "toxic")
         .mapInArrow(_training_features, "toxic int, features binary")
-        .toArrow()
+        .withColumn("place", F.monotonically_increasing_id())
     )
-    labels = sample["toxic"].to_numpy()
-    features = [np.frombuffer(x.as_buffer(), np.int32) for x in sample["features"]]
-    return train(features, labels)
+    rows = sample.repartition(1).sortWithinPartitions("place").select("toxic", "features")
+    found = rows.mapInArrow(_trained, "buckets array<bigint>, weights array<double>, intercept double").toArrow()
+    if not found.num_rows:  # Without any row there may be no task.
+        return train([], np.zeros(0))
+    buckets, weights = (found[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "weights"))
+    return Model(buckets, weights, found["intercept"][0].as_py())
 
 
 def train(

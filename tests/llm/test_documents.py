@@ -187,6 +187,15 @@ def test_toxicity_learns_the_labelled_words(spark):
     assert toxicity.fit(labelled.limit(0)).intercept < 0
 
 
+def test_toxicity_trains_in_a_task(spark, monkeypatch):
+    """Training rows would otherwise fill the memory of the calling process."""
+    monkeypatch.setattr(toxicity, "train", None)
+    labelled = spark.createDataFrame([(i, f"word {'ab'[i % 2]}", i % 2) for i in range(200)], "doc_id long, text string, toxic int")
+    assert len(toxicity.fit(labelled).buckets)
+    alike = toxicity.fit(labelled.filter("toxic = 1"))
+    assert not len(alike.buckets) and alike.intercept == 30
+
+
 def test_columns_with_names_used_inside_keep_their_values(spark):
     clashing = ["row_key", "row_check", "row", "copy", "copies", "size"]
     rows = [(i, " ".join(prose(i, 30)), "s", *[f"{name}{i}" for name in clashing]) for i in range(40)]
