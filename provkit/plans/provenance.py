@@ -40,6 +40,8 @@ RECORD_COLUMNS = (
     "arrived_at", "kind", "version", *RUN_KEY, "user", "event_time", "duration", "duration_unit",
     "linkId", "dataQuery", "ended", "inputs", "outputs",
 )
+#: One task cleans about this many log lines.
+LINES_PER_TASK = 50_000
 
 
 def log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,11 +54,12 @@ def clean_records(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     with whole lines delivered more than once collapsed to their earliest delivery.
 
     Deliveries are collapsed while lines are still text, which a hash aggregate does without
-    sorting, and each remaining line is then parsed once. Lines are dealt out before that,
-    so that a task's time and memory depend on its share of them, not on the size of the
-    log's files. ``_line`` among the columns is the fingerprint of the line's text.
+    sorting, and each remaining line is then parsed once. Lines are dealt out before that, to
+    more tasks the more lines there are, so that a task's time and memory stay the same however
+    long the log is. ``_line`` among the columns is the fingerprint of the line's text.
     """
-    once = log_dedup(lines.repartition("log_file", "line_no"))
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    once = log_dedup(lines.repartition(tasks, "log_file", "line_no"))
     records = log_scan(once, repair=True).where(F.col("kind").isin(*VALID_KINDS))
     keep = dict.fromkeys(("log_file", "line_no", *columns))
     return records.withColumn("_line", line_fingerprint(F.col("value"))).select(*keep)
@@ -70,6 +73,8 @@ def log_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     log = table_path(source_dir, "lineage_log")
     table = f"{source_database(spark, source_dir)}.log_records_{files_version(spark, log)}"
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
     return load_table_once(spark, table, clean_records(log_lines(spark, source_dir), RECORD_COLUMNS))
 
 

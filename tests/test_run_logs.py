@@ -226,3 +226,11 @@ def test_log_lines_are_dealt_out_before_they_are_parsed_and_never_sorted(spark):
     assert plan.rindex("Generate") < plan.index("Exchange"), "parsing stands above the shuffle"
     records = provenance.clean_records(lines.union(lines), ("kind",))
     assert sorted(r.kind for r in records.collect()) == ["end", "input", "output"]
+
+
+def test_longer_logs_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(provenance, "LINES_PER_TASK", 20, raising=False)
+    columns = ["concat('log', id % 7) as log_file", "id as line_no", "timestamp_seconds(id) as arrived_at", "'{\"version\":\"1.0\"}' as value"]
+    records = provenance.clean_records(spark.range(2_000).selectExpr(*columns), ("kind",))
+    tasks = records.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 90 and sum(r["count"] for r in tasks) == 2_000
