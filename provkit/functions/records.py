@@ -8,10 +8,11 @@ expected is a failure rather than a silent conversion.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from provkit.functions.text import ColumnOrName, _col
 
@@ -78,6 +79,37 @@ def is_json_object(text: ColumnOrName) -> Column:
     return F.coalesce(starts & (F.slice(parsed, 2, 2) == marker), F.lit(False))
 
 
+def _parsed_with_marker(text: Column, schema: StructType) -> Column:
+    # A last key, holding the hash of the text, is put before the closing brace. It is found in the
+    # parsed object only if nothing followed that object, and no text can hold its own hash.
+    trimmed, marker = F.rtrim(text), F.xxhash64(text).cast("string")
+    # Cut as bytes: finding the last character of a string walks through all of it.
+    body = F.substring(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1)
+    marked = F.concat(body, F.concat(F.lit(f',"{_END}":'), marker, F.lit("}")).cast("binary")).cast("string")
+    framed = F.ltrim(text).startswith("{") & trimmed.endswith("}")
+    parsed = F.array(F.when(framed, F.from_json(marked, schema, JSON_OPTIONS)))
+    return F.get(F.filter(parsed, lambda r: (r[_END] == marker) & r["_corrupt_record"].isNull()), F.lit(0))
+
+
+def json_object(text: Column, schema: StructType, repair: Callable[[Column], Column] | None = None) -> Column:
+    """``text`` parsed by ``schema`` if it is exactly one JSON object, else NULL.
+
+    ``schema`` must have ``_corrupt_record``, which is filled if a field does not fit. Nearly
+    every text is parsed just once. Only texts for which that fails go through ``repair`` and
+    are parsed again, and checked by :func:`is_json_object` if they fail once more. The result
+    has one field more than ``schema``.
+    """
+    fields = StructType([*schema.fields, StructField(_END, StringType())])
+
+    def checked(t: Column) -> Column:
+        return F.coalesce(_parsed_with_marker(t, fields), F.when(is_json_object(t), F.from_json(t, fields, JSON_OPTIONS)))
+
+    if repair is None:
+        return checked(text)
+    # As an element of an array, the repaired text is computed once for all its uses.
+    return F.coalesce(_parsed_with_marker(text, fields), F.get(F.transform(F.array(repair(text)), checked), F.lit(0)))
+
+
 def is_single_json_value(text: ColumnOrName) -> Column:
     """True when ``text`` holds exactly one JSON value and nothing after it.
 

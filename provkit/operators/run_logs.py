@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from provkit.functions.records import JSON_OPTIONS, is_json_object, json_encode
+from provkit.functions.records import json_encode, json_object
 
 RUN_KEY = ("applicationID", "applicationExecutionID")
 LOG_KEYS = ("log_file", "line_no", "arrived_at")
@@ -109,13 +109,12 @@ def log_scan(lines: DataFrame, repair: bool = True) -> DataFrame:
     ``repair``, trailing commas are removed before parsing. A line with anything after its
     record is corrupt; of a repeated key the last value counts.
     """
-    text = repair_trailing_commas(F.col("value")) if repair else F.col("value")
-    parsed = F.when(is_json_object("_text"), F.from_json("_text", LOG_RECORD, JSON_OPTIONS))
-    # The repaired text and the parsed record come out of one-element explodes: a later
-    # filter on any field derived from them cannot be pushed below the generators, so each
-    # line is repaired and parsed once however callers filter the result.
-    repaired = lines.select(*LOG_KEYS, "value", F.explode(F.array(text)).alias("_text"))
-    df = repaired.select(*LOG_KEYS, "value", F.explode(F.array(parsed)).alias("r"))
+    # Text that parses as it is has no trailing comma, so only the rest is repaired.
+    parsed = json_object(F.col("value"), LOG_RECORD, repair_trailing_commas if repair else None)
+    # The parsed record comes out of a one-element explode: a later filter on any field
+    # derived from it cannot be pushed below the generator, so each line is parsed once
+    # however callers filter the result.
+    df = lines.select(*LOG_KEYS, "value", F.explode(F.array(parsed)).alias("r"))
     r = F.col("r")
     blank = F.trim(F.col("value")) == ""
     corrupt = r.isNull() | r["_corrupt_record"].isNotNull()

@@ -234,3 +234,35 @@ def test_longer_logs_are_cleaned_by_more_tasks(spark, monkeypatch):
     records = provenance.clean_records(spark.range(2_000).selectExpr(*columns), ("kind",))
     tasks = records.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert len(tasks) > 90 and sum(r["count"] for r in tasks) == 2_000
+
+
+def test_log_lines_pass_one_generator_that_repairs_and_parses_them(spark):
+    plan = plan_text(log_scan(make_log(spark, [INPUT_A])), "simple")
+    assert plan.count("Generate ") == 1
+
+
+def test_only_whole_objects_are_records_whatever_their_last_key(spark):
+    # Lines made up for the test.
+    kinds = {
+        '{"ended":true}': "end",
+        ' {"ended":true} ': "end",
+        '{"ended":true}\t\r': "end",
+        '{"ended":true,}': "end",
+        '{"version":"a, }","ended":true, }': "end",
+        '{"ended":true,"_end_of_line":{"a":1}}': "end",
+        "{}": "other",
+        "{,}": "other",
+        '{"user":"é 😀"}': "other",
+        '{"ended":true} {"ended":true}': "corrupt",
+        '{"ended":true},{"ended":true}': "corrupt",
+        '{"ended":true}}': "corrupt",
+        '{"ended":true,"_end_of_line":true} }': "corrupt",
+        '{"ended":true,"_end_of_line":true},{"a":1}': "corrupt",
+        '[{"ended":true}]': "corrupt",
+        '{"ended":true,"inputs":5}': "corrupt",
+        '{"ended":true': "corrupt",
+        "}": "corrupt",
+        "": "blank",
+    }
+    found = {r.value: r.kind for r in log_scan(make_log(spark, list(kinds))).select("value", "kind").collect()}
+    assert found == kinds
